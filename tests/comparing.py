@@ -20,6 +20,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows, in any row order."""
     with connect(data_dir) as connection:

@@ -60,7 +60,7 @@ class FileSystem:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 

@@ -42,10 +42,12 @@ class SegmentModel(JsonModel):
         logarithms = [F.log1p(measure) for measure in MEASURES]
         moments = (F.array(*map(moment, logarithms)) for moment in (F.avg, F.stddev_pop))
         customers, means, deviations = profiles.agg(F.count("*"), *moments).first()
+        origin = [0.0] * len(MEASURES)
         if not customers:
-            origin = [0.0] * len(MEASURES)
             return cls(origin, origin, [origin])
-        scaling = cls([*map(settled, means)], [*map(settled, deviations)], [])
+        scaling = cls([*map(settled, means)], [*map(settled, deviations)], [origin])
+        if not any(scaling.deviations):
+            return scaling
         # K-means draws its starting points by position, so a fixed layout makes reruns agree.
         laid_out = profiles.repartition(math.ceil(customers / POINTS_PER_TASK), "customer_id")
         points = laid_out.sortWithinPartitions("customer_id").select(

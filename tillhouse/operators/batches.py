@@ -17,9 +17,10 @@ from tillhouse.operators.versions import latest
 from tillhouse.schemas import CATALOG, LOG, Deliveries, Star
 
 
-def delivery_dates(raw: Deliveries) -> list[date]:
-    """The dates on which either feed delivered anything, oldest first."""
-    return distinct_dates(union_all(feed.select("batch_date") for feed in raw))
+def delivery_dates(raw: Deliveries, first: date = date.min, last: date = date.max) -> list[date]:
+    """The dates from ``first`` to ``last`` on which either feed delivered anything, oldest first."""
+    dates = distinct_dates(union_all(feed.select("batch_date") for feed in raw))
+    return [day for day in dates if first <= day <= last]
 
 
 def delivered_on(raw: Deliveries, dates: Collection[date]) -> Deliveries:
@@ -70,8 +71,3 @@ def offered_rows(raw: Deliveries, *per: str) -> Star:
     """``star_batch`` of the loadable rows of raw deliveries."""
     products, transactions = loadable(raw.catalog, CATALOG), loadable(raw.log, LOG)
     return star_batch(products, transactions, listed_only(transactions, products), *per)
-
-
-def batch_of(batches: Star, day: date) -> Star:
-    """One delivery's part of batches that were built per ``batch_date``."""
-    return Star(*(rows.where(among_dates("batch_date", [day])) for rows in batches))

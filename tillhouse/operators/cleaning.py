@@ -134,12 +134,18 @@ def flag_unknown_products(log: DataFrame, products: DataFrame) -> DataFrame:
     return _flag(mark_listed(log, products), "unknown_product", "NOT listed", log.columns)
 
 
-def flag_conflicts(screened: DataFrame, feed: Feed) -> DataFrame:
-    """Give ``conflict`` to all accepted rows of an id that has differing ones in the same delivery."""
+def unambiguous(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One row for each id whose rows in a delivery are all equal. Ids with differing rows are left out."""
+    keys, version = [*_delivery_of(rows), feed.key], F.struct(*feed.columns[1:])
+    extremes = rows.groupBy(*keys).agg(F.min(version).alias("least"), F.max(version).alias("greatest"))
+    return extremes.where("least = greatest").select(*keys, "least.*")
+
+
+def flag_conflicts(screened: DataFrame, kept: DataFrame, feed: Feed) -> DataFrame:
+    """Give ``conflict`` to the accepted rows whose id is not among the ``unambiguous`` ones that were kept."""
     keys = [*_delivery_of(screened), feed.key]
-    versions = without_repeats(accepted(screened), feed).groupBy(*keys).agg(F.count("*").alias("_versions"))
-    counted = lookup_join(screened, versions.where("_versions > 1"), keys, "left")
-    return _flag(counted, "conflict", "_versions > 1", screened.columns)
+    marked = lookup_join(screened, kept.selectExpr(*keys, "true AS _kept"), keys, "left")
+    return _flag(marked, "conflict", "_kept IS NULL", screened.columns)
 
 
 def flag_repeats(screened: DataFrame, feed: Feed) -> DataFrame:

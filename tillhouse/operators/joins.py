@@ -69,8 +69,3 @@ def mark_listed(transactions: DataFrame, products: DataFrame) -> DataFrame:
 def with_product(facts: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """The rows whose product is in the dimension, with the named attributes of it."""
     return lookup_join(facts, products.select("product_id", *attributes), "product_id")
-
-
-def of_known_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows whose customer is in the dimension."""
-    return lookup_join(facts, customers.select("customer_id"), "customer_id", "left_semi")

@@ -8,12 +8,14 @@ no-op, and nothing is ever deleted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
+from tillhouse.operators.frames import union_all
 from tillhouse.schemas import TableSpec
 
 LOADED_AT = "loaded_at"
@@ -26,11 +28,10 @@ def stamped(batch: DataFrame, run_time: date | datetime) -> DataFrame:
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows with exactly the table's columns and types. Columns that are not supplied are null."""
-    sources = {"created_at": LOADED_AT, "updated_at": LOADED_AT} if LOADED_AT in rows.columns else {}
-    sources |= {name: name for name in rows.columns}
+    present = set(rows.columns)
     return rows.selectExpr(
         *(
-            f"CAST({sources.get(field.name, 'NULL')} AS {field.type.simpleString()}) AS {field.name}"
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.type.simpleString()}) AS {field.name}"
             for field in spec.fields
         )
     )
@@ -39,57 +40,57 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after inserting the batch's new keys and overwriting its known ones.
 
-    The batch must have each key once, unless the key is all that it supplies.
+    The batch must have each key once, unless the key is all that it supplies. Then it only adds absent keys.
     """
-    supplied = _supplied(batch, spec)
-    if not supplied:
-        return insert_absent(stored, batch, spec)
-    before = _packed(conform(stored, spec), spec, "stored")
-    both = before.join(_packed(conform(batch, spec), spec, "offered"), spec.key, "full")
-    is_new = "stored IS NULL"
-    overwrites = f"{is_new} OR (offered IS NOT NULL AND {_is_newer(spec, 'offered.')})"
-    values = (
-        f"IF({overwrites if name in supplied else is_new}, offered.{name}, stored.{name}) AS {name}"
-        for name in spec.schema.names[1:]
-    )
-    return both.selectExpr(spec.key, *values)
-
+    return apply_changes(stored, compare(stored, batch, spec), spec)
 
-def insert_absent(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table with a bare row for each key that it lacks. The batch may repeat keys."""
-    keys = batch.groupBy(spec.key).agg(F.min(LOADED_AT).alias(LOADED_AT))
-    return conform(stored, spec).unionByName(conform(keys.join(stored, spec.key, "left_anti"), spec))
 
+def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -> DataFrame:
+    """Each row of the batch as the table would hold it, with the ``change`` that this makes.
 
-def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The batch with each key's ``stored`` row and the ``change`` that an upsert would make to it.
+    The change is ``inserted``, ``changed`` or ``unchanged``, and ``previous`` holds the values that are replaced.
+    ``repeated`` marks a row that competes with another for its key.
 
-    The change is ``inserted``, ``changed`` or ``unchanged``.
+    Given ``steps`` columns, the batch is a series of batches in their order, each compared with the table as
+    the earlier ones leave it. The stored table is read once however long the series is.
     """
+    offered = set(batch.columns)
+    supplied = [field.name for field in spec.business_fields[1:] + spec.version_fields if field.name in offered]
+    audit = [f"{LOADED_AT} AS {name}" for name in ("created_at", "updated_at") if LOADED_AT in offered]
     # Filtering by the batch's keys first spares the stored table a shuffle whenever those keys are few.
-    matches = stored.join(batch.select(spec.key), spec.key, "left_semi")
-    same = " AND ".join(["true", *(f"{name} <=> stored.{name}" for name in _supplied(batch, spec))])
+    matches = stored.join(batch.select(spec.key), spec.key, "left_semi").select(*spec.schema.names)
+    versions = union_all([matches, batch.selectExpr(spec.key, *supplied, *audit, *steps, "true AS offered")])
+
+    in_order = f"OVER (PARTITION BY {spec.key} ORDER BY {', '.join(['offered NULLS FIRST', *steps, 'created_at'])})"
+    values, step = _struct([spec.key, *supplied]), _struct(["offered", *steps])
+    kept = [name for name in spec.schema.names[1:] if name not in supplied]
+    resolved = versions.selectExpr(
+        "offered",
+        *steps,
+        spec.key,
+        *supplied,
+        *(f"first({name}) {in_order} AS {name}" for name in kept),
+        f"lag({values}) {in_order} AS previous",
+        f"{bool(supplied)} AND lag({step}) {in_order} <=> {step} AS repeated",
+    )
     change = (
-        "CASE WHEN stored IS NULL THEN 'inserted' "
-        f"WHEN {_is_newer(spec, '')} AND NOT ({same}) THEN 'changed' ELSE 'unchanged' END"
+        "CASE WHEN previous IS NULL THEN 'inserted' "
+        f"WHEN {_is_newer(spec)} AND NOT {values} <=> previous THEN 'changed' ELSE 'unchanged' END"
     )
-    return batch.join(_packed(matches, spec, "stored"), spec.key, "left").withColumn("change", F.expr(change))
+    return resolved.where("offered").drop("offered").withColumn("change", F.expr(change))
 
 
-def _supplied(batch: DataFrame, spec: TableSpec) -> list[str]:
-    writable = spec.business_fields[1:] + spec.version_fields
-    return [field.name for field in writable if field.name in batch.columns]
+def apply_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after one batch's rows from ``compare``."""
+    written = changes.where("change != 'unchanged'")
+    return conform(stored.join(written, spec.key, "left_anti"), spec).unionByName(conform(written, spec))
 
 
-def _packed(rows: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    """Each row as one struct, so that an absent row can be told from a row of nulls after an outer join."""
-    return rows.selectExpr(spec.key, f"struct({', '.join(spec.schema.names[1:])}) AS {name}")
+def _struct(columns: Iterable[str]) -> str:
+    return f"struct({', '.join(columns)})"
 
 
-def _is_newer(spec: TableSpec, prefix: str) -> str:
-    """Whether the offered row supersedes the stored one. A stored row without a version is the oldest."""
-    if not spec.version_fields:
-        return "true"
-    offered = ", ".join(prefix + field.name for field in spec.version_fields)
-    stored = ", ".join(f"stored.{field.name}" for field in spec.version_fields)
-    return f"struct({offered}) > struct({stored})"
+def _is_newer(spec: TableSpec) -> str:
+    """Whether a row supersedes the previous one. A stored row without a version is the oldest."""
+    names = [field.name for field in spec.version_fields]
+    return f"{_struct(names)} > {_struct(f'previous.{name}' for name in names)}" if names else "true"

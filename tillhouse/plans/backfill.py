@@ -18,7 +18,7 @@ def backfill(raw: Deliveries, outputs: Outputs, first: date = date.min, last: da
     Unloadable rows and transactions without a product go to the quarantine instead of stopping the run.
     """
     spark = outputs.warehouse.spark
-    dates = [day for day in delivery_dates(raw) if first <= day <= last]
+    dates = delivery_dates(raw, first, last)
     if not dates:
         return RunReport({}, [])
     raw = delivered_on(raw, dates)
@@ -28,7 +28,7 @@ def backfill(raw: Deliveries, outputs: Outputs, first: date = date.min, last: da
         batch = star_batch(accepted(catalog), accepted(log, "unknown_product"), accepted(log))
         loads, _ = in_parallel(
             spark,
-            lambda: outputs.warehouse.load(Star(*scratch.keep_all(*batch)), batch_date=dates[-1]),
+            lambda: outputs.warehouse.load(Star(*scratch.keep_all(*batch)), dates[-1]),
             lambda: outputs.quarantine.write(dates, **{CATALOG.name: rejected(catalog), LOG.name: rejected(log)}),
         )
     return RunReport(loads, outputs.check_warehouse(dates[-1]))

@@ -46,7 +46,8 @@ def restore_facts(lake: Lake, as_of: date, folder: str) -> DataFrame:
 def with_stored_state(restored: DataFrame, facts: DataFrame) -> DataFrame:
     """Add whether each restored fact is ``absent`` from the stored ones, the ``same`` or ``different``."""
     state = "CASE change WHEN 'inserted' THEN 'absent' WHEN 'changed' THEN 'different' ELSE 'same' END"
-    return compare(facts, restored, FACT_SALES).selectExpr(*restored.columns, f"{state} AS stored_state")
+    compared = compare(facts, restored, FACT_SALES, "snapshot_date")
+    return compared.selectExpr(*restored.columns, f"{state} AS stored_state")
 
 
 def describe_snapshots(lake: Lake, table: str) -> DataFrame:

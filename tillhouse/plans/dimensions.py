@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.batches import customers_of, winners
 from tillhouse.operators.cleaning import loadable
 from tillhouse.operators.frames import distinct_dates
-from tillhouse.runtime import in_parallel, scratch_space
+from tillhouse.runtime import in_parallel
 from tillhouse.schemas import CATALOG, ID_LENGTH, LOG
 from tillhouse.storage.quarantine import Quarantine
 from tillhouse.storage.warehouse import LoadCounts, WarehouseTable
@@ -16,12 +16,12 @@ from tillhouse.storage.warehouse import LoadCounts, WarehouseTable
 
 def load_products(raw_catalog: DataFrame, products: WarehouseTable) -> LoadCounts:
     """Overwrite each product with its last loadable catalog row, and add the new ones."""
-    return _upsert(winners(loadable(raw_catalog, CATALOG), "product_id"), products)
+    return products.upsert(winners(loadable(raw_catalog, CATALOG), "product_id"))
 
 
 def add_customers(raw_log: DataFrame, customers: WarehouseTable) -> LoadCounts:
     """Add the customers of loadable transactions that the dimension lacks."""
-    return _upsert(customers_of(loadable(raw_log, LOG)), customers)
+    return customers.upsert(customers_of(loadable(raw_log, LOG)))
 
 
 def apply_address_changes(changes: DataFrame, customers: WarehouseTable, quarantine: Quarantine) -> LoadCounts:
@@ -30,12 +30,7 @@ def apply_address_changes(changes: DataFrame, customers: WarehouseTable, quarant
     screened = changes.withColumn("reason", F.expr(reason))
     counts, _ = in_parallel(
         changes.sparkSession,
-        lambda: _upsert(winners(screened.where("reason IS NULL"), "customer_id"), customers),
+        lambda: customers.upsert(winners(screened.where("reason IS NULL"), "customer_id")),
         lambda: quarantine.write(distinct_dates(changes), raw_addresses=screened.where("reason IS NOT NULL")),
     )
     return counts
-
-
-def _upsert(batch: DataFrame, table: WarehouseTable) -> LoadCounts:
-    with scratch_space(batch.sparkSession) as scratch:
-        return table.upsert(scratch.keep(batch))

@@ -41,7 +41,7 @@ def merge_sales(raw: Deliveries, facts: WarehouseTable) -> DataFrame:
 
 def _movements(changes: DataFrame) -> DataFrame:
     months = changes.where("change != 'unchanged'").select(
-        month_of().alias("new_month"), month_of("stored.sold_at").alias("old_month")
+        month_of().alias("new_month"), month_of("previous.sold_at").alias("old_month")
     )
     return months.selectExpr(
         f"""stack(2,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from tillhouse.operators.batches import batch_of, delivered_on, delivery_dates, offered_rows
+from tillhouse.operators.batches import delivered_on, delivery_dates, offered_rows
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import Deliveries, Star
-from tillhouse.storage.warehouse import PreparedLoad, Warehouse
+from tillhouse.storage.warehouse import Warehouse
 
 DIMENSIONS = "dimensions"
 FACTS = "facts"
@@ -27,25 +27,21 @@ def resume_loads(
     A delivery takes two steps, ``DIMENSIONS`` and ``FACTS``. ``stop_before`` is asked before each, which
     lets a run end with its maintenance window. ``on_release`` hears of each delivery that readers can see.
     """
-    oldest = min(table.loaded_through() for table in warehouse.tables)
-    if all(table.loaded_through() == oldest for table in warehouse.tables):
+    progress = [table.loaded_through() for table in warehouse.tables]
+    if len(set(progress)) == 1:
         # The last run may have been lost between its final commit and the release.
         warehouse.release()
-    dates = [day for day in delivery_dates(raw) if day > oldest]
+    dates = [day for day in delivery_dates(raw) if day > min(progress)]
     if not dates:
         return
     with scratch_space(warehouse.spark) as scratch:
-        offered = offered_rows(delivered_on(raw, dates), "batch_date")
-        batches = Star(*scratch.keep_all(*offered, partition_by="batch_date"))
+        offered = scratch.keep_all(*offered_rows(delivered_on(raw, dates), "batch_date"))
+        pending = Star(*(rows.where(f"batch_date > DATE '{day}'") for rows, day in zip(offered, progress)))
+        *dimensions, facts = zip(warehouse.prepare(pending, scratch, per_delivery=True), progress)
         for day in dates:
-            *dimensions, facts = warehouse.prepare(batch_of(batches, day))
             for step, loads in ((DIMENSIONS, dimensions), (FACTS, [facts])):
                 if stop_before(day, step):
                     return
-                in_parallel(warehouse.spark, *_unfinished(loads, day))
+                in_parallel(warehouse.spark, *(partial(load.commit, day) for load, done in loads if done < day))
             warehouse.release()
             on_release(day)
-
-
-def _unfinished(loads: Sequence[PreparedLoad], day: date) -> list[Callable[[], object]]:
-    return [partial(load.commit, batch_date=day) for load in loads if load.table.loaded_through() < day]

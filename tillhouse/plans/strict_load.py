@@ -8,12 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.batches import batch_of, delivered_on
+from tillhouse.functions.dates import among_dates
+from tillhouse.operators.batches import delivered_on
 from tillhouse.operators.cleaning import CLEAN, clean, screen
 from tillhouse.operators.constraints import over_limit
 from tillhouse.operators.frames import distinct_dates, union_all
 from tillhouse.operators.joins import mark_listed
-from tillhouse.operators.upsert import stamped
+from tillhouse.operators.upsert import LOADED_AT
 from tillhouse.quality.keys import key_violations
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import CATALOG, DATE, ID_LENGTH, LOG, LONG, STRING, Deliveries, Star, struct
@@ -44,14 +45,13 @@ def load_strictly(raw: Deliveries, warehouse: Warehouse, dates: Collection[date]
         log = screen(raw.log, LOG).select("batch_date", *LOG.columns, "reason").distinct()
         products, log = scratch.keep_all(products, mark_listed(log, products), partition_by="batch_date")
         refusals = _refusals(raw, products, log, dates)
-
-        transactions = log.where(CLEAN)
-        batches = Star(products, transactions.select("batch_date", "customer_id").distinct(), transactions.where("listed"))
         outcomes = {day: refusals.get(day, LOADED) for day in sorted(dates)}
+        sound = [day for day in outcomes if day not in refusals]
+        loads = warehouse.prepare(_batches(products, log, sound), scratch, per_delivery=True) if sound else []
         journal = _outcome_journal(warehouse)
         for day, outcome in outcomes.items():
             if outcome == LOADED:
-                warehouse.load(Star(*(stamped(rows, day) for rows in batch_of(batches, day))), batch_date=day)
+                warehouse.commit(loads, day)
             sizes = {name: table.row_count() for name, table in zip(_TABLE_SIZES, warehouse.tables)}
             journal.append({"batch_date": day, "outcome": outcome, **sizes})
     return outcomes
@@ -66,6 +66,13 @@ def _outcome_journal(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.root}/outcomes")
 
 
+def _batches(products: DataFrame, log: DataFrame, dates: Collection[date]) -> Star:
+    transactions = log.where(CLEAN)
+    offered = (products, transactions.select("batch_date", "customer_id").distinct(), transactions.where("listed"))
+    load_time = F.col("batch_date").cast("timestamp_ntz")
+    return Star(*(rows.where(among_dates("batch_date", dates)).withColumn(LOADED_AT, load_time) for rows in offered))
+
+
 def _refusals(raw: Deliveries, products: DataFrame, log: DataFrame, dates: Collection[date]) -> dict[date, str]:
     faults, catalog_dates, log_dates = in_parallel(
         log.sparkSession,

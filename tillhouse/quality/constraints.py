@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +13,11 @@ from tillhouse.operators.constraints import limits_of, not_nulls_of
 from tillhouse.schemas import Feed, TableSpec
 
 
-def violation_counts(spec: TableSpec, columns: Collection[str]) -> Column:
-    """Aggregate over a batch with the given columns: a map from each constraint to the rows that break it."""
-    counts = {f"unique({spec.key})": f"count({spec.key}) - count(DISTINCT {spec.key})"}
-    for column, rule, broken_when in not_nulls_of(spec) + limits_of(spec):
-        if column in columns:
-            counts[f"{rule}({column})"] = f"count_if({broken_when})"
-    return F.expr("map(" + ", ".join(f"'{name}', {count}" for name, count in counts.items()) + ")")
+def violation_counts(spec: TableSpec) -> Column:
+    """Aggregate over the rows of ``upsert.compare``: a map from each constraint to the rows that break it."""
+    tests = {f"unique({spec.key})": "repeated"}
+    tests |= {f"{rule}({column})": broken for column, rule, broken in not_nulls_of(spec) + limits_of(spec)}
+    return F.expr("map(" + ", ".join(f"'{name}', count_if({test})" for name, test in tests.items()) + ")")
 
 
 def require_no_violations(spec: TableSpec, counts: Mapping[str, int]) -> None:

@@ -33,6 +33,6 @@ def _read_archived(archive: DataFrame, decode: Decoder) -> DataFrame:
     spark = archive.sparkSession
     folder = new_folder(spark, "delivery")
     unpack(archive, f"{folder}/files")
-    decoded = materialize(scan_folder(spark, f"{folder}/files", decode), f"{folder}/decoded")
+    decoded = materialize(scan_folder(spark, f"{folder}/files", decode, may_be_empty=True), f"{folder}/decoded")
     broken_files(decoded).write.parquet(f"{folder}/quarantine")
     return with_file_id(good_records(decoded))

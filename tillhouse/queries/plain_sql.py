@@ -9,8 +9,8 @@ _SHARED_TERMS = "shared_terms"
 
 
 def stated_queries() -> list[str]:
-    """The names of the queries that have a statement."""
-    return sorted({file.name.removesuffix(".sql") for file in _FOLDER.iterdir()} - {_SHARED_TERMS})
+    """The queries whose whole result is stated. Models and estimates only have ``exact_parts/<name>``."""
+    return sorted({file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file()} - {_SHARED_TERMS})
 
 
 def plain_sql(name: str) -> str:

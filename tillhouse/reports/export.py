@@ -37,7 +37,7 @@ def export_dashboard(star: Star, path: str, date_range: DateRange = ALL_TIME) ->
     spark = star.facts.sparkSession
     store = FileSystem(spark, path)
     if store.exists(path):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")
     reports = dashboard(star, date_range)
     sections = (_section_lines(number, name, reports[name]) for number, name in enumerate(SECTION_HEADERS))
     lines = union_all([_headings(spark), *sections]).orderBy("section", "position", "item").select("line")

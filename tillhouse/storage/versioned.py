@@ -44,7 +44,8 @@ class Partitioning:
 
     def among(self, values: Collection[Any]) -> Column:
         """True for the rows that belong to one of the given partitions."""
-        return self.column().cast("string").isin(*map(str, values))
+        listed = ", ".join(f"CAST('{value}' AS {self.type.simpleString()})" for value in values)
+        return F.expr(f"{self.expression} IN ({listed})" if values else "false")
 
     def values_in(self, rows: DataFrame) -> list[Any]:
         return [row[0] for row in rows.select(self.column()).distinct().collect()]
@@ -61,7 +62,7 @@ class Version:
 
 
 class VersionedTable:
-    """Data lies in ``<root>/data/[<partition>=<value>/]write_id=<id>``, versions in ``<root>/journal``."""
+    """Data lies in ``<root>/data/write_id=<id>[/<partition>=<value>]``, versions in ``<root>/journal``."""
 
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, partitioning: Partitioning | None = None
@@ -99,7 +100,7 @@ class VersionedTable:
 
     def replace(
         self, base: Version, rows: DataFrame, partitions: Collection[Any] | None = None, **note: Any
-    ) -> None:
+    ) -> Version:
         """Commit ``base`` with ``rows`` as the new content of the given partitions, or of the whole table."""
         kept = {}
         if partitions is not None and base.source:
@@ -111,18 +112,19 @@ class VersionedTable:
         written = self._write(rows)
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall in partitions that are not being replaced: {strays}")
-        self._commit(base, kept | written, note)
+        return self._commit(base, kept | written, note)
 
-    def annotate(self, base: Version, **note: Any) -> None:
+    def annotate(self, base: Version, **note: Any) -> Version:
         """Commit the same data under a new note."""
-        self._commit(base, base.folders, note, base.source)
+        return self._commit(base, base.folders, note, base.source)
 
     def unused_folders(self, versions_to_keep: int = 1) -> list[str]:
         """Folders that none of the newest versions needs, for a retention job to expire between writes."""
         last = self.journal.last_number()
         kept = (self.version(number) for number in range(max(last - versions_to_keep, 0) + 1, last + 1))
         needed = {folder for version in kept for folder in version.folders.values()}
-        return [f"{self._data}/{folder}" for folder in self._folders_of("*") if folder not in needed]
+        written = self._store.find(self._data, "write_id=*/*=*" if self.partitioning else "write_id=*")
+        return [f"{self._data}/{folder}" for folder in written if folder not in needed]
 
     def _read_source(self, source: str, partitions: Collection[Any] | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(literal_path(source))
@@ -133,20 +135,20 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write new folders and return them by partition value, which is empty for an unpartitioned table."""
-        write_id = f"w{uuid.uuid4().hex}"
-        rows, layout = rows.select(*self.schema.names), ["write_id"]
-        if self.partitioning:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            name = self.partitioning.name
-            rows, layout = rows.withColumn(name, self.partitioning.column()).hint("rebalance", name), [name, *layout]
-        rows.withColumn("write_id", F.lit(write_id)).write.mode("append").partitionBy(*layout).parquet(self._data)
-        return {folder.rpartition("/")[0].partition("=")[2]: folder for folder in self._folders_of(write_id)}
-
-    def _folders_of(self, write_id: str) -> list[str]:
-        partition = f"{self.partitioning.name}=*/" if self.partitioning else ""
-        return self._store.find(self._data, f"{partition}write_id={write_id}")
+        write = f"write_id=w{uuid.uuid4().hex}"
+        rows = rows.select(*self.schema.names)
+        if not self.partitioning:
+            rows.write.parquet(f"{self._data}/{write}")
+            return {"": write}
+        name = self.partitioning.name
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        arranged = rows.withColumn(name, self.partitioning.column()).hint("rebalance", name)
+        arranged.write.partitionBy(name).parquet(f"{self._data}/{write}")
+        return {folder.rpartition("=")[2]: folder for folder in self._store.find(self._data, f"{write}/{name}=*")}
 
     def _commit(
         self, base: Version, folders: Mapping[str, str], note: Mapping[str, Any], source: str | None = None
-    ) -> None:
-        self.journal.append(asdict(Version(base.number + 1, folders, source, note)), after=base.number)
+    ) -> Version:
+        version = Version(base.number + 1, folders, source, note)
+        self.journal.append(asdict(version), after=base.number)
+        return version

@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import among_dates
@@ -19,7 +18,7 @@ from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import CATALOG, CLEAN_TRANSACTIONS, DATE, FACT_SALES, LOG, LONG, STRING, Feed, Field, struct
 from tillhouse.sources.files import broken_files, empty_files, good_records
 from tillhouse.sources.log_json import decode_log
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import PreparedLoad, Warehouse
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.sinks import AppendTable
 
@@ -134,13 +133,10 @@ class ContinuousLoad(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self._catalog = catalog
+        self._catalog_loaded = False
         self.warehouse = Warehouse(spark, f"{folder}/warehouse", VERSIONED_FACTS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", StructType([*LOG.schema, *struct(reason=STRING)]))
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        load_products(self._catalog, self.warehouse.create().products)
-        return super().start(*streams, every=every)
-
     def prepare(self, log: DataFrame) -> DataFrame:
         return screen(log, LOG)
 
@@ -152,7 +148,8 @@ class ContinuousLoad(StreamJob):
             )
             facts, *_ = in_parallel(
                 self.spark,
-                lambda: self.warehouse.facts.prepare(scratch.keep(sales)),
+                lambda: PreparedLoad(self.warehouse.facts, sales, scratch),
+                self._load_catalog_once,
                 lambda: self.warehouse.customers.upsert(customers_of(accepted(log, "unknown_product"))),
                 lambda: self.quarantine.append(rejected(log), increment),
             )
@@ -161,3 +158,8 @@ class ContinuousLoad(StreamJob):
 
     def result(self) -> DataFrame:
         return self.warehouse.snapshot().facts.select(*FACT_SALES.business_columns, "source_batch_date")
+
+    def _load_catalog_once(self) -> None:
+        if not self._catalog_loaded:
+            load_products(self._catalog, self.warehouse.products)
+            self._catalog_loaded = True

@@ -47,7 +47,9 @@ def record_table(rows: DataFrame, arrival: str, increments: int = INCREMENTS) ->
 def record_files(archive: DataFrame, increments: int = INCREMENTS) -> Recording:
     """Unpack all files of an archive, in increments by their ids."""
     staged, landing = _new_folders(archive)
-    unpack(archive, staged, F.format_string("increment=%d", _increment(archive, "file_id", increments)))
+    subfolder = F.format_string("increment=%d", _increment(archive, "file_id", increments))
+    # Brackets are escaped because they slow Spark's file source down; see ``stream_folder``.
+    unpack(archive, staged, subfolder, plain=" ()")
     return Recording(staged, landing, stream_folder(archive.sparkSession, landing), increments)
 
 
@@ -69,6 +71,6 @@ def _new_folders(rows: DataFrame) -> tuple[str, str]:
 def _increment(rows: DataFrame, arrival: str, increments: int) -> Column:
     """Each row's increment, from 1. Rows of unknown arrival come last."""
     position = F.expr(arrival).cast("double")
-    first, last = rows.agg(F.min(position), F.max(position)).first()
+    first, last = rows.select(position.alias("position")).agg(F.min("position"), F.max("position")).first()
     span = F.width_bucket(position, F.lit(first or 0.0), F.lit(last or 0.0), increments)
     return F.least(span, F.lit(increments))
