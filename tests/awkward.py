@@ -96,8 +96,8 @@ def _catalog(draw: Random) -> list[tuple]:
 def _log(draw: Random, faults: dict[str, list]) -> list[tuple]:
     rows = []
     for number in draw.sample([*range(40), *range(1000, 1040)], 45):
-        usual = [f"T{number}" if number != 1000 else "", *map(draw.choice, (CUSTOMERS, PRODUCTS, QUANTITIES, PRICES, TIMES))]
-        row = dict(zip(LOG_FIELDS, usual))
+        usual = map(draw.choice, (CUSTOMERS, PRODUCTS, QUANTITIES, PRICES, TIMES))
+        row = dict(zip(LOG_FIELDS, [f"T{number}" if number != 1000 else "", *usual]))
         row["price"] = _mostly(draw, row["price"], [*BAD_PRICES, "inf", "INF"])
         row["product_id"] = _mostly(draw, row["product_id"], [None, "", "unlisted"])
         row |= {field: draw.choice(values) for field, values in faults.items() if draw.random() < 0.3}

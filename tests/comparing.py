@@ -43,7 +43,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def _layout(table: pa.Table) -> list[tuple[str, object]]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = ([kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:

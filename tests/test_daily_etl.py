@@ -147,7 +147,8 @@ def test_an_absent_input_fails_before_anything_is_written(folder, capsys):
 def test_the_lake_alone_restores_the_facts(spark, folder, outputs, tmp_path):
     assert main(["restore", "--root", f"{folder}/shop", "--date", "2024-08-03", "--to", f"{tmp_path}/facts"]) == OK
     columns = outputs.warehouse.facts.spec.business_columns
-    assert rows_of(spark.read.parquet(f"{tmp_path}/facts"), *columns) == rows_of(outputs.warehouse.facts.read(), *columns)
+    restored = spark.read.parquet(f"{tmp_path}/facts")
+    assert rows_of(restored, *columns) == rows_of(outputs.warehouse.facts.read(), *columns)
 
 
 def test_sql_takes_bound_values(folder, capsys):

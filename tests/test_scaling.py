@@ -95,7 +95,13 @@ def test_running_totals_carry_across_slices(spark):
 @pytest.mark.usefixtures("like_large_data")
 @pytest.mark.parametrize(
     "name",
-    ["order_value_box_plot", "customer_rfm_scores", "product_abc_classes", "sale_price_outliers", "dashboard_csv_export"],
+    [
+        "order_value_box_plot",
+        "customer_rfm_scores",
+        "product_abc_classes",
+        "sale_price_outliers",
+        "dashboard_csv_export",
+    ],
 )
 def test_ordered_results_hold_when_spread_over_many_tasks(spark, awkward_data, name):
     assert_matches_sql(all_queries()[name](spark, awkward_data), awkward_data, plain_sql(name))
@@ -111,7 +117,7 @@ def test_ordered_results_hold_when_spread_over_many_tasks(spark, awkward_data, n
 )
 def test_holding_back_bulk_baskets_changes_no_result(spark, awkward_data, name, analysis):
     baskets = Baskets.of(Tables(spark, awkward_data).facts(), bulk_size=3)
-    assert baskets.has_bulk
+    assert baskets.bulk is not None
     assert_matches_sql(analysis(baskets), awkward_data, plain_sql(name))
 
 

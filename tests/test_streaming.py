@@ -91,7 +91,8 @@ def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path
     running = job.start(stream_folder(spark, str(landing), files_per_increment=2), every="100 milliseconds")
     try:
         # The cut and the empty file are made up for the test.
-        for files in ({"a[1].json": text, "b[1].json": text, "cut.json": text[:-1]}, {"zero.json": ""}, {"c.json": text}):
+        first = {"a[1].json": text, "b[1].json": text, "cut.json": text[:-1]}
+        for files in (first, {"zero.json": ""}, {"c.json": text}):
             for name, content in files.items():
                 land(name, content)
             running.processAllAvailable()

@@ -33,7 +33,8 @@ def warehouse(spark, tmp_path):
 
 def test_only_supplied_columns_are_overwritten_even_by_null(spark):
     stored = frame(spark, STORED_CUSTOMERS, DIM_CUSTOMERS.schema)
-    batch = stamped(frame(spark, [("C1", None), ("C3", "New Lane")], "customer_id string, customer_address string"), NOW)
+    changes = frame(spark, [("C1", None), ("C3", "New Lane")], "customer_id string, customer_address string")
+    batch = stamped(changes, NOW)
     merged = upsert(stored, batch, DIM_CUSTOMERS)
     expected = [("C1", "Ann", None, THEN, None, THEN), STORED_CUSTOMERS[1], ("C3", None, "New Lane", NOW, NOW, None)]
     assert rows_of(merged) == expected

@@ -5,51 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import BASKET, Baskets
+from tillhouse.operators.baskets import Baskets, both_ways
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import materialize
 
-
-def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """Each pair that shares ``min_baskets`` baskets, in both directions, with the baskets of both and of each."""
-    counted = (
-        baskets.candidate_pairs(min_baskets)
-        .groupBy("product_id", "other_product_id", "baskets", "other_baskets")
-        .agg(F.count("*").alias("pair_baskets"))
-        .where(f"pair_baskets >= {min_baskets}")
-    )
-    return counted.selectExpr(
-        """stack(2,
-            product_id, other_product_id, pair_baskets, baskets, other_baskets,
-            other_product_id, product_id, pair_baskets, other_baskets, baskets
-        ) AS (product_a, product_b, pair_baskets, baskets_a, baskets_b)"""
-    )
+_PAIR = ["product_a", "product_b"]
 
 
 def bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Frequent pairs, smaller id first, with the confidence and lift of that product leading to the other."""
-    return frequent_pairs(baskets, min_baskets).where("product_a < product_b").selectExpr(
+    return _frequent_pairs(baskets, baskets.candidate_pairs(min_baskets), min_baskets).selectExpr(
         "*",
         "pair_baskets / baskets_a AS confidence",
         f"double(pair_baskets) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift",
     )
 
 
+def _frequent_pairs(baskets: Baskets, candidates: DataFrame, min_baskets: int) -> DataFrame:
+    pairs = candidates.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets")).where(f"pair_baskets >= {min_baskets}")
+    for side in "ab":
+        pairs = lookup_join(pairs, baskets.popularity().toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    return pairs.select(*_PAIR, "pair_baskets", "baskets_a", "baskets_b")
+
+
 def frequent_sets(baskets: Baskets, min_baskets: int = 5, max_size: int = 5) -> DataFrame:
     """The sets of two to ``max_size`` products that ``min_baskets`` baskets contain.
 
-    Sets grow one product at a time from their least to their most popular member, and only along frequent
-    pairs, so the work follows what is frequent rather than the size of the baskets.
+    Within each basket, sets grow one product at a time, only along frequent pairs and only toward more popular
+    products. The work thus follows what is frequent, whatever the size of a basket or the reach of a best seller.
     """
-    pairs = baskets.candidate_pairs(min_baskets).selectExpr(*BASKET, "array(product_id, other_product_id) AS members")
-    levels = [_frequent(pairs, min_baskets)]
-    occurrences = materialize(lookup_join(pairs, levels[0], "members", "left_semi"))
-    steps = occurrences.selectExpr(*BASKET, "members[0] AS last", "members[1] AS next")
+    candidates = baskets.candidate_pairs(min_baskets)
+    rarer_first = "IF(baskets_a <= baskets_b, array(product_a, product_b), array(product_b, product_a)) AS members"
+    pairs = _frequent_pairs(baskets, candidates, min_baskets)
+    levels = [materialize(pairs.selectExpr(*_PAIR, rarer_first, "pair_baskets AS basket_count"))]
+    occurrences = materialize(lookup_join(candidates, levels[0], _PAIR).select("basket", "members"))
+    steps = occurrences.selectExpr("basket", "members[0] AS last", "members[1] AS next")
     for size in range(3, max_size + 1):
         ends = occurrences.withColumn("last", F.element_at("members", -1))
-        grown = lookup_join(ends, steps, [*BASKET, "last"]).selectExpr(*BASKET, "members || array(next) AS members")
-        levels.append(_frequent(grown, min_baskets))
+        grown = lookup_join(ends, steps, ["basket", "last"]).selectExpr("basket", "members || array(next) AS members")
+        counted = grown.groupBy("members").agg(F.count("*").alias("basket_count"))
+        levels.append(materialize(counted.where(f"basket_count >= {min_baskets}")))
         if size < max_size:
             occurrences = materialize(lookup_join(grown, levels[-1], "members", "left_semi"))
     return union_all(levels).selectExpr(
@@ -60,11 +56,6 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, max_size: int = 5) ->
     )
 
 
-def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
-    counted = occurrences.groupBy("members").agg(F.count("*").alias("basket_count"))
-    return materialize(counted.where(f"basket_count >= {min_baskets}"))
-
-
 def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the products that share baskets, with each one's number of neighbours.
 
@@ -72,48 +63,42 @@ def copurchase_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.8
     baskets are summed into weighted links once. A bulk basket instead pools its members' gifts, and each
     member receives the pool less its own gift, which takes no pairs.
     """
-    shared = baskets.items.where("size > 1")
+    shared = baskets.items().where("size > 1")
     portions = materialize(shared.groupBy("product_id").agg(F.expr("1 / sum(size - 1) AS portion")))
-    members = lookup_join(shared, portions, "product_id")
-    ordinary = baskets.ordinary(members)
-    links = materialize(
-        baskets.meet(ordinary, ordinary.drop("portion"))
-        .where("product_id != other_product_id")
-        .groupBy("product_id", "other_product_id")
-        .agg(F.expr("count(*) * max(portion) AS portion"))
-    )
-    pooled = materialize(baskets.bulk(members)) if baskets.has_bulk else None
+    weighted = lookup_join(both_ways(baskets.ordinary_pairs().groupBy(*_PAIR).count()), portions, "product_id")
+    links = weighted.selectExpr("product_id", "neighbour", "count * portion AS portion")
+    # With the links to a product stored together, nearly all of its gifts are added up before any shuffle.
+    links = materialize(links.hint("rebalance", "neighbour").sortWithinPartitions("neighbour"))
+    pooled = None
+    if baskets.bulk is not None:
+        pooled = materialize(lookup_join(baskets.bulk.where("size > 1"), portions, "product_id"))
 
     even_share = 1 / max(portions.count(), 1)
     new_score = F.sum("gift") * damping + (1 - damping) * even_share
     scores = portions.select("product_id", F.lit(even_share).alias("score"))
     for _ in range(iterations):
-        gifts = lookup_join(links, scores, "product_id").selectExpr(
-            "other_product_id AS product_id", "score * portion AS gift"
-        )
+        gifts = lookup_join(links, scores, "product_id").selectExpr("neighbour", "score * portion AS gift")
         if pooled is not None:
             gifts = gifts.unionByName(_gifts_from_pools(pooled, scores))
-        scores = materialize(gifts.groupBy("product_id").agg(new_score.alias("score")))
+        scores = materialize(gifts.groupBy("neighbour").agg(new_score).toDF("product_id", "score"))
     return _neighbour_counts(baskets, links).join(scores, "product_id")
 
 
 def _gifts_from_pools(members: DataFrame, scores: DataFrame) -> DataFrame:
     given = lookup_join(members, scores, "product_id").withColumn("given", F.expr("score * portion"))
-    pools = given.groupBy(*BASKET).agg(F.sum("given").alias("pool"))
-    return lookup_join(given, pools, BASKET).selectExpr("product_id", "pool - given AS gift")
+    pools = given.groupBy("basket").agg(F.sum("given").alias("pool"))
+    return lookup_join(given, pools, "basket").selectExpr("product_id AS neighbour", "pool - given AS gift")
 
 
 def _neighbour_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
     """A product's neighbours are the rest of its largest bulk basket, and those that it meets outside it."""
-    pair = ["product_id", "other_product_id"]
     counts = links.selectExpr("product_id", "1L AS neighbours")
-    if baskets.has_bulk:
-        bulk = baskets.bulk(baskets.items)
-        largest, smaller = baskets.hold_back(bulk, 1)
-        met = union_all(rows.select(*pair) for rows in (links, baskets.meet(smaller, bulk))).distinct()
-        fellow_members = bulk.selectExpr(*BASKET, "product_id AS other_product_id")
+    if baskets.bulk is not None:
+        largest, smaller = baskets.hold_back(1)
+        met = links.select("product_id", "neighbour").union(baskets.meet(smaller, baskets.bulk).select(*_PAIR))
+        members = baskets.bulk.selectExpr("basket", "product_id AS neighbour")
         placed = lookup_join(met, largest, "product_id", "left")
-        outside = lookup_join(placed, fellow_members, [*BASKET, "other_product_id"], "left_anti")
+        outside = lookup_join(placed, members, ["basket", "neighbour"], "left_anti").select("product_id", "neighbour")
         inside = largest.selectExpr("product_id", "size - 1 AS neighbours")
-        counts = inside.unionByName(outside.selectExpr("product_id", "1L AS neighbours"))
+        counts = inside.unionByName(outside.distinct().selectExpr("product_id", "1L AS neighbours"))
     return counts.groupBy("product_id").agg(F.sum("neighbours").alias("neighbour_count"))

@@ -27,7 +27,7 @@ SEASON_TRUST = 0.5
 def forecast_demand(facts: DataFrame, products: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """``forecast_units`` for the days from ``cutoff`` on, learned only from earlier sales.
 
-    To judge it by, each row also has the ``actual_units`` so far and a flat ``baseline_units``: the category's
+    For comparison, each row also has the ``actual_units`` so far and a flat ``baseline_units``: the category's
     mean over the last four weeks.
     """
     start = f"DATE '{cutoff.isoformat()}'"

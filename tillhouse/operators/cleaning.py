@@ -10,7 +10,9 @@ A row is *clean* if it is complete, its price is a number of at least 0 and its
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,28 +37,27 @@ def screen(
     With ``strict``, a complete row whose quantity is unreadable fails the run. ``time_formats`` lists
     layouts to accept besides ISO.
     """
-    as_text = ", ".join(f"CAST({name} AS STRING) AS {name}" for name in feed.columns)
     lineage = [name for name in raw.columns if name not in feed.columns]
-    rows = raw.select(*lineage, F.expr(f"struct({as_text}) AS delivered"))
-    incomplete = _is_incomplete(feed)
-
-    converted = {"price": to_number(F.col("delivered.price"))}
-    if "quantity" in feed.columns:
-        converted["quantity"] = _convert_quantity(F.col("delivered.quantity"), incomplete if strict else None)
-        converted["sold_at"] = _convert_time(F.col("delivered.sold_at"), time_formats)
+    texts = {name: f"{name}_text" for name in feed.columns}
+    rows = raw.selectExpr(*lineage, *(f"CAST({name} AS STRING) AS {text}" for name, text in texts.items()))
+    incomplete = _any_missing(texts.values(), feed.missing_tokens)
+
+    converted = {"price": to_number(F.col("price_text"))}
+    if "quantity" in texts:
+        converted["quantity"] = _convert_quantity(F.col("quantity_text"), incomplete if strict else None)
+        converted["sold_at"] = _convert_time(F.col("sold_at_text"), time_formats)
     # A one-row generator keeps the optimizer from copying the conversions into every filter above them.
     once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in converted.items()))))
-    fields = (name if name in converted else f"delivered.{name}" for name in feed.columns)
-    typed = rows.select("*", once).select(*lineage, *fields, "delivered")
-    return typed.withColumn("reason", F.when(incomplete, "missing_field").otherwise(_first_fault(feed)))
+    typed = rows.select("*", once, *(F.expr(f"{texts[name]} AS {name}") for name in texts if name not in converted))
+    delivered = F.expr(f"struct({', '.join(f'{text} AS {name}' for name, text in texts.items())})")
+    reason = F.when(incomplete, "missing_field").otherwise(_first_fault(feed))
+    return typed.select(*lineage, *feed.columns, delivered.alias("delivered"), reason.alias("reason"))
 
 
-def _is_incomplete(feed: Feed) -> Column:
-    fields = [f"delivered.{name}" for name in feed.columns]
-    has_null = F.expr(" OR ".join(f"{field} IS NULL" for field in fields))
-    if not feed.missing_tokens:
-        return has_null
-    return has_null | F.arrays_overlap(F.array(*fields), F.lit(list(feed.missing_tokens)))
+def _any_missing(columns: Collection[str], tokens: Sequence[str]) -> Column:
+    literals = [F.lit(token) for token in tokens]
+    has_token = (F.col(name).isin(*literals) for name in columns if literals)
+    return reduce(or_, has_token, F.expr(" OR ".join(f"{name} IS NULL" for name in columns)))
 
 
 def _convert_quantity(text: Column, excused: Column | None) -> Column:

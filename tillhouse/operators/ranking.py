@@ -75,12 +75,6 @@ def with_running_totals_by_slice(
     return shifted.drop(*(f"_{name}_offset" for name in measures))
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
-    """Number all rows from 1 in a unique ``order``."""
-    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), order, ["_row"])
-    return counted.select(*rows.columns, F.expr("_row_before + 1").alias(rank))
-
-
 def value_positions(rows: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
     """Each distinct value with the zero-based positions that it takes up in its sorted group.
 

@@ -26,8 +26,8 @@ def add_customers(raw_log: DataFrame, customers: WarehouseTable) -> LoadCounts:
 
 def apply_address_changes(changes: DataFrame, customers: WarehouseTable, quarantine: Quarantine) -> LoadCounts:
     """Give each customer their last address, even a null one. Changes without a usable id are quarantined."""
-    reason = f"CASE WHEN customer_id IS NULL THEN 'missing_field' WHEN length(customer_id) > {ID_LENGTH} THEN 'over_limit' END"
-    screened = changes.withColumn("reason", F.expr(reason))
+    reason = F.when(F.isnull("customer_id"), "missing_field").when(F.length("customer_id") > ID_LENGTH, "over_limit")
+    screened = changes.withColumn("reason", reason)
     counts, _ = in_parallel(
         changes.sparkSession,
         lambda: customers.upsert(winners(screened.where("reason IS NULL"), "customer_id")),

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup_join, with_product
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.reports.dashboard import BEST_SELLERS, best_selling_first
 
-_DAY_AND_MIDNIGHT = ("CAST(sold_at AS DATE) AS day", "sold_at = CAST(CAST(sold_at AS DATE) AS TIMESTAMP_NTZ) AS midnight")
+_DAY_AND_MIDNIGHT = ("date(sold_at) AS day", "sold_at = CAST(date(sold_at) AS TIMESTAMP_NTZ) AS midnight")
 # Of the end day, a range covers only the midnight that starts it.
 _COVERED = "(end_day IS NULL OR day < end_day OR midnight)"
 _EVERY_MONTH = -(2**31)

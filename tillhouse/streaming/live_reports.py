@@ -16,7 +16,7 @@ from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.versions import latest
 from tillhouse.reports.dashboard import BEST_SELLERS, best_selling_first
 from tillhouse.runtime import scratch_space
-from tillhouse.schemas import DATE, DOUBLE, INT, LOG, LONG, STRING, TIME, struct
+from tillhouse.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INT, LOG, LONG, STRING, TIME, struct
 from tillhouse.storage.versioned import Partitioning
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.sinks import AppendTable, RunningTable
@@ -33,7 +33,7 @@ class DailyQuantity(StreamJob):
         self._days = RunningTable(spark, f"{folder}/days", day)
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        return loadable(log, LOG).withColumn("sale_date", day_of()).drop("customer_id", "product_id", "price", "sold_at")
+        return loadable(log, LOG).select("transaction_id", *ARRIVAL_ORDER, day_of().alias("sale_date"), "quantity")
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         if self._days.has_absorbed(increment):
@@ -74,7 +74,8 @@ class HourlyCategoryRevenue(StreamJob):
         self._hours = RunningTable(spark, f"{folder}/hours", schema, Partitioning.by_month("month", "hour_start"))
 
     def prepare(self, facts: DataFrame) -> DataFrame:
-        return facts.select(F.window("sold_at", "1 hour")["start"].alias("hour_start"), "product_id", "price", "quantity")
+        hour = F.window("sold_at", "1 hour")
+        return facts.select(hour["start"].alias("hour_start"), "product_id", "price", "quantity")
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         hours = with_product(rows, self._products, "category").groupBy("hour_start", "category")

@@ -85,7 +85,8 @@ class QualityMonitor(StreamJob):
 
     def prepare(self, log: DataFrame) -> DataFrame:
         checks = [(name, "null_check", f"delivered.{name} IS NULL") for name in LOG.columns]
-        checks += [(name, "value_check", f"delivered.{name} IS NOT NULL AND ({bad})") for name, bad in _BAD_VALUES.items()]
+        for name, bad in _BAD_VALUES.items():
+            checks.append((name, "value_check", f"delivered.{name} IS NOT NULL AND ({bad})"))
         failures = ", ".join(
             f"struct('{name}' AS column_name, '{check}' AS check_name, count_if({fails}) AS failed_rows)"
             for name, check, fails in checks
