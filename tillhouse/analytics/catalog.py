@@ -148,12 +148,13 @@ def name_families(raw_catalog: DataFrame, products: DataFrame) -> DataFrame:
     """Each product id with its family: all ids that it has shared a name with, directly or through others."""
     sources = (products, loadable(raw_catalog, CATALOG))
     names = materialize(union_all(rows.select("product_id", "product_name") for rows in sources).distinct())
-    # Linking a name's ids to one of them connects the same ids as linking all pairs would.
-    hubs = names.groupBy("product_name").agg(F.min("product_id").alias("neighbour"))
-    links = lookup_join(names, hubs, "product_name").selectExpr("product_id AS node", "neighbour")
-    components = connected_components(links).withColumnRenamed("node", "product_id")
-    members = lookup_join(names, components, "product_id", "left").withColumn(
-        "component", F.coalesce("component", "product_id")
+    # Ids that share a name belong together anyway, so the graph is of names, and only renames link them.
+    # Linking an id's names to one of them connects the same names as linking all pairs would.
+    hubs = names.groupBy("product_id").agg(F.min("product_name").alias("neighbour"))
+    links = lookup_join(names, hubs, "product_id").selectExpr("product_name AS node", "neighbour")
+    components = connected_components(links).withColumnRenamed("node", "product_name")
+    members = lookup_join(names, components, "product_name", "left").withColumn(
+        "component", F.coalesce("component", "product_name")
     )
     families = members.groupBy("component").agg(
         F.min("product_id").alias("family_id"),

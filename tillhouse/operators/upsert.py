@@ -80,10 +80,15 @@ def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -
     return resolved.where("offered").drop("offered").withColumn("change", F.expr(change))
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table after one batch's rows from ``compare``."""
-    written = changes.where("change != 'unchanged'")
-    return conform(stored.join(written, spec.key, "left_anti"), spec).unionByName(conform(written, spec))
+def apply_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec, *, broadcast: bool = False) -> DataFrame:
+    """The table after one batch's rows from ``compare``.
+
+    Only changed rows displace stored ones. A caller who has counted them and found them few can ``broadcast``
+    their keys, which spares the stored rows a shuffle.
+    """
+    displaced = changes.where("change = 'changed'").select(spec.key)
+    kept = stored.join(F.broadcast(displaced) if broadcast else displaced, spec.key, "left_anti")
+    return conform(kept, spec).unionByName(conform(changes.where("change != 'unchanged'"), spec))
 
 
 def _struct(columns: Iterable[str]) -> str:

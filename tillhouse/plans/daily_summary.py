@@ -49,7 +49,7 @@ class DailySummary:
         with scratch_space(sales.sparkSession) as scratch:
             sales = scratch.keep(latest(sales, "transaction_id", "batch_date"))
             versions = scratch.keep(_versions(sales, facts))
-            restated = scratch.keep(_restated_groups(versions, facts), partition_by="batch_date")
+            restated = scratch.keep(_restated_groups(versions, facts), partition_by=["batch_date"])
             months = dict(restated.groupBy("batch_date").agg(F.collect_set(_BY_MONTH.column())).collect())
             for day in sorted(day for day in months if day > applied):
                 self._replace_groups(restated.where(F.col("batch_date") == day), months[day], day)

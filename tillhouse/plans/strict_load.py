@@ -43,7 +43,7 @@ def load_strictly(raw: Deliveries, warehouse: Warehouse, dates: Collection[date]
     with scratch_space(warehouse.spark) as scratch:
         products = clean(raw.catalog, CATALOG)
         log = screen(raw.log, LOG).select("batch_date", *LOG.columns, "reason").distinct()
-        products, log = scratch.keep_all(products, mark_listed(log, products), partition_by="batch_date")
+        products, log = scratch.keep_all(products, mark_listed(log, products), partition_by=["batch_date"])
         refusals = _refusals(raw, products, log, dates)
         outcomes = {day: refusals.get(day, LOADED) for day in sorted(dates)}
         sound = [day for day in outcomes if day not in refusals]

@@ -42,3 +42,16 @@ def constraint_report(raw: DataFrame, feed: Feed) -> DataFrame:
         "batch_date",
         f"stack({len(rules)}, {results}) AS (column_name, rule_name, checked_rows, violations)",
     ).withColumn("passed", F.expr("violations = 0"))
+
+
+def stored_constraint_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per constraint of a stored table, how many rows break it. Worth running before adopting outside files."""
+    counts = {(spec.key, "unique"): f"count({spec.key}) - count(DISTINCT {spec.key})"}
+    counts |= {(column, rule): f"count_if({broken})" for column, rule, broken in not_nulls_of(spec) + limits_of(spec)}
+    results = ", ".join(
+        f"struct('{column}' AS column_name, '{rule}' AS rule_name, count(*) AS checked_rows, {count} AS violations)"
+        for (column, rule), count in counts.items()
+    )
+    counted = rows.selectExpr(f"array({results}) AS results")
+    listed = counted.selectExpr(f"'{spec.name}' AS table_name", "inline(results)")
+    return listed.withColumn("passed", F.expr("violations = 0"))

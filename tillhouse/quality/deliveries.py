@@ -1,4 +1,4 @@
-"""Audits of raw deliveries: what is in them, where their rows go, and how late they are."""
+"""Audits of raw deliveries: what is in them, where their rows go, how late they are and what they correct."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import LINE_AMOUNT, money_sum, money_total
 from tillhouse.functions.parsing import without_tokens
+from tillhouse.operators.batches import loadable_sales
 from tillhouse.operators.cleaning import loadable, screen
 from tillhouse.operators.joins import mark_listed
-from tillhouse.operators.versions import earliest
-from tillhouse.schemas import CATALOG, LOG, Deliveries, Feed
+from tillhouse.operators.upsert import compare
+from tillhouse.operators.versions import earliest, latest
+from tillhouse.schemas import CATALOG, FACT_SALES, LOG, Deliveries, Feed
 
 # Each class of lateness with the longest lag, in days, that it covers. Longer lags are "older".
 LATENESS = {"future": -1, "on_time": 1, "within_week": 7, "within_month": 30}
@@ -67,3 +69,19 @@ def profile_lateness(log: DataFrame, facts: DataFrame) -> DataFrame:
             money_sum().alias("total_revenue"),
         )
     )
+
+
+def corrections(raw: Deliveries, facts: DataFrame) -> DataFrame:
+    """Each time a delivery changes a stored or earlier sale: which columns, and its day and amount either side."""
+    sales = latest(loadable_sales(raw), "transaction_id", "batch_date")
+    differing = ", ".join(f"IF({name} <=> previous.{name}, NULL, '{name}')" for name in LOG.columns[1:])
+    changed = compare(facts, sales, FACT_SALES, "batch_date").where("change = 'changed'")
+    return changed.selectExpr(
+        "batch_date",
+        "transaction_id",
+        f"concat_ws(',', {differing}) AS changed_columns",
+        "date(previous.sold_at) AS old_sale_date",
+        "date(sold_at) AS new_sale_date",
+        "previous.price * previous.quantity AS old_amount",
+        f"{LINE_AMOUNT} AS new_amount",
+    )

@@ -7,18 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import union_all
-from tillhouse.quality.column_checks import record_checks
-from tillhouse.quality.constraints import constraint_report
-from tillhouse.quality.deliveries import profile_columns, profile_lateness, reconcile
+from tillhouse.quality.column_checks import check_star
+from tillhouse.quality.constraints import constraint_report, stored_constraint_report
+from tillhouse.quality.deliveries import corrections, profile_columns, profile_lateness, reconcile
 from tillhouse.quality.keys import conflicting_versions, orphan_keys
-from tillhouse.runtime import new_folder
-from tillhouse.schemas import FEEDS, Feed
+from tillhouse.runtime import materialize, new_folder
+from tillhouse.schemas import FEEDS, STAR_SPECS, Feed
 from tillhouse.sources.tables import Tables
 
 
 def warehouse_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 null and minimum checks over the three warehouse tables."""
-    return record_checks(Tables(spark, data_dir).star(), new_folder(spark, "checks"))
+    return materialize(check_star(Tables(spark, data_dir).star()), new_folder(spark, "checks"))
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,11 @@ def batch_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_feeds(Tables(spark, data_dir), constraint_report)
 
 
+def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored tables against the key, not-null, length and range constraints that files do not enforce."""
+    return union_all(map(stored_constraint_report, Tables(spark, data_dir).star(), STAR_SPECS))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every raw column per delivery, to spot a feed that has changed."""
     return _for_both_feeds(Tables(spark, data_dir), profile_columns)
@@ -52,5 +57,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_lateness(tables.log(), tables.facts())
 
 
+def sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that a delivery makes to a known sale, which the overwriting fact table forgets."""
+    tables = Tables(spark, data_dir)
+    return corrections(tables.deliveries(), tables.facts())
+
+
 def _for_both_feeds(tables: Tables, audit: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     return union_all(map(audit, tables.deliveries(), FEEDS))

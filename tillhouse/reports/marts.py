@@ -28,7 +28,7 @@ def wide_sales(star: Star) -> DataFrame:
 
 def publish_by_month(sales: DataFrame, folder: str) -> DataFrame:
     """Write sales to a new folder with one subfolder per month, and return them from there."""
-    return materialize(sales.withColumn(SALE_MONTH, month_of()), folder, SALE_MONTH).drop(SALE_MONTH)
+    return materialize(sales.withColumn(SALE_MONTH, month_of()), folder, [SALE_MONTH]).drop(SALE_MONTH)
 
 
 def product_sales(facts: DataFrame, products: DataFrame) -> DataFrame:

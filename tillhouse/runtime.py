@@ -10,7 +10,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -43,12 +43,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a frame that reads it, cutting their lineage."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
     if partition_by:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
     else:
         rows.write.parquet(path)
     written = spark.read.schema(rows.schema).parquet(literal_path(path))
@@ -61,10 +61,10 @@ class Scratch:
 
     folder: str
 
-    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return materialize(rows, f"{self.folder}/{uuid.uuid4().hex}", partition_by)
 
-    def keep_all(self, *frames: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
+    def keep_all(self, *frames: DataFrame, partition_by: Sequence[str] = ()) -> list[DataFrame]:
         """Write independent frames side by side."""
         writes = (partial(self.keep, rows, partition_by) for rows in frames)
         return in_parallel(frames[0].sparkSession, *writes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ VERSIONED_FACTS = replace(
     FACT_SALES, version_fields=(Field("source_batch_date", DATE), Field("source_record_no", LONG))
 )
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class LogFileIngest(StreamJob):
     """Appends the clean records of each JSON log file under ``landing`` once, and lists the broken files."""
@@ -38,6 +41,11 @@ class LogFileIngest(StreamJob):
         self._records = AppendTable(spark, f"{folder}/transactions", schema)
         self.quarantine = AppendTable(spark, f"{folder}/broken_files", struct(file_path=STRING, problem=STRING))
 
+    def preferred_settings(self) -> Mapping[str, str]:
+        # Spark would otherwise start a task for every new file just to look up its size.
+        tasks = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
     def prepare(self, files: DataFrame) -> DataFrame:
         return decode_log(files)
 
@@ -68,6 +76,13 @@ class TransactionDeduplicator(StreamJob):
         super().__init__(spark, folder)
         self._records = AppendTable(spark, f"{folder}/transactions", CLEAN_TRANSACTIONS)
 
+    def preferred_settings(self) -> Mapping[str, str]:
+        # The records seen are never forgotten, so they belong on disk rather than on the heap.
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
     def prepare(self, log: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregation merges copies before the shuffle. The time is that of the
         # increment, also when it is repeated, so a record is new if it was first and last seen at once.

@@ -7,10 +7,13 @@ output therefore keep it in their stored tables, where old months cost nothing u
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import default_settings
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie together under one folder.
@@ -37,11 +40,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as it is stored now."""
 
+    def preferred_settings(self) -> Mapping[str, str]:
+        """Spark settings for this job's query, unless the session sets them itself."""
+        return {}
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as ``"1 minute"``, or else until caught up."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, self.preferred_settings()):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
