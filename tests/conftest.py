@@ -16,18 +16,21 @@ from tillhouse.sources.tables import Tables
 # A zone with daylight saving, so that any accidental use of the zone changes a result.
 TIME_ZONE = "America/New_York"
 
+# Thousands of tiny queries finish sooner without the optimising compiler.
+QUICK_START_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    # Thousands of tiny queries finish sooner without the optimising compiler.
-    os.environ["SPARK_SUBMIT_OPTS"] = (
-        f"-Duser.timezone={TIME_ZONE} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    )
+    folder = tmp_path_factory.mktemp("spark")
+    options = [f"-Duser.timezone={TIME_ZONE}", f"-Dderby.system.home={folder}", *QUICK_START_OPTIONS]
+    os.environ["SPARK_SUBMIT_OPTS"] = " ".join(options)
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": f"{folder}/shared",
+        "spark.sql.warehouse.dir": f"{folder}/catalog",
         "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tests.building import DAY_1, DAY_2, DAY_3, fact, file_states, listing, logged, rows_of
-from tillhouse.errors import QualityError
+from tillhouse.errors import ConstraintError, QualityError
 from tillhouse.operators.batches import loadable_sales
 from tillhouse.plans.backfill import backfill, install
 from tillhouse.plans.daily_summary import DailySummary
+from tillhouse.plans.dimensions import load_products
 from tillhouse.plans.outputs import Outputs
 from tillhouse.plans.resumable_load import FACTS, resume_loads
 from tillhouse.plans.strict_load import load_day_strictly, load_strictly, recorded_outcomes
@@ -112,6 +113,12 @@ def test_the_gate_names_every_failed_check(spark, tables_of, three_days, tmp_pat
         install(three_days, outputs)
 
 
+def test_a_stored_product_that_is_repeated_stops_the_catalog_load(spark, tables_of, tmp_path):
+    tables = tables_of(dim_products=[("P9", "Pan", "Kitchen", 1.0)] * 2, raw_products=[listing()])
+    with pytest.raises(ConstraintError, match="repeated keys, such as 'P9'"):
+        load_products(tables.catalog(), Warehouse(spark, str(tmp_path)).products.adopt(tables))
+
+
 def test_the_summary_takes_back_an_infinite_price_and_applies_a_delivery_once(spark, tables_of, tmp_path):
     tables = tables_of(
         fact_sales=[fact("T0", at="2025-05-05"), fact("T1", at="2025-06-06"), fact("T2", at="2025-07-01")],

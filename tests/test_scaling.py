@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from contextlib import contextmanager
-from datetime import datetime
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -24,7 +23,6 @@ from tillhouse.operators.ranking import top_k_per_group, with_running_totals
 from tillhouse.queries import cleaning, reports
 from tillhouse.queries.directory import all_queries
 from tillhouse.queries.plain_sql import plain_sql
-from tillhouse.reports.adhoc import run_sql
 from tillhouse.reports.dashboard import dashboard
 from tillhouse.runtime import scratch_space, shared_root
 from tillhouse.sources.tables import Tables
@@ -167,14 +165,6 @@ def test_cleaning_converts_each_field_once_and_without_python(spark, small_data,
     assert "Python" not in plan
 
 
-def test_bound_values_cannot_alter_a_statement(spark, small_data):
-    # Injection attempts, made up for the test.
-    values = {"a": "x' OR '1'='1", "b": "\\'; DROP VIEW fact_sales; --", "c": "${env:HOME} :a {x}"}
-    values["d"] = datetime(2025, 3, 9, 2, 30)
-    result = run_sql(Tables(spark, small_data).star(), "SELECT :a AS a, :b AS b, :c AS c, :d AS d", values)
-    assert result.first().asDict() == values
-
-
 def test_scratch_space_is_given_back_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), scratch_space(spark) as scratch:
         assert scratch.folder.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -52,7 +52,9 @@ def test_conforming_gives_the_declared_columns_and_types(spark):
     assert conform(rows, FACT_SALES).schema == FACT_SALES.schema
 
 
-def test_only_the_months_that_change_are_rewritten(spark, warehouse):
+@pytest.mark.parametrize("broadcast_keys", [0, 1])
+def test_only_the_months_that_change_are_rewritten(spark, warehouse, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("tillhouse.storage.warehouse.BROADCAST_KEYS", broadcast_keys)
     january, february, march = (fact(f"T{month}", at=f"2025-0{month}-15") for month in (1, 2, 3))
     warehouse.load(batch_of(spark, january, february, march), DAY_1)
     before, files = warehouse.facts.files.version().folders, file_states(warehouse.root)

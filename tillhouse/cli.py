@@ -36,6 +36,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.csv_files import write_csv
 from tillhouse.storage.relational import RelationalWarehouse
+from tillhouse.streaming.wiring import STREAM_JOBS, Wiring
 
 OK, COULD_NOT_RUN, BAD_DATA = 0, 1, 3
 
@@ -123,6 +124,16 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(run_sql(_outputs(spark, args).warehouse.snapshot(), args.statement, dict(args.bind)), args.csv)
 
 
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a stream job over landing folders, until it has caught up or, with --every, for good."""
+    job, streams = STREAM_JOBS[args.job](Wiring(Tables(spark, args.tables), args.landing, args.state))
+    if args.every:
+        job.start(*streams, every=args.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
+        _deliver(job.result(), args.csv)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries over a folder of tables."""
     _deliver(all_queries()[args.name](spark, args.tables), args.csv)
@@ -147,6 +158,10 @@ _OPTIONS = {
     "--url": {"required": True, "help": "JDBC address"},
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
     "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE"), "help": "value of :NAME"},
+    "--landing": {"required": True, "help": "folder where new files appear, in one subfolder per table"},
+    "--state": {"required": True, "help": "the job's own folder, for its checkpoint and tables"},
+    "--every": {"help": "interval between increments, such as '1 minute'"},
+    "job": {"choices": list(STREAM_JOBS), "metavar": "job", "help": "one of %(choices)s"},
     "statement": {"help": "SQL text"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries below"},
 }
@@ -166,6 +181,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     reports: ("--root", *_RANGE, "--csv"),
     export: ("--root", *_RANGE, "--to"),
     sql: ("statement", "--root", "--bind", "--csv"),
+    stream: ("job", "--landing", "--tables", "--state", "--every", "--csv"),
     query: ("name", "--tables", "--csv"),
 }
 

@@ -1,8 +1,9 @@
 """Connected components by repeated contraction.
 
-Follows Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node
-merges into the neighbour that comes first in a fresh pseudo-random order. The graph shrinks by a constant
-factor per pass in expectation, so a chain of any length takes a logarithmic number of passes.
+Follows Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass, the
+leader of a node's neighbourhood is whichever of it comes first in a fresh pseudo-random order. Here a node
+merges into the leader of its first neighbour, which also collapses a star at once. The graph shrinks by a
+constant factor per pass in expectation, so a chain of any length takes a logarithmic number of passes.
 """
 
 from __future__ import annotations
@@ -40,9 +41,13 @@ def _proper(links: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(links: DataFrame, seed: int) -> DataFrame:
-    ends = (f"struct(xxhash64({seed}, {end}) AS turn, {end} AS name)" for end in ("node", "neighbour"))
-    offers = links.selectExpr(f"least({', '.join(ends)}) AS offer", "explode(array(node, neighbour)) AS node")
-    return offers.groupBy("node").agg(F.expr("min(offer).name AS component"))
+    def place(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS turn, {node} AS name)"
+
+    both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    firsts = both_ways.groupBy("node").agg(F.expr(f"min({place('neighbour')}) AS first"))
+    leaders = firsts.selectExpr("node", f"least(first, {place('node')}).name AS component")
+    return _relabel(firsts.selectExpr("node", "first.name AS component"), "component", leaders)
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import materialize
 
 _SLICE = "_slice"
@@ -71,7 +70,7 @@ def with_running_totals_by_slice(
         f"{name}_before": F.expr(f"coalesce(_{name}_offset, 0) + coalesce({name}_before, 0)")
         for name in measures
     }
-    shifted = lookup_join(within, offsets, slice_keys).withColumns(before)
+    shifted = within.join(offsets, slice_keys).withColumns(before)
     return shifted.drop(*(f"_{name}_offset" for name in measures))
 
 

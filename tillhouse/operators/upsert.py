@@ -42,7 +42,8 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
 
     The batch must have each key once, unless the key is all that it supplies. Then it only adds absent keys.
     """
-    return apply_changes(stored, compare(stored, batch, spec), spec)
+    changes = compare(stored, batch, spec)
+    return kept_rows(stored, changes, spec).unionByName(written_rows(changes, spec))
 
 
 def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -> DataFrame:
@@ -80,15 +81,19 @@ def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -
     return resolved.where("offered").drop("offered").withColumn("change", F.expr(change))
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, spec: TableSpec, *, broadcast: bool = False) -> DataFrame:
-    """The table after one batch's rows from ``compare``.
+def kept_rows(stored: DataFrame, changes: DataFrame, spec: TableSpec, *, broadcast: bool = False) -> DataFrame:
+    """The stored rows that one batch's rows from ``compare`` leave in place.
 
-    Only changed rows displace stored ones. A caller who has counted them and found them few can ``broadcast``
-    their keys, which spares the stored rows a shuffle.
+    A caller who has counted the changed rows and found them few can ``broadcast`` their keys, which spares the
+    stored rows a shuffle.
     """
     displaced = changes.where("change = 'changed'").select(spec.key)
-    kept = stored.join(F.broadcast(displaced) if broadcast else displaced, spec.key, "left_anti")
-    return conform(kept, spec).unionByName(conform(changes.where("change != 'unchanged'"), spec))
+    return conform(stored.join(F.broadcast(displaced) if broadcast else displaced, spec.key, "left_anti"), spec)
+
+
+def written_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The new and changed rows among one batch's rows from ``compare``."""
+    return conform(changes.where("change != 'unchanged'"), spec)
 
 
 def _struct(columns: Iterable[str]) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.batches import customers_of, winners
 from tillhouse.operators.cleaning import loadable
 from tillhouse.operators.frames import distinct_dates
+from tillhouse.quality.keys import require_unique_key
 from tillhouse.runtime import in_parallel
 from tillhouse.schemas import CATALOG, ID_LENGTH, LOG
 from tillhouse.storage.quarantine import Quarantine
@@ -15,8 +16,14 @@ from tillhouse.storage.warehouse import LoadCounts, WarehouseTable
 
 
 def load_products(raw_catalog: DataFrame, products: WarehouseTable) -> LoadCounts:
-    """Overwrite each product with its last loadable catalog row, and add the new ones."""
-    return products.upsert(winners(loadable(raw_catalog, CATALOG), "product_id"))
+    """Overwrite each product with its last loadable catalog row, and add the new ones.
+
+    A repeated product would count its sales twice in every report, so the merged keys are verified before the
+    caller can release them.
+    """
+    counts = products.upsert(winners(loadable(raw_catalog, CATALOG), "product_id"))
+    require_unique_key(products.read(), products.spec)
+    return counts
 
 
 def add_customers(raw_log: DataFrame, customers: WarehouseTable) -> LoadCounts:

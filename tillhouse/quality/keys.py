@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import ConstraintError
 from tillhouse.operators.cleaning import clean_rows, screen
 from tillhouse.operators.frames import union_all
-from tillhouse.schemas import Feed, Star
+from tillhouse.schemas import Feed, Star, TableSpec
 
 _EXAMPLES_IN_ERROR = 5
 
@@ -19,6 +19,13 @@ def key_violations(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(f"row_count > 1 OR {has_null}")
 
 
+def require_unique_key(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise ``ConstraintError`` if the table's key is null or repeated in any of the rows."""
+    if violations := key_violations(rows, spec.key).take(_EXAMPLES_IN_ERROR):
+        examples = ", ".join(repr(violation[spec.key]) for violation in violations)
+        raise ConstraintError(f"{spec.name} has null or repeated keys, such as {examples}")
+
+
 def conflicting_versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """The ids that have differing clean rows within one delivery, and so would break a keyed load."""
     versions = clean_rows(screen(raw, feed)).groupBy("batch_date", *feed.columns)

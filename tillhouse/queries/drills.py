@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.batches import delivery_dates
+from tillhouse.operators.batches import delivered_on, delivery_dates
 from tillhouse.operators.cleaning import clean, loadable, without_repeats
 from tillhouse.operators.frames import distinct_dates
 from tillhouse.plans.backup import describe_snapshots
@@ -21,8 +21,10 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the daily loads before the second delivery's facts, restart from storage, and return the ledger."""
     tables, root = Tables(spark, data_dir), new_folder(spark, "warehouse")
     raw = tables.deliveries()
-    stops = {(day, FACTS) for day in delivery_dates(raw)[1:2]}
-    resume_loads(raw, Warehouse(spark, root).adopt(tables), stop_before=lambda *step: step in stops)
+    first_days = delivery_dates(raw)[:2]
+    stops = {(day, FACTS) for day in first_days[1:]}
+    interrupted = Warehouse(spark, root).adopt(tables)
+    resume_loads(delivered_on(raw, first_days), interrupted, stop_before=lambda *step: step in stops)
     restarted = Warehouse(spark, root)
     resume_loads(raw, restarted)
     return restarted.ledger()

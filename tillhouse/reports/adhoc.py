@@ -28,16 +28,16 @@ GROUP BY ALL
 
 
 def run_sql(star: Star, statement: str, values: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run ``statement`` over ``dim_products``, ``dim_customers`` and ``fact_sales``.
+    """Run a query over ``dim_products``, ``dim_customers`` and ``fact_sales``.
 
-    Each ``:name`` in it is bound to a literal from ``values``, which can never alter the statement. The three
-    tables stay registered as temporary views of the session.
+    Each ``:name`` in it is bound to a literal from ``values``, which can never alter the statement. The table
+    names hold for this statement only, so callers can share a session, and anything but a query is refused.
     """
-    for spec, rows in zip(STAR_SPECS, star):
-        rows.createOrReplaceTempView(spec.name)
+    tables = {spec.name: rows for spec, rows in zip(STAR_SPECS, star)}
+    names = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     # Spark would take a datetime for an instant in the local zone, whereas sale times have no zone.
     literals = {
-        name: time_literal(value) if isinstance(value, datetime) else value
-        for name, value in (values or {}).items()
+        name: time_literal(value) if isinstance(value, datetime) else value for name, value in (values or {}).items()
     }
-    return star.facts.sparkSession.sql(statement, args=literals)
+    return star.facts.sparkSession.sql(f"WITH {names} ({query}\n)", args=literals, **tables)

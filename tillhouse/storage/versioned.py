@@ -9,7 +9,7 @@ write does not concern keep their files.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.filesystem import FileSystem, literal_path
-from tillhouse.operators.frames import empty_frame
+from tillhouse.operators.frames import empty_frame, union_all
 from tillhouse.schemas import DATE, INT
 from tillhouse.storage.journal import Journal
 
@@ -99,17 +99,28 @@ class VersionedTable:
         self._commit(base, {}, note, self._store.qualified(source))
 
     def replace(
-        self, base: Version, rows: DataFrame, partitions: Collection[Any] | None = None, **note: Any
+        self,
+        base: Version,
+        rows: DataFrame,
+        partitions: Collection[Any] | None = None,
+        *,
+        carried: DataFrame | None = None,
+        **note: Any,
     ) -> Version:
-        """Commit ``base`` with ``rows`` as the new content of the given partitions, or of the whole table."""
-        kept = {}
+        """Commit ``base`` with new content for the given partitions, or for the whole table.
+
+        The content is ``rows`` and any ``carried`` ones. Those come from ``read`` without a shuffle, so they are
+        still grouped by partition and go straight from file to file.
+        """
+        loose, grouped, kept = [rows], [], {}
+        if carried is not None:
+            (loose if base.source else grouped).append(carried)
         if partitions is not None and base.source:
-            others = self.read(base).where(~self.partitioning.among(partitions))
-            rows = rows.unionByName(others, allowMissingColumns=True)
+            loose.append(self.read(base).where(~self.partitioning.among(partitions)))
         elif partitions is not None:
             replaced = {str(value) for value in partitions}
             kept = {value: folder for value, folder in base.folders.items() if value not in replaced}
-        written = self._write(rows)
+        written = self._write(loose, grouped)
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows fall in partitions that are not being replaced: {strays}")
         return self._commit(base, kept | written, note)
@@ -133,17 +144,18 @@ class VersionedTable:
         rows = rows.withColumn(self.partitioning.name, self.partitioning.column())
         return rows if partitions is None else rows.where(self.partitioning.among(partitions))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, loose: Sequence[DataFrame], grouped: Sequence[DataFrame]) -> dict[str, str]:
         """Write new folders and return them by partition value, which is empty for an unpartitioned table."""
         write = f"write_id=w{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names)
         if not self.partitioning:
-            rows.write.parquet(f"{self._data}/{write}")
+            union_all([*loose, *grouped]).select(*self.schema.names).write.parquet(f"{self._data}/{write}")
             return {"": write}
         name = self.partitioning.name
+        columns = [*self.schema.names, self.partitioning.column().alias(name)]
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        arranged = rows.withColumn(name, self.partitioning.column()).hint("rebalance", name)
-        arranged.write.partitionBy(name).parquet(f"{self._data}/{write}")
+        arranged = union_all(loose).select(*columns).hint("rebalance", name)
+        content = union_all([arranged, *(rows.select(*columns) for rows in grouped)])
+        content.write.partitionBy(name).parquet(f"{self._data}/{write}")
         return {folder.rpartition("=")[2]: folder for folder in self._store.find(self._data, f"{write}/{name}=*")}
 
     def _commit(

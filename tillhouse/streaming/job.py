@@ -54,4 +54,6 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(*streams).awaitTermination()
+        # A file source goes on reading the session's own settings.
+        with default_settings(self.spark, self.preferred_settings()):
+            self.start(*streams).awaitTermination()
