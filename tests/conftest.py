@@ -30,7 +30,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": f"{folder}/catalog",
         "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.shuffle.partitions": "8",
-        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

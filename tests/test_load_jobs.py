@@ -83,6 +83,7 @@ def test_a_stop_between_dimensions_and_facts_is_invisible_and_is_made_good(spark
     resume_loads(three_days, Warehouse(spark, root).create(), stop_before=lambda *step: step == (DAY_2, FACTS))
     stopped = Warehouse(spark, root)
     assert [table.loaded_through() for table in stopped.tables] == [DAY_2, DAY_2, DAY_1]
+    stopped.release()
     assert rows_of(stopped.snapshot().products, "price") == [(2.0,)]
 
     resume_loads(three_days, stopped)

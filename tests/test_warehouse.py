@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import DAY_1, DAY_2, fact, file_states, frame, rows_of
 from tillhouse.errors import ConcurrentWriteError, ConstraintError, MissingInputError
 from tillhouse.operators.upsert import conform, stamped, upsert
+from tillhouse.operators.versions import latest
 from tillhouse.schemas import CLEAN_PRODUCTS, CLEAN_TRANSACTIONS, DIM_CUSTOMERS, FACT_SALES, Star
 from tillhouse.storage.warehouse import LoadCounts, Warehouse
 
@@ -47,6 +48,15 @@ def test_a_batch_of_bare_keys_only_adds_and_may_repeat_them(spark):
     assert rows_of(upsert(stored, batch, DIM_CUSTOMERS)) == [*STORED_CUSTOMERS, ("C3", None, None, NOW, NOW, None)]
 
 
+def test_differing_rows_of_one_key_are_an_error_unless_an_order_picks_one(spark):
+    stored = frame(spark, STORED_CUSTOMERS, DIM_CUSTOMERS.schema)
+    batch = frame(spark, [("C1", "Al", 2), ("C1", "Zed", 1)], "customer_id string, customer_name string, sent int")
+    with pytest.raises(PySparkException, match="dim_customers has differing rows for C1"):
+        upsert(stored, batch, DIM_CUSTOMERS).collect()
+    merged = upsert(stored, latest(batch, "customer_id", by=["sent"]), DIM_CUSTOMERS)
+    assert rows_of(merged, "customer_name") == [("Al",), ("Bo",)]
+
+
 def test_conforming_gives_the_declared_columns_and_types(spark):
     rows = frame(spark, [(3, "T1", "extra")], "quantity long, transaction_id string, note string")
     assert conform(rows, FACT_SALES).schema == FACT_SALES.schema
@@ -66,8 +76,8 @@ def test_only_the_months_that_change_are_rewritten(spark, warehouse, monkeypatch
     assert sorted(after) == ["2025-02-01", "2025-03-01"]
     assert after["2025-02-01"] != before["2025-02-01"] and after["2025-03-01"] == before["2025-03-01"]
     assert files.items() <= file_states(warehouse.root).items()
-    assert [folder[-10:] for folder in warehouse.facts.files.unused_folders()] == ["2025-01-01", "2025-02-01"]
-    assert warehouse.facts.files.unused_folders(versions_to_keep=2) == []
+    assert [folder[-10:] for folder in warehouse.unused_folders(releases_to_keep=1)] == ["2025-01-01", "2025-02-01"]
+    assert warehouse.unused_folders(releases_to_keep=2) == []
 
 
 def test_adopted_facts_are_never_changed_and_all_carried_over(spark, tables_of, tmp_path):

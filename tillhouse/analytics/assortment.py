@@ -25,10 +25,10 @@ def monthly_category_leaders(facts: DataFrame, products: DataFrame, k: int = BES
     per_id = facts.where("quantity IS NOT NULL").groupBy(month_of().alias(SALE_MONTH), "product_id")
     named = with_product(per_id.agg(F.sum("quantity").alias("units")), products, "category", "product_name")
     totals = materialize(named.groupBy(*group, "product_name").agg(F.sum("units").alias("total_sold")))
-    leaders = top_k_per_group(totals, group, best_selling_first(), k, "sales_rank")
+    leaders = materialize(top_k_per_group(totals, group, best_selling_first(), k, "sales_rank"))
 
     month_before = totals.withColumn(SALE_MONTH, F.add_months(SALE_MONTH, 1))
-    leaders_before = month_before.join(leaders, [*group, "product_name"], "left_semi")
+    leaders_before = materialize(month_before.join(leaders, [*group, "product_name"], "left_semi"))
     rivals = month_before.selectExpr(*group, "product_name AS rival", "total_sold AS rival_sold")
     previous_ranks = (
         lookup_join(rivals, leaders_before, group)

@@ -95,7 +95,7 @@ def shopping_sessions(facts: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .select("customer_id", "slot", F.max("starting_slot").over(in_order).alias("visit"))
         .where("visit != slot")
     )
-    visits = lookup_join(slotted, continuations, ["customer_id", "slot"], "left")
+    visits = lookup_join(slotted, materialize(continuations), ["customer_id", "slot"], "left")
     return (
         visits.groupBy("customer_id", F.coalesce("visit", "slot").alias("visit"))
         .agg(

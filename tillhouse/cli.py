@@ -88,6 +88,12 @@ def check(spark: SparkSession, args: Arguments) -> int:
     return _report(RunReport({}, _outputs(spark, args).check_warehouse(args.date)))
 
 
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List the warehouse folders that a retention job may expire. Nothing is removed."""
+    for folder in _outputs(spark, args).warehouse.unused_folders(args.keep):
+        print(folder)
+
+
 def back_up(spark: SparkSession, args: Arguments) -> None:
     """Snapshot a range of deliveries in the lake."""
     raw = Tables(spark, args.tables).deliveries()
@@ -153,6 +159,7 @@ _OPTIONS = {
     "--start": {"type": as_day, "help": "first day of the range"},
     "--end": {"type": as_day, "help": "the range ends at the midnight that starts this day"},
     "--include-end-day": {"action": "store_true", "help": "cover all of the end day"},
+    "--keep": {"type": int, "default": 2, "help": "releases that must stay readable"},
     "--to": {"required": True, "help": "path to create"},
     "--csv": {"help": "new folder for the whole result, instead of showing its first rows"},
     "--url": {"required": True, "help": "JDBC address"},
@@ -175,6 +182,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     resume: ("--tables", "--root"),
     addresses: ("--tables", "--root"),
     check: ("--root", "--date"),
+    unused: ("--root", "--keep"),
     back_up: ("--tables", "--root", "--lake", "--first", "--last"),
     restore: ("--root", "--lake", "--date", "--to"),
     publish: ("--tables", "--url", "--properties", "--first", "--last"),

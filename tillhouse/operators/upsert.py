@@ -40,9 +40,13 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after inserting the batch's new keys and overwriting its known ones.
 
-    The batch must have each key once, unless the key is all that it supplies. Then it only adds absent keys.
+    A batch of bare keys only adds those that are absent. Equal rows count once, but differing rows of one key
+    fail the query, since no choice between them would be right; ``versions.latest`` makes one by a given order.
     """
-    changes = compare(stored, batch, spec)
+    complaint = F.concat(F.lit(f"the batch for {spec.name} has differing rows for "), spec.key)
+    changes = compare(stored, batch.distinct(), spec).withColumn(
+        "change", F.when(F.col("repeated"), F.raise_error(complaint)).otherwise(F.col("change"))
+    )
     return kept_rows(stored, changes, spec).unionByName(written_rows(changes, spec))
 
 

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import SALE_MONTH, month_of
 from tillhouse.operators.batches import loadable_sales, winners
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.upsert import compare
-from tillhouse.runtime import materialize
+from tillhouse.runtime import materialize, scratch_space
 from tillhouse.schemas import Deliveries
-from tillhouse.storage.warehouse import WarehouseTable
+from tillhouse.storage.warehouse import PreparedLoad, WarehouseTable
 
-_MOVEMENTS = ("inserted_rows", "moved_in", "moved_out", "changed_rows")
+_MOVEMENTS = ["inserted_rows", "moved_in", "moved_out", "changed_rows"]
 
 
 def merge_sales(raw: Deliveries, facts: WarehouseTable) -> DataFrame:
@@ -22,20 +20,26 @@ def merge_sales(raw: Deliveries, facts: WarehouseTable) -> DataFrame:
     Returns one row per month: its size before and after, the rows that came, left or changed, whether it was
     ``rewritten``, and its units afterwards.
     """
-    sales = materialize(winners(loadable_sales(raw), "transaction_id"))
     before = facts.files.read()
-    facts.upsert(sales)
-    events = union_all(
-        [
-            before.selectExpr(SALE_MONTH, "'rows_before' AS event"),
-            facts.files.read().selectExpr(SALE_MONTH, "'rows_after' AS event", "quantity"),
-            _movements(compare(before, sales, facts.spec)),
-        ]
-    )
-    return events.groupBy(SALE_MONTH).agg(
-        *(F.expr(f"count_if(event = '{event}') AS {event}") for event in ("rows_before", "rows_after", *_MOVEMENTS)),
-        F.bool_or(F.col("event").isin(*_MOVEMENTS)).alias("rewritten"),
-        F.expr("coalesce(sum(quantity), 0) AS total_quantity"),
+    with scratch_space(before.sparkSession) as scratch:
+        load = PreparedLoad(facts, scratch.keep(winners(loadable_sales(raw), "transaction_id")), scratch)
+        load.commit()
+        movements = materialize(_movements(load.changes).groupBy(SALE_MONTH).pivot("event", _MOVEMENTS).count())
+    after = facts.files.read().groupBy(SALE_MONTH)
+    return (
+        before.groupBy(SALE_MONTH)
+        .agg(F.count("*").alias("rows_before"))
+        .join(after.agg(F.count("*").alias("rows_after"), F.sum("quantity").alias("units")), SALE_MONTH, "full")
+        .join(movements, SALE_MONTH, "left")
+        .fillna(0)
+        .selectExpr(
+            SALE_MONTH,
+            "rows_before",
+            "rows_after",
+            *_MOVEMENTS,
+            f"{' + '.join(_MOVEMENTS)} > 0 AS rewritten",
+            "units AS total_quantity",
+        )
     )
 
 

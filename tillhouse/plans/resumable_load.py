@@ -27,10 +27,9 @@ def resume_loads(
     A delivery takes two steps, ``DIMENSIONS`` and ``FACTS``. ``stop_before`` is asked before each, which
     lets a run end with its maintenance window. ``on_release`` hears of each delivery that readers can see.
     """
+    # The last run may have been lost between its final commit and the release.
+    warehouse.release()
     progress = [table.loaded_through() for table in warehouse.tables]
-    if len(set(progress)) == 1:
-        # The last run may have been lost between its final commit and the release.
-        warehouse.release()
     dates = [day for day in delivery_dates(raw) if day > min(progress)]
     if not dates:
         return

@@ -129,10 +129,9 @@ class VersionedTable:
         """Commit the same data under a new note."""
         return self._commit(base, base.folders, note, base.source)
 
-    def unused_folders(self, versions_to_keep: int = 1) -> list[str]:
-        """Folders that none of the newest versions needs, for a retention job to expire between writes."""
-        last = self.journal.last_number()
-        kept = (self.version(number) for number in range(max(last - versions_to_keep, 0) + 1, last + 1))
+    def unused_folders(self, oldest_needed: int) -> list[str]:
+        """Folders of failed writes, and those that only versions before ``oldest_needed`` use."""
+        kept = map(self.version, range(oldest_needed, self.journal.last_number() + 1))
         needed = {folder for version in kept for folder in version.folders.values()}
         written = self._store.find(self._data, "write_id=*/*=*" if self.partitioning else "write_id=*")
         return [f"{self._data}/{folder}" for folder in written if folder not in needed]
