@@ -144,6 +144,16 @@ def test_an_absent_input_fails_before_anything_is_written(folder, capsys):
     assert file_states(folder) == files
 
 
+def test_the_log_may_come_as_json_lines(spark, folder, outputs, tmp_path):
+    (tmp_path / "log").mkdir()
+    lines = (json.dumps(dict(zip(brute_force.LOG_MEMBERS, row))) for row in TRANSACTIONS)
+    (tmp_path / "log/till.jsonl").write_text("\n".join(lines))
+    inputs = ["--catalog", f"{folder}/catalog", "--log", f"{tmp_path}/log", "--json-lines"]
+    assert main(["daily", *inputs, "--root", f"{tmp_path}/shop", "--run-time", "2024-08-03T01:00:00"]) == OK
+    loaded = Outputs.under(spark, f"{tmp_path}/shop").warehouse
+    assert rows_of(loaded.facts.read()) == rows_of(outputs.warehouse.facts.read())
+
+
 def test_the_lake_alone_restores_the_facts(spark, folder, outputs, tmp_path):
     assert main(["restore", "--root", f"{folder}/shop", "--date", "2024-08-03", "--to", f"{tmp_path}/facts"]) == OK
     columns = outputs.warehouse.facts.spec.business_columns
@@ -155,6 +165,8 @@ def test_sql_takes_bound_values(folder, capsys):
     statement = "SELECT sum(quantity) * 1111 FROM fact_sales WHERE customer_id = :who"
     assert main(["sql", statement, "--root", f"{folder}/shop", "--bind", "who", "C002"]) == OK
     assert "3333" in capsys.readouterr().out
+    assert main(["sql", statement, "--root", f"{folder}/shop"]) == COULD_NOT_RUN
+    assert "tillhouse: [UNBOUND_SQL_PARAMETER]" in capsys.readouterr().err
 
 
 def test_failed_checks_reach_the_caller(spark, small_data, tmp_path, capsys):

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from contextlib import contextmanager
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -25,6 +24,7 @@ from tillhouse.queries.directory import all_queries
 from tillhouse.queries.plain_sql import plain_sql
 from tillhouse.reports.dashboard import dashboard
 from tillhouse.runtime import scratch_space, shared_root
+from tillhouse.session import default_settings
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.warehouse import Warehouse
 
@@ -38,20 +38,9 @@ LIKE_LARGE_DATA = {
 }
 
 
-@contextmanager
-def configured(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def like_large_data(spark):
-    with configured(spark, LIKE_LARGE_DATA):
+    with default_settings(spark, LIKE_LARGE_DATA):
         yield
 
 

@@ -4,7 +4,6 @@ import json
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests import brute_force
 from tests.building import frame, rows_of
@@ -12,10 +11,11 @@ from tests.comparing import assert_same_rows
 from tillhouse.errors import MissingInputError
 from tillhouse.queries.files import read_catalog_csv
 from tillhouse.schemas import FILE_ARCHIVE
+from tillhouse.session import default_settings
 from tillhouse.sources.archive import unpack
-from tillhouse.sources.catalog_csv import decode_catalog
-from tillhouse.sources.files import broken_files, good_records, scan_folder
-from tillhouse.sources.log_json import decode_log, read_json_lines
+from tillhouse.sources.catalog_csv import decode_catalog, scan_catalog
+from tillhouse.sources.files import broken_files, good_records, require_files
+from tillhouse.sources.log_json import decode_log, scan_log, scan_log_lines
 
 HEADER = "product_id,product_name,category,price"
 
@@ -24,6 +24,18 @@ def decoded(spark, decode, *texts):
     return decode(frame(spark, enumerate(texts), "file int, file_text string"))
 
 
+@pytest.fixture(params=["whole", "split"])
+def either_way(request, spark, monkeypatch):
+    """Runs a test with files read whole, and again with all but the tiniest cut into blocks like large ones."""
+    settings = {}
+    if request.param == "split":
+        monkeypatch.setattr("tillhouse.sources.files.LARGE_FILE_BYTES", 20)
+        settings["spark.sql.files.maxPartitionBytes"] = "100"
+    with default_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
 def test_catalog_files_read_as_in_plain_python(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -50,6 +62,7 @@ def test_a_very_long_field_is_read_whole(spark):
     assert rows_of(records.selectExpr("length(product_name)", "price")) == [(1_000_000, "1")]
 
 
+@pytest.mark.usefixtures("either_way")
 def test_broken_and_empty_files_are_listed_under_any_name(spark, tmp_path):
     folder = tmp_path / "delivery [1]"
     (folder / "late").mkdir(parents=True)
@@ -61,7 +74,7 @@ def test_broken_and_empty_files_are_listed_under_any_name(spark, tmp_path):
     }
     for name, text in files.items():
         (folder / name).write_text(text)
-    scanned = scan_folder(spark, str(folder), decode_catalog)
+    scanned = scan_catalog(spark, str(folder))
     assert rows_of(good_records(scanned), "product_id") == [("P1",)]
     assert {Path(path).name: problem for path, problem in rows_of(broken_files(scanned))} == {
         "long 50%+.csv": "extra_fields",
@@ -72,10 +85,10 @@ def test_broken_and_empty_files_are_listed_under_any_name(spark, tmp_path):
 
 def test_a_folder_without_files_is_a_missing_input(spark, tmp_path):
     with pytest.raises(MissingInputError, match="is absent"):
-        scan_folder(spark, f"{tmp_path}/nowhere", decode_log)
+        require_files(spark, f"{tmp_path}/nowhere")
     with pytest.raises(MissingInputError, match="has no files"):
-        scan_folder(spark, str(tmp_path), decode_log)
-    assert scan_folder(spark, str(tmp_path), decode_log, may_be_empty=True).isEmpty()
+        require_files(spark, str(tmp_path))
+    assert scan_log(spark, str(tmp_path)).isEmpty()
 
 
 def test_anything_but_one_whole_array_of_objects_gives_no_records(spark):
@@ -91,13 +104,12 @@ def test_log_members_are_matched_by_exact_name(spark):
     assert rows_of(good_records(decoded(spark, decode_log, text))) == [(0, "é", "12", None, None, "Infinity", "x")]
 
 
-def test_json_lines_fail_on_a_cut_line(spark, tmp_path):
+def test_a_cut_json_line_is_reported_and_costs_only_itself(spark, tmp_path):
     line = json.dumps({"transaction_id": "007", "quantity": 2, "timestamp": "2025-07-01"})
-    (tmp_path / "a.json").write_text(f"{line}\n{line}\n")
-    assert rows_of(read_json_lines(spark, str(tmp_path))) == [("007", None, None, "2", None, "2025-07-01")] * 2
-    (tmp_path / "b.json").write_text(line[:-5])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        read_json_lines(spark, str(tmp_path)).collect()
+    (tmp_path / "a [1].json").write_text(f"{line}\r\n\n{line}\n{line[:-5]}")
+    scanned = scan_log_lines(spark, str(tmp_path))
+    assert rows_of(good_records(scanned).drop("file_path")) == [("007", None, None, "2", None, "2025-07-01")] * 2
+    assert rows_of(broken_files(scanned)) == [(f"file:{tmp_path}/a [1].json", "malformed_line")]
 
 
 def test_unpacked_files_are_exact_and_stay_inside_their_folder(spark, tmp_path):

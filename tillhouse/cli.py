@@ -15,6 +15,7 @@ from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
@@ -55,7 +56,8 @@ def init(spark: SparkSession, args: Arguments) -> None:
 
 def daily(spark: SparkSession, args: Arguments) -> int:
     """Take one delivery's files into the lake and the warehouse."""
-    return _report(run_daily_etl(args.catalog, args.log, _outputs(spark, args), args.run_time))
+    outputs = _outputs(spark, args)
+    return _report(run_daily_etl(args.catalog, args.log, outputs, args.run_time, json_lines=args.json_lines))
 
 
 def load_strict(spark: SparkSession, args: Arguments) -> int:
@@ -152,6 +154,7 @@ _OPTIONS = {
     "--stored": {"help": "folder of existing warehouse tables, each named <table>.parquet"},
     "--catalog": {"required": True, "help": "folder of catalog CSV files"},
     "--log": {"required": True, "help": "folder of transaction JSON files"},
+    "--json-lines": {"action": "store_true", "help": "the log has one object per line instead of one array per file"},
     "--run-time": {"required": True, "type": datetime.fromisoformat, "help": "ISO date or time of the run"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "ISO date"},
     "--first": {"type": date.fromisoformat, "default": date.min, "help": "first delivery date"},
@@ -176,7 +179,7 @@ _OPTIONS = {
 _RANGE = ("--start", "--end", "--include-end-day")
 _COMMANDS: dict[Command, Sequence[str]] = {
     init: ("--root", "--stored"),
-    daily: ("--catalog", "--log", "--root", "--lake", "--run-time"),
+    daily: ("--catalog", "--log", "--json-lines", "--root", "--lake", "--run-time"),
     load_strict: ("--tables", "--root", "--date"),
     catch_up: ("--tables", "--root", "--first", "--last"),
     resume: ("--tables", "--root"),
@@ -198,8 +201,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.command(SparkSession.getActiveSession() or build_session(), args) or OK
-    except (TillhouseError, FileExistsError) as error:
-        print(f"tillhouse: {error}", file=sys.stderr)
+    except (TillhouseError, FileExistsError, AnalysisException) as error:
+        # Spark appends the whole plan to its complaint about a statement or a path.
+        print(f"tillhouse: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return COULD_NOT_RUN
 
 

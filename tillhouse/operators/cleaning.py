@@ -156,7 +156,7 @@ def flag_repeats(screened: DataFrame, feed: Feed) -> DataFrame:
     originals = (
         rows.where("reason IS NULL")
         .groupBy("batch_date", *feed.columns)
-        .agg(F.min_by("_row", "record_no").alias("_row"))
+        .agg(F.min_by("_row", F.struct("record_no", "_row")).alias("_row"))
         .selectExpr("_row", "true AS _original")
     )
     return _flag(rows.join(originals, "_row", "left"), "repeat", "_original IS NULL", screened.columns)

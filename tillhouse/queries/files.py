@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import to_number
 from tillhouse.runtime import materialize, new_folder
 from tillhouse.sources.archive import unpack, with_file_id
-from tillhouse.sources.catalog_csv import decode_catalog
-from tillhouse.sources.files import Decoder, broken_files, good_records, scan_folder
-from tillhouse.sources.log_json import account_for_payloads, decode_log
+from tillhouse.sources.catalog_csv import scan_catalog
+from tillhouse.sources.files import broken_files, good_records
+from tillhouse.sources.log_json import account_for_payloads, scan_log
 from tillhouse.sources.tables import Tables
 
 
 def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all catalog files as text, matched by header name, with broken files set aside."""
-    return _read_archived(Tables(spark, data_dir).catalog_archive(), decode_catalog)
+    return _read_archived(Tables(spark, data_dir).catalog_archive(), scan_catalog)
 
 
 def read_transaction_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all log files, with cut and otherwise broken files set aside."""
-    records = _read_archived(Tables(spark, data_dir).log_archive(), decode_log)
+    records = _read_archived(Tables(spark, data_dir).log_archive(), scan_log)
     return records.withColumns({name: to_number(records[name]) for name in ("quantity", "price")})
 
 
@@ -29,10 +31,10 @@ def decode_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_payloads(Tables(spark, data_dir).log_archive())
 
 
-def _read_archived(archive: DataFrame, decode: Decoder) -> DataFrame:
+def _read_archived(archive: DataFrame, scan: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
     spark = archive.sparkSession
     folder = new_folder(spark, "delivery")
     unpack(archive, f"{folder}/files")
-    decoded = materialize(scan_folder(spark, f"{folder}/files", decode, may_be_empty=True), f"{folder}/decoded")
+    decoded = materialize(scan(spark, f"{folder}/files"), f"{folder}/decoded")
     broken_files(decoded).write.parquet(f"{folder}/quarantine")
     return with_file_id(good_records(decoded))

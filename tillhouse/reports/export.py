@@ -10,13 +10,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.filesystem import FileSystem, literal_path
+from tillhouse.filesystem import FileSystem
 from tillhouse.functions.dates import ALL_TIME, DateRange
 from tillhouse.functions.money import plain_notation
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.ranking import with_running_totals_by_slice
 from tillhouse.reports.dashboard import REPORT_COLUMNS, dashboard
 from tillhouse.schemas import Star
+from tillhouse.sources.csv_records import read_records
 from tillhouse.storage.csv_files import CSV_DIALECT
 
 # The header line of each section, in the order of the file.
@@ -76,29 +76,9 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         .otherwise("data")
     )
     fields = F.from_csv(record, "item STRING, measure DOUBLE", {**CSV_DIALECT, "nullValue": uuid.uuid4().hex})
-    return _records(spark, path).withColumns({"kind": kind, "fields": fields}).selectExpr(
+    return read_records(spark, path).withColumns({"kind": kind, "fields": fields}).selectExpr(
         "record_index",
         "kind",
         "CASE kind WHEN 'data' THEN fields.item WHEN 'blank' THEN NULL ELSE record END AS item",
         "IF(kind = 'data', fields.measure, NULL) AS measure",
     )
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Number a CSV file's records, blank ones included, reading its blocks in parallel.
-
-    A line starts a record exactly when an even number of quotes comes before it.
-    """
-    lines = spark.read.text(literal_path(path), lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        """length(value) - length(replace(value, '"')) AS quotes""",
-    )
-    quoted = with_running_totals_by_slice(lines, "block", ["line"], ["quotes"])
-    starts = quoted.withColumn("starts", F.expr("1 - bit_get(quotes_before, 0)"))
-    numbered = with_running_totals_by_slice(starts, "block", ["line"], ["starts"])
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    return numbered.groupBy(F.expr("starts_before + starts AS record_index")).agg(
-        F.array_join(pieces, "\n").alias("record")
-    )

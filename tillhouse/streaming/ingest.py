@@ -157,7 +157,9 @@ class ContinuousLoad(StreamJob):
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         with scratch_space(self.spark) as scratch:
-            log = scratch.keep(flag_unknown_products(rows, loadable(self._catalog, CATALOG)))
+            arrived = scratch.keep(rows)
+            catalogs = self._catalog.where(among_dates("batch_date", distinct_dates(arrived)))
+            log = scratch.keep(flag_unknown_products(arrived, loadable(catalogs, CATALOG)))
             sales = winners(accepted(log), "transaction_id").withColumnsRenamed(
                 {"batch_date": "source_batch_date", "record_no": "source_record_no"}
             )
