@@ -17,7 +17,7 @@ from tillhouse.errors import TillhouseError
 from tillhouse.functions.dates import DateRange
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.operators.ranking import top_k_per_group, with_running_totals
 from tillhouse.queries import cleaning, reports
 from tillhouse.queries.directory import all_queries
@@ -66,6 +66,18 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, plan_of):
     assert "skew=true" not in plan_of(plain)
 
 
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    kept = rows_of(narrow_to(spark.range(500_000), spark.range(0, 500_000, 10), "id"))
+    assert {(key,) for key in range(0, 500_000, 10)} <= set(kept)
+    assert len(kept) < 50_050
+
+
+@pytest.mark.parametrize("name", ["daily_load_backfill", "incremental_daily_summary", "late_arrival_profile"])
+def test_an_overfull_bloom_filter_changes_no_result(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr("tillhouse.operators.joins.BLOOM_WORD_BITS", 1)
+    assert_matches_sql(all_queries()[name](spark, awkward_data), awkward_data, plain_sql(name))
+
+
 @pytest.mark.usefixtures("like_large_data")
 def test_running_totals_carry_across_slices(spark):
     draw = Random(0)

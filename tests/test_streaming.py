@@ -1,6 +1,7 @@
 """Stream jobs give the batch result however their input is cut, ordered, repeated or interrupted."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -92,12 +93,15 @@ def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path
     try:
         # The cut and the empty file are made up for the test.
         first = {"a[1].json": text, "b[1].json": text, "cut.json": text[:-1]}
-        for files in (first, {"zero.json": ""}, {"c.json": text}):
+        for files in (first, {"zero.json": ""}):
             for name, content in files.items():
                 land(name, content)
             running.processAllAvailable()
     finally:
         running.stop()
+    # A file that was written long ago and is only now moved into place.
+    land("c.json", text)
+    os.utime(landing / "c.json", (0, 0))
     job.catch_up(stream_folder(spark, str(landing)))
 
     assert [Path(path).name for (path,) in rows_of(job.result(), "file_path")] == ["a[1].json", "b[1].json", "c.json"]

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingInputError
 
+# The Bloom filter of ``narrow_to`` has at most 2**22 words of 64 bits, and sets four bits of one word per key.
+BLOOM_WORD_BITS = 22
+BLOOM_BITS_PER_KEY = 4
+
 _ROUTE = "_route"
 
 
@@ -26,6 +30,20 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.drop(_ROUTE)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and perhaps some others, found without shuffling them.
+
+    This is how a batch finds its few rows in a long history. Unlike the batch's keys, a Bloom filter of them has
+    a fixed maximum size and can always be broadcast. It passes about one stranger in ten at 50 million keys.
+    """
+    code = F.xxhash64(*keys)
+    word = f"shiftrightunsigned(_code, {64 - BLOOM_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_code, {6 * n}) & 63))" for n in range(BLOOM_BITS_PER_KEY))
+    bloom = wanted.withColumn("_code", code).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0")
+    return rows.withColumn("_code", code).join(F.broadcast(bloom), passes, "left_semi").drop("_code")
+
+
 def _catalog_keys(transactions: DataFrame, products: DataFrame) -> list[str]:
     """A transaction only meets the catalog of its own delivery."""
     dated = "batch_date" in transactions.columns and "batch_date" in products.columns

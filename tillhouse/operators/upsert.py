@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import narrow_to
 from tillhouse.schemas import TableSpec
 
 LOADED_AT = "loaded_at"
@@ -62,8 +63,7 @@ def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -
     offered = set(batch.columns)
     supplied = [field.name for field in spec.business_fields[1:] + spec.version_fields if field.name in offered]
     audit = [f"{LOADED_AT} AS {name}" for name in ("created_at", "updated_at") if LOADED_AT in offered]
-    # Filtering by the batch's keys first spares the stored table a shuffle whenever those keys are few.
-    matches = stored.join(batch.select(spec.key), spec.key, "left_semi").select(*spec.schema.names)
+    matches = narrow_to(stored, batch, spec.key).select(*spec.schema.names)
     versions = union_all([matches, batch.selectExpr(spec.key, *supplied, *audit, *steps, "true AS offered")])
 
     in_order = f"OVER (PARTITION BY {spec.key} ORDER BY {', '.join(['offered NULLS FIRST', *steps, 'created_at'])})"

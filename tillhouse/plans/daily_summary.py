@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import SALE_MONTH
 from tillhouse.functions.money import LINE_AMOUNT, money_total
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.versions import latest
 from tillhouse.runtime import scratch_space
 from tillhouse.schemas import DATE, DOUBLE, LONG, STRING, struct
@@ -82,7 +82,7 @@ def _totals(counted: str = "true") -> list[Column]:
 
 def _versions(sales: DataFrame, facts: DataFrame) -> DataFrame:
     """The differing versions of the delivered ids, each with the deliveries it holds ``since`` and ``until``."""
-    stored = facts.join(sales.select("transaction_id"), "transaction_id", "left_semi")
+    stored = narrow_to(facts, sales, "transaction_id")
     shares = union_all([_shares(stored, "transaction_id"), _shares(sales, "transaction_id", "batch_date AS since")])
     # An id has at most one version per delivery.
     in_order = Window.partitionBy("transaction_id").orderBy(F.asc_nulls_first("since"))
@@ -93,10 +93,10 @@ def _versions(sales: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _restated_groups(versions: DataFrame, facts: DataFrame) -> DataFrame:
     """For each delivery, the totals after it of the groups that it affects. An emptied group has no orders."""
-    affected = versions.select(*_GROUP, F.explode(F.array_compact(F.array("since", "until"))).alias("batch_date"))
-    affected = affected.distinct()
-    undelivered = facts.join(versions.select("transaction_id"), "transaction_id", "left_anti")
-    steady = lookup_join(_shares(undelivered), versions.select(*_GROUP).distinct(), _GROUP, "left_semi")
+    turning_points = F.explode(F.array_compact(F.array("since", "until")))
+    affected = versions.select(*_GROUP, turning_points.alias("batch_date")).distinct()
+    in_affected_groups = narrow_to(_shares(facts, "transaction_id"), affected, *_GROUP)
+    steady = in_affected_groups.join(versions.where("since IS NULL"), "transaction_id", "left_anti")
     periods = union_all([versions, steady]).groupBy(*_GROUP, "since", "until").agg(*_totals())
     in_force = "(since IS NULL OR since <= batch_date) AND (until IS NULL OR batch_date < until)"
     return affected.join(periods, _GROUP).groupBy("batch_date", *_GROUP).agg(*_totals(in_force))

@@ -10,7 +10,7 @@ from tillhouse.functions.money import LINE_AMOUNT, money_sum, money_total
 from tillhouse.functions.parsing import without_tokens
 from tillhouse.operators.batches import loadable_sales
 from tillhouse.operators.cleaning import loadable, screen
-from tillhouse.operators.joins import mark_listed
+from tillhouse.operators.joins import mark_listed, narrow_to
 from tillhouse.operators.upsert import compare
 from tillhouse.operators.versions import earliest, latest
 from tillhouse.schemas import CATALOG, FACT_SALES, LOG, Deliveries, Feed
@@ -54,9 +54,7 @@ def reconcile(raw: Deliveries) -> DataFrame:
 def profile_lateness(log: DataFrame, facts: DataFrame) -> DataFrame:
     """Per delivery, how long after the sale the transactions that the warehouse lacks first arrived."""
     arrivals = earliest(loadable(log, LOG).drop("customer_id", "product_id"), "transaction_id")
-    # Picking out the stored ids that were delivered again spares the fact table a shuffle when they are few.
-    delivered = log.select("transaction_id").distinct()
-    resent = facts.select("transaction_id").join(delivered, "transaction_id", "left_semi")
+    resent = narrow_to(facts, log, "transaction_id")
     classes = " ".join(f"WHEN lag <= {days} THEN '{name}'" for name, days in LATENESS.items())
     return (
         arrivals.join(resent, "transaction_id", "left_anti")

@@ -12,6 +12,7 @@ from tillhouse import schemas
 from tillhouse.errors import MissingInputError
 from tillhouse.filesystem import literal_path
 from tillhouse.schemas import CATALOG, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, LOG, Deliveries, Star
+from tillhouse.sources.files import file_stream_reader
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,4 @@ def stream_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_increment: int | None = None
 ) -> DataFrame:
     """A stream of the rows of Parquet files as they appear under ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(literal_path(folder))
+    return file_stream_reader(spark, files_per_increment).schema(schema).parquet(literal_path(folder))

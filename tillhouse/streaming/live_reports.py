@@ -11,7 +11,7 @@ from tillhouse.functions.dates import among_dates, day_of
 from tillhouse.functions.money import line_amount, money_sum
 from tillhouse.operators.cleaning import loadable
 from tillhouse.operators.frames import distinct_dates, union_all
-from tillhouse.operators.joins import with_product
+from tillhouse.operators.joins import narrow_to, with_product
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.versions import latest
 from tillhouse.reports.dashboard import BEST_SELLERS, best_selling_first
@@ -53,7 +53,7 @@ class DailyQuantity(StreamJob):
 def _postings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Sign 1 for each arrival that is its sale's newest version, and -1 for the version that it replaces."""
     version = "struct(batch_date, record_no, sale_date, quantity)"
-    counted = latest(earlier.where("sign = 1").join(arrived, "transaction_id", "left_semi"), "transaction_id")
+    counted = latest(narrow_to(earlier.where("sign = 1"), arrived, "transaction_id"), "transaction_id")
     return (
         arrived.selectExpr("transaction_id", f"{version} AS new")
         .join(counted.selectExpr("transaction_id", f"{version} AS old"), "transaction_id", "left")
