@@ -198,6 +198,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     try:
         return args.command(SparkSession.getActiveSession() or build_session(), args) or OK

@@ -13,6 +13,7 @@ SALE_MONTH = "sale_month"
 
 
 def day_of(column: str = "sold_at") -> Column:
+    """The calendar day of a time."""
     return F.expr(f"CAST({column} AS DATE)")
 
 

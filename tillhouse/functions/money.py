@@ -10,6 +10,7 @@ LINE_AMOUNT = "price * quantity"
 
 
 def line_amount() -> Column:
+    """The amount of one order, null if its price or quantity is."""
     return F.expr(LINE_AMOUNT)
 
 

@@ -27,6 +27,8 @@ _WORDS = r"explode(array_union(split(lower(product_name), r'[^\p{L}\p{M}\p{N}]+'
 
 @dataclass(frozen=True)
 class CategoryModel:
+    """The ``vote`` of every word for each category that it has been seen in."""
+
     votes: DataFrame
 
     @classmethod

@@ -51,6 +51,8 @@ def _as_of(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class RepeatPurchaseModel(JsonModel):
+    """The log odds of another order, as an intercept and a weight per feature."""
+
     horizon_days: int
     intercept: float
     weights: dict[str, float]

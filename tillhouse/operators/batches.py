@@ -24,6 +24,7 @@ def delivery_dates(raw: Deliveries, first: date = date.min, last: date = date.ma
 
 
 def delivered_on(raw: Deliveries, dates: Collection[date]) -> Deliveries:
+    """Both feeds of the given dates only."""
     wanted = among_dates("batch_date", dates)
     return Deliveries(*(feed.where(wanted) for feed in raw))
 

@@ -29,9 +29,7 @@ CLEAN = "(reason IS NULL OR reason IN ('bad_time', 'over_limit', 'low_quantity')
 TILL_TIME_FORMATS = {"us": "MM/dd/yyyy HH:mm:ss", "dotted": "dd.MM.yyyy HH:mm", "compact": "yyyyMMdd"}
 
 
-def screen(
-    raw: DataFrame, feed: Feed, *, strict: bool = False, time_formats: Sequence[str] = ()
-) -> DataFrame:
+def screen(raw: DataFrame, feed: Feed, *, strict: bool = False, time_formats: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its fields converted, their text in ``delivered``, and a ``reason`` or null.
 
     With ``strict``, a complete row whose quantity is unreadable fails the run. ``time_formats`` lists
@@ -94,9 +92,9 @@ def clean_rows(screened: DataFrame) -> DataFrame:
     return screened.where(CLEAN).drop("delivered", "reason")
 
 
-def accepted(screened: DataFrame, *despite: str) -> DataFrame:
-    """The rows with no reason against them, other than those listed, in the warehouse's types."""
-    tolerated = " OR ".join(["reason IS NULL", *(f"reason = '{reason}'" for reason in despite)])
+def accepted(screened: DataFrame, *, despite: str | None = None) -> DataFrame:
+    """The rows with no reason against them, or only the one in ``despite``, in the warehouse's types."""
+    tolerated = f"reason IS NULL OR reason = '{despite}'" if despite else "reason IS NULL"
     rows = screened.where(tolerated).drop("delivered", "reason")
     if "quantity" in rows.columns:
         return rows.withColumn("quantity", F.expr("try_cast(quantity AS INT)"))

@@ -11,6 +11,8 @@ from tillhouse.schemas import INT, TableSpec
 
 
 class Constraint(NamedTuple):
+    """A named rule on one column, and the predicate that is true for a row that breaks it."""
+
     column: str
     rule: str
     broken_when: str
@@ -29,6 +31,7 @@ def limits_of(spec: TableSpec) -> list[Constraint]:
 
 
 def not_nulls_of(spec: TableSpec) -> list[Constraint]:
+    """A value in every required column."""
     required = (field.name for field in spec.business_fields if field.required)
     return [Constraint(name, "not_null", f"{name} IS NULL") for name in required]
 

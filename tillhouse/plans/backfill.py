@@ -25,7 +25,7 @@ def backfill(raw: Deliveries, outputs: Outputs, first: date = date.min, last: da
     with scratch_space(spark) as scratch:
         catalog = screen(raw.catalog, CATALOG)
         catalog, log = scratch.keep_all(catalog, flag_unknown_products(screen(raw.log, LOG), accepted(catalog)))
-        batch = star_batch(accepted(catalog), accepted(log, "unknown_product"), accepted(log))
+        batch = star_batch(accepted(catalog), accepted(log, despite="unknown_product"), accepted(log))
         loads, _ = in_parallel(
             spark,
             lambda: outputs.warehouse.load(Star(*scratch.keep_all(*batch)), dates[-1]),

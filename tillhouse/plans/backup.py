@@ -14,9 +14,9 @@ from tillhouse.operators.cleaning import clean, loadable
 from tillhouse.operators.joins import enrich_sales
 from tillhouse.operators.upsert import compare
 from tillhouse.operators.versions import latest
-from tillhouse.reports.marts import publish_by_month
 from tillhouse.runtime import scratch_space
 from tillhouse.schemas import CATALOG, FACT_SALES, LOG, Deliveries
+from tillhouse.storage.dated import write_by_month
 from tillhouse.storage.lake import Lake
 
 
@@ -40,7 +40,7 @@ def restore_facts(lake: Lake, as_of: date, folder: str) -> DataFrame:
     versions = lake.read("sales", up_to=as_of).select(*FACT_SALES.business_columns, "snapshot_date")
     # Should one snapshot hold two versions of a sale, their values decide, so that restores agree.
     facts = latest(versions, FACT_SALES.key, by=["snapshot_date", *FACT_SALES.business_columns[1:]])
-    return publish_by_month(facts.withColumn("quantity", F.col("quantity").cast("int")), folder)
+    return write_by_month(facts.withColumn("quantity", F.col("quantity").cast("int")), folder)
 
 
 def with_stored_state(restored: DataFrame, facts: DataFrame) -> DataFrame:

@@ -28,6 +28,8 @@ _BY_MONTH = Partitioning.by_month(SALE_MONTH, "sale_date")
 
 
 class DailySummary:
+    """Orders, units and revenue per day and product, stored under ``folder`` by month."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self._table = VersionedTable(spark, folder, SUMMARY, _BY_MONTH)
 

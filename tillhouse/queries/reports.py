@@ -13,6 +13,7 @@ from tillhouse.reports.export import export_dashboard, read_export
 from tillhouse.runtime import materialize, new_folder
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.csv_files import read_csv, write_csv
+from tillhouse.storage.dated import write_by_month
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts with their product and customer attributes, one folder per month."""
-    return marts.publish_by_month(marts.wide_sales(Tables(spark, data_dir).star()), new_folder(spark, "wide-sales"))
+    return write_by_month(marts.wide_sales(Tables(spark, data_dir).star()), new_folder(spark, "wide-sales"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

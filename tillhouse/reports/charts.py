@@ -16,6 +16,8 @@ FENCE_DISTANCE = 1.5
 
 
 class BoxPlot(NamedTuple):
+    """The one row that draws the box, and the rows that are drawn as points beside it."""
+
     summary: DataFrame
     outliers: DataFrame
 

@@ -29,6 +29,7 @@ REPORT_COLUMNS = {
 
 
 def best_selling_first() -> list[Column]:
+    """The order of every best-seller list. Names break ties, so that a list is the same on every run."""
     return [F.desc_nulls_last("total_sold"), F.asc("product_name")]
 
 

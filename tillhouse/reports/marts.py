@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import SALE_MONTH, day_of, month_of
 from tillhouse.functions.money import line_amount, money_sum
 from tillhouse.operators.joins import lookup_join, with_product
-from tillhouse.runtime import materialize
 from tillhouse.schemas import FACT_SALES, Star
 
 
@@ -26,11 +25,6 @@ def wide_sales(star: Star) -> DataFrame:
     )
 
 
-def publish_by_month(sales: DataFrame, folder: str) -> DataFrame:
-    """Write sales to a new folder with one subfolder per month, and return them from there."""
-    return materialize(sales.withColumn(SALE_MONTH, month_of()), folder, [SALE_MONTH]).drop(SALE_MONTH)
-
-
 def product_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue and the latest sale of every product that has sold."""
     totals = facts.groupBy("product_id").agg(

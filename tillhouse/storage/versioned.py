@@ -64,9 +64,7 @@ class Version:
 class VersionedTable:
     """Data lies in ``<root>/data/write_id=<id>[/<partition>=<value>]``, versions in ``<root>/journal``."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partitioning: Partitioning | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partitioning: Partitioning | None = None):
         self.spark = spark
         self.schema = schema
         self.partitioning = partitioning

@@ -167,7 +167,7 @@ class ContinuousLoad(StreamJob):
                 self.spark,
                 lambda: PreparedLoad(self.warehouse.facts, sales, scratch),
                 self._load_catalog_once,
-                lambda: self.warehouse.customers.upsert(customers_of(accepted(log, "unknown_product"))),
+                lambda: self.warehouse.customers.upsert(customers_of(accepted(log, despite="unknown_product"))),
                 lambda: self.quarantine.append(rejected(log), increment),
             )
             facts.commit()
