@@ -51,8 +51,8 @@ def test_a_batch_of_bare_keys_only_adds_and_may_repeat_them(spark):
 def test_differing_rows_of_one_key_are_an_error_unless_an_order_picks_one(spark):
     stored = frame(spark, STORED_CUSTOMERS, DIM_CUSTOMERS.schema)
     batch = frame(spark, [("C1", "Al", 2), ("C1", "Zed", 1)], "customer_id string, customer_name string, sent int")
-    with pytest.raises(PySparkException, match="dim_customers has differing rows for C1"):
-        upsert(stored, batch, DIM_CUSTOMERS).collect()
+    with pytest.raises(ConstraintError, match="dim_customers has differing rows for C1"):
+        upsert(stored, batch, DIM_CUSTOMERS)
     merged = upsert(stored, latest(batch, "customer_id", by=["sent"]), DIM_CUSTOMERS)
     assert rows_of(merged, "customer_name") == [("Al",), ("Bo",)]
 

@@ -1,4 +1,4 @@
-"""Keyed upserts, as pure functions from a stored table and a batch to the table afterwards.
+"""Keyed upserts, as functions from a stored table and a batch to the table afterwards.
 
 A batch holds the table's key, any of its other business columns, and ``loaded_at``. Only the columns that a
 batch supplies are overwritten, a supplied null included. ``loaded_at`` becomes ``created_at`` and
@@ -14,9 +14,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConstraintError
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import narrow_to
+from tillhouse.runtime import materialize
 from tillhouse.schemas import TableSpec
 
 LOADED_AT = "loaded_at"
@@ -42,12 +44,12 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after inserting the batch's new keys and overwriting its known ones.
 
     A batch of bare keys only adds those that are absent. Equal rows count once, but differing rows of one key
-    fail the query, since no choice between them would be right; ``versions.latest`` makes one by a given order.
+    raise ``ConstraintError``, since no choice between them would be right; ``versions.latest`` makes one by a
+    given order.
     """
-    complaint = F.concat(F.lit(f"the batch for {spec.name} has differing rows for "), spec.key)
-    changes = compare(stored, batch.distinct(), spec).withColumn(
-        "change", F.when(F.col("repeated"), F.raise_error(complaint)).otherwise(F.col("change"))
-    )
+    changes = materialize(compare(stored, batch.distinct(), spec))
+    if conflict := changes.where("repeated").first():
+        raise ConstraintError(f"the batch for {spec.name} has differing rows for {conflict[spec.key]}")
     return kept_rows(stored, changes, spec).unionByName(written_rows(changes, spec))
 
 

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark keeps the plans of its last thousand queries in memory even with the web page off.
+    "spark.sql.ui.retainedExecutions": "20",
 }
 
 
