@@ -14,7 +14,7 @@ from tillhouse.queries.loads import daily_etl_from_files
 from tillhouse.reports.charts import box_plot, revenue_share
 from tillhouse.reports.dashboard import dashboard
 
-# A made-up delivery with a negative price, a missing name, an unreadable price and repeated transactions.
+# Sample data, not a real delivery: a negative price, a missing name, an unreadable price and repeated sales.
 CATALOG_TEXT = """product_id,product_name,category,price
 P001,Product 1,Category A,-100.0
 P002,Product 2,Category B,200.0
