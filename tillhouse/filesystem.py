@@ -46,9 +46,12 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file. An existing one is never replaced."""
         with closing(self._store.create(self._path(path), False)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
     def concatenate(self, parts: Iterable[str], path: str) -> None:
         """Stream ``parts`` into one new file, holding no more than a buffer in memory."""
