@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.text import STOP_WORDS, WORD, bind, count_stop_words, shingles_of, words_of
+from tillhouse.llm.text import STOP_WORDS, bind, count_stop_words, shingles_of, words_of
 
 REPEAT_WINDOW = 5
 
@@ -82,9 +82,6 @@ def text_counts(text: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
     """A struct of the counts that rules can name. A line counts only if it has a word."""
     text = F.coalesce(text, F.lit(""))
 
-    def count_matching(items: Column, pattern: str) -> Column:
-        return F.size(F.filter(items, lambda item: item.rlike(pattern)))
-
     def counts(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
         named = {
@@ -94,15 +91,15 @@ def text_counts(text: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_letterless_words": F.size(words) - count_matching(words, r"\p{L}"),
+            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
             "n_stop_words": count_stop_words(words, stop_words),
             "n_lines": F.size(lines),
-            "n_bullet_lines": count_matching(lines, r"^\s*+[-*•‣◦·]\s"),
-            "n_ellipsis_lines": count_matching(lines, r"(?:\.\.\.|…)\s*+$"),
+            "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦·]\s"))),
+            "n_ellipsis_lines": F.regexp_count(text, F.lit(r"(?dm)[.…](?<=\.\.\.|…)[ \t\r]*+$")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return bind(F.struct(words_of(text).alias("words"), lines.alias("lines")), counts)
 
 
@@ -128,9 +125,14 @@ def _words_in_repeated_windows(words: Column) -> Column:
         news = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    def count(windows: Column, hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(windows))
+        placed = F.arrays_zip(hashes.alias("hash"), windows.alias("window"), starts.alias("start"))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
 
-    return bind(shingles_of(words, REPEAT_WINDOW), count)
+    # Hashes only speed up the sort and prove windows different; equal ones are compared word by word.
+    def with_hashes(windows: Column) -> Column:
+        return bind(F.transform(windows, lambda window: F.xxhash64(window)), lambda hashes: count(windows, hashes))
+
+    return bind(shingles_of(words, REPEAT_WINDOW), with_hashes)

@@ -35,9 +35,12 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def hashes(words: Column) -> Column:
-        is_short = F.size(words).between(1, shingle_words - 1)
-        shingles = F.when(is_short, F.array(F.array_join(words, " "))).otherwise(shingles_of(words, shingle_words))
-        return F.transform(shingles, lambda shingle: F.xxhash64(shingle))
+        of_all = F.array(F.xxhash64(F.array_join(words, " ")))
+        of_shingles = F.transform(
+            shingles_of(words, shingle_words),
+            lambda shingle: F.xxhash64(F.concat_ws(" ", *(shingle[str(place)] for place in range(shingle_words)))),
+        )
+        return F.when(F.size(words).between(1, shingle_words - 1), of_all).otherwise(of_shingles)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,8 +7,6 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 # The commonest function words of English, German, French and Spanish, one language per line.
 STOP_WORDS = frozenset(
     """
@@ -22,7 +20,7 @@ STOP_WORDS = frozenset(
 
 def words_of(text: Column) -> Column:
     """The runs of anything but ASCII white space. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")
 
 
 def count_stop_words(words: Column, stop_words: Iterable[str] = STOP_WORDS) -> Column:
@@ -32,9 +30,9 @@ def count_stop_words(words: Column, stop_words: Iterable[str] = STOP_WORDS) -> C
 
 
 def shingles_of(words: Column, size: int) -> Column:
-    """Every run of ``size`` words, joined by spaces. ``words`` is read once per run, so ``bind`` it first."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(firsts, lambda first, at: F.concat_ws(" ", first, *(words[at + n] for n in range(1, size))))
+    """Every run of ``size`` words, as a struct with the fields "0", "1" and so on. Pass ``words`` through ``bind``."""
+    count = F.greatest(F.size(words) - (size - 1), F.lit(0))
+    return F.arrays_zip(*(F.slice(words, place + 1, count).alias(str(place)) for place in range(size)))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
