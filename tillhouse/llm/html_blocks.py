@@ -17,8 +17,9 @@ BLOCKS = pa.list_(
             "tag": pa.string(),
             # 2 inside an article, 1 inside the page's main part, 0 elsewhere.
             "zone": pa.int32(),
-            # How many elements up one must go to meet the block before: 1 between siblings.
-            "gap": pa.int32(),
+            # How deep in the page's tree the block lies, and its lowest common ancestor with the block before.
+            "depth": pa.int32(),
+            "meeting_depth": pa.int32(),
         }
     )
 )
@@ -69,10 +70,10 @@ class _Element(NamedTuple):
 
 
 class _BlockParser(HTMLParser):
-    def read(self, html: str) -> list[dict]:
+    def read(self, html: str) -> list[tuple]:
         self._open, self._open_tags = [_Element("")], Counter()
         self._blocks, self._parts, self._link_chars = [], [], 0
-        self._last_depth = self._meeting_depth = 0
+        self._meeting_depth = 0
         # Browsers skip a marked section as they do a comment, where this parser may refuse it.
         self.feed(html.replace("<![", "<! ["))
         self.close()
@@ -118,9 +119,8 @@ class _BlockParser(HTMLParser):
                 self._open[depth - 1] = self._open[depth - 1]._replace(furniture=True)
             else:
                 density = self._link_chars / (len(text) - text.count(" "))
-                gap = max(1, min(self._last_depth, depth) - self._meeting_depth) + (self._last_depth != depth)
-                self._blocks.append(dict(text=text, link_density=density, tag=tag, zone=self._open[-1].zone, gap=gap))
-                self._last_depth = self._meeting_depth = depth
+                self._blocks.append((text, density, tag, self._open[-1].zone, depth, self._meeting_depth))
+                self._meeting_depth = depth
         self._parts, self._link_chars = [], 0
 
 

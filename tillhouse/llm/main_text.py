@@ -80,40 +80,37 @@ def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
 def _inherit(blocks: Column) -> Column:
     """Settle every run of open blocks from the decided blocks, or page edges, at its two ends."""
 
-    def settled(at: Column, before: Column, after: Column, gaps: Column) -> Column:
+    def settled(at: Column, before: Column, after: Column, borders: Column) -> Column:
         block, previous, following = (F.get(blocks, place) for place in (at, before, after))
         # The edge of a marked article vouches for what is inside it; the edge of a page does not.
         good_before, good_after = (
-            F.when(F.coalesce(side["zone"], F.lit(0)) < block["zone"], True).otherwise(side["label"].eqNullSafe("good"))
+            (F.coalesce(side["zone"], F.lit(0)) < block["zone"]) | side["label"].eqNullSafe("good")
             for side in (previous, following)
         )
-        # Between a good and a bad end, the border lies where the markup breaks most, as near the bad end as can be.
-        with_previous = good_before & (at < before + gaps["last_widest"])
-        with_following = good_after & (at >= before + gaps["first_widest"])
+        # Between a good and a bad end, the good one is the nearer for the blocks inside its parent element.
+        with_previous, with_following = good_before & (at < borders["leaves"]), good_after & (at >= borders["enters"])
         like_content = (block["label"] == "doubtful") | block["tag"].isin("p", "li", "blockquote", "pre")
-        is_heading = block["tag"].rlike("^h[1-6]$")
+        is_subheading = block["tag"].isin("h2", "h3", "h4", "h5", "h6")
         is_good = (
             F.when(good_before & good_after, True)
-            .when(block["zone"] == 2, good_after | good_before & (~is_heading | (block["tag"] == "h1")))
-            .when(is_heading, with_following | good_after & (block["tag"] == "h1"))
+            .when(block["zone"] == 2, good_after | good_before & ~is_subheading)
+            .when(block["tag"] == "h1", good_after)
+            .when(is_subheading, with_following)
             .otherwise(like_content & (with_previous | with_following))
         )
         label = F.when(at == after, block["label"]).when(is_good, "good").otherwise("bad")
         return F.struct(block["text"].alias("text"), block["label"].alias("first_label"), label.alias("label"))
 
     def run(before: Column, after: Column) -> Column:
-        def widest(gaps: Column) -> Column:
-            first, from_end = (F.array_position(order, F.array_max(gaps)) for order in (gaps, F.reverse(gaps)))
-            # Where the markup does not break at all, the run is of a piece with either end.
-            level = F.array_max(gaps) <= 1
-            return F.struct(
-                F.when(level, 1).otherwise(first).alias("first_widest"),
-                F.when(level, after - before).otherwise(F.size(gaps) + 1 - from_end).alias("last_widest"),
-            )
-
         def settle_all(places: Column) -> Column:
-            gaps = bind(F.transform(places, lambda at: blocks[at]["gap"]), widest)
-            return bind(gaps, lambda found: F.transform(places, lambda at: settled(at, before, after, found)))
+            def outside_parent_of(end: Column) -> Column:
+                return F.filter(places, lambda at: blocks[at]["meeting_depth"] < F.get(blocks, end)["depth"] - 1)
+
+            borders = F.struct(
+                F.coalesce(F.array_min(outside_parent_of(before)), after).alias("leaves"),
+                F.coalesce(F.array_max(outside_parent_of(after)), before).alias("enters"),
+            )
+            return bind(borders, lambda found: F.transform(places, lambda at: settled(at, before, after, found)))
 
         return bind(F.filter(F.sequence(before + 1, after), lambda at: at < F.size(blocks)), settle_all)
 
