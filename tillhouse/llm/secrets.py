@@ -32,8 +32,10 @@ _SUSPECT = "|".join([*(pattern for pattern, _ in PLAIN_KINDS.values()), "[A-Za-z
 
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 _DIGITS = re.compile(rf"{_LINE_BREAK}|([A-Za-z0-9+/_-]+)")
-_ENCODED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{24,}}+(?:{_LINE_BREAK}[A-Za-z0-9+/]++)*+={{0,2}}")
-_TOKEN = re.compile(r"(e(?<![\w-]e)[wy][\w-]{10,}+)\.[\w-]*+\.([\w-]{43,}+)", re.ASCII)
+# Encoders wrap their output at 60 or more digits, so a shorter line ends a run.
+_WRAPPED = rf"(?<=[A-Za-z0-9+/]{{60}}){_LINE_BREAK}[A-Za-z0-9+/]++"
+_ENCODED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{24,}}+(?:{_WRAPPED})*+={{0,2}}")
+_TOKEN = re.compile(r"(e(?:(?<![\w-]e)|(?<=\\ne))[wy][\w-]{10,}+)\.[\w-]*+\.([\w-]{43,}+)", re.ASCII)
 _HEX = re.compile(r"(?:0x)?((?:[0-9a-fA-F]{2}){12,}+)")
 _PRINTABLE = re.compile(rb"[\t\n\r -~]{18,}")
 # A private key of 16,384 bits is shorter than this in any encoding.
