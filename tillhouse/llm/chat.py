@@ -48,7 +48,7 @@ def format_chats(
         f"greatest(turn DIV {turns_per_part:d}, 0) AS part",
         "turn",
         "coalesce(role, 'unknown') AS role",
-        "unhex(sha2(coalesce(text, ''), 224)) AS digest",
+        "unhex(sha2(coalesce(text, ''), 256)) AS digest",
         "coalesce(text, '') AS text",
     )
     counted = materialize(tidy.drop("text").distinct().withColumn("step", F.lit(1)))
