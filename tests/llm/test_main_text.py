@@ -28,7 +28,8 @@ def extracted(spark, *pages: str | None) -> list[list[str]]:
 def test_marked_surroundings_go_however_much_they_read_like_prose(spark):
     around = [f"<{tag}><p>{OTHER}</p></{tag}>" for tag in ("header", "nav", "aside", "form", "footer", "noscript")]
     around += [f"<div {mark}><p>{OTHER}</div>" for mark in ("class='x ad'", "id=cookieNotice", "role=dialog", "hidden")]
-    around += [f"<section><h3>12 Comments</h3><div><p>{OTHER}</p></div></section>", "<script>a='</p>b'</script><!--c-->"]
+    around += [f"<section><h3>12 Comments</h3><div><p>{OTHER}</p></div></section>"]
+    around += ["<script>a='</p>b'</script><!--c-->"]
     body = f"<h1>Title</h1><p>{FIRST}</p>{''.join(around)}<p>{SECOND}</p>"
     frames = ["{}", "<body class='has-sidebar menu'><main>{}</main>", f"<p>{OTHER}<article>{{}}</article><p>{OTHER}"]
     assert extracted(spark, *(frame.format(body) for frame in frames)) == [["Title", FIRST, SECOND]] * 3

@@ -48,7 +48,8 @@ def test_every_token_lies_in_one_piece_of_gapless_sequences(spark, vocabulary):
     assert by_document == expected | {(50, 1): expected[50, 0]}
 
     for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == len(by_sequence[piece.sequence_id]) and piece.doc_tokens == len(expected[piece.doc_id, 0])
+        assert piece.offset == len(by_sequence[piece.sequence_id])
+        assert piece.doc_tokens == len(expected[piece.doc_id, 0])
         by_sequence[piece.sequence_id] += unpacked(piece.ids)
     unfilled = Counter(sequence >> 32 for sequence, ids in by_sequence.items() if len(ids) != 100)
     assert max(map(len, by_sequence.values())) == 100 and set(unfilled.values()) == {1} and len(unfilled) > 2

@@ -95,10 +95,8 @@ def test_the_report_equals_a_plain_scan(spark, medium_data):
     kinds = ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
     expected = []
     for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist():
-        matches = [
-            [(m.start(), f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, row["text"]) if len(m[n]) >= least]
-            for kind, pattern, n, least in kinds
-        ]
+        found = {kind: [m for m in re.finditer(rule, row["text"]) if len(m[n]) >= low] for kind, rule, n, low in kinds}
+        matches = [[(m.start(), f"{kind}:{m.start()}:{m.end()}") for m in found[kind]] for kind in found]
         spans = ",".join(span for _, span in sorted(sum(matches, []), key=lambda match: match[0]))
         expected.append((row["doc_id"], *map(len, matches), hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert sorted(secret_report(spark, medium_data).collect()) == sorted(expected)

@@ -49,7 +49,8 @@ def test_a_damaged_file_is_refused():
 
 def test_documents_come_back_in_id_order_from_many_files(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 30_000), *(prose(seed) for seed in range(60))]
-    rows = [(n * 37 % 101 - 50, text) for n, text in enumerate(texts)] + [(900, "twice"), (900, "twice"), (None, "last")]
+    rows = [(n * 37 % 101 - 50, text) for n, text in enumerate(texts)]
+    rows += [(900, "twice"), (900, "twice"), (None, "last")]
     path = tokenizer_path("word_bpe_49k")
     store = TokenStore(spark, f"{tmp_path}/tokens [1]")
     store.write(documents(spark, rows), Vocabulary.load(spark, path, 1), text_bytes_per_file=2000)
