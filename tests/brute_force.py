@@ -50,7 +50,7 @@ def number(text: str) -> float | None:
 
 
 def quantity(text: str) -> int | None:
-    value = number(text)
+    value = int(text) if re.fullmatch(r"\s*[+-]?\d+\s*", text, re.ASCII) else number(text)
     return int(value) if value is not None and -(2**63) <= value < 2**63 else None
 
 

@@ -30,6 +30,7 @@ def test_numbers(spark):
 
 def test_quantities_are_truncated_toward_zero_and_fit_64_bits(spark):
     expected = {"2.7": 2, "-2.7": -2, "-9223372036854775808": -(2**63), "9223372036854775808": None, "inf": None}
+    expected |= {"9223372036854775807": 2**63 - 1, "-9223372036854775809": None, " +9007199254740993\n": 2**53 + 1}
     assert converted(spark, to_quantity, expected) == expected
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))\s*+\z"
+_INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _ISO_TIME = r"\A\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?\z"
 
 # The whole years that a nanosecond timestamp can hold, so that any downstream tool can read a sale time.
@@ -34,10 +35,10 @@ def to_number(text: Column) -> Column:
 
 
 def to_quantity(text: Column) -> Column:
-    """A number truncated toward zero, if that fits 64 bits."""
-    number = to_number(text)
+    """A number truncated toward zero, if that fits 64 bits. Plain digits convert exactly, however many."""
     # The cast alone would clamp exactly 2**63 to the largest long, which no smaller double converts to.
-    return F.nullif(number.try_cast("long"), F.lit(2**63 - 1))
+    truncated = F.nullif(to_number(text).try_cast("long"), F.lit(2**63 - 1))
+    return F.when(text.rlike(_INTEGER), text.try_cast("long")).otherwise(truncated)
 
 
 def to_time(text: Column) -> Column:

@@ -35,7 +35,11 @@ numbers AS (
     WHERE regexp_full_match(text, '[\s\v]*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity))[\s\v]*')
 ),
 quantities AS (
-    SELECT text, TRY_CAST(trunc(value) AS BIGINT) AS value FROM numbers
+    SELECT text,
+           CASE WHEN regexp_matches(text, '[.a-zA-Z]') THEN TRY_CAST(trunc(value) AS BIGINT)
+                ELSE TRY_CAST(regexp_replace(text, '[\s\v]', '', 'g') AS BIGINT)
+           END AS value
+    FROM numbers
 ),
 times AS (
     SELECT text, TRY_CAST(text AS TIMESTAMP) AS value
