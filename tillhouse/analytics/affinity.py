@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +93,41 @@ def _gifts_from_pools(members: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _neighbour_counts(baskets: Baskets, links: DataFrame) -> DataFrame:
-    """A product's neighbours are the rest of its largest bulk basket, and those that it meets outside it."""
+    """A product's neighbours are the rest of its bulk baskets, and those that it meets only in ordinary ones."""
     counts = links.selectExpr("product_id", "1L AS neighbours")
     if baskets.bulk is not None:
-        largest, smaller = baskets.hold_back(1)
-        met = links.select("product_id", "neighbour").union(baskets.meet(smaller, baskets.bulk).select(*_PAIR))
-        members = baskets.bulk.selectExpr("basket", "product_id AS neighbour")
-        placed = lookup_join(met, largest, "product_id", "left")
-        outside = lookup_join(placed, members, ["basket", "neighbour"], "left_anti").select("product_id", "neighbour")
-        inside = largest.selectExpr("product_id", "size - 1 AS neighbours")
-        counts = inside.unionByName(outside.distinct().selectExpr("product_id", "1L AS neighbours"))
+        # Products in the same bulk baskets have the same neighbours there, so one of them counts for all.
+        kinds = materialize(_kinds(baskets.bulk))
+        delegates = kinds.where("product_id = kind").select("product_id", "members")
+        bulk = lookup_join(baskets.bulk, delegates, "product_id").withColumnRenamed("size", "products")
+        sizes = bulk.groupBy("basket").agg(F.count("*").alias("size"))
+        by_kind = replace(baskets, bulk=materialize(lookup_join(bulk, sizes, "basket")))
+
+        largest, smaller = by_kind.hold_back(1)
+        met = by_kind.meet(smaller, by_kind.bulk).select(*_PAIR).distinct()
+        beyond = materialize(_outside_largest(met, largest, by_kind.bulk))
+        met_beyond = lookup_join(beyond, delegates.toDF("product_b", "members"), "product_b")
+        reach = largest.selectExpr("product_id", "products - 1").union(met_beyond.select("product_a", "members"))
+        per_kind = reach.toDF("kind", "n").groupBy("kind").agg(F.sum("n").alias("neighbours"))
+
+        for end, side in zip(("product_id", "neighbour"), _PAIR):
+            links = lookup_join(links, kinds.select("product_id", "kind").toDF(end, side), end, "left")
+        only_ordinary = lookup_join(_outside_largest(links, largest, by_kind.bulk), beyond, _PAIR, "left_anti")
+        counts = union_all([lookup_join(kinds, per_kind, "kind"), only_ordinary.withColumn("neighbours", F.lit(1))])
     return counts.groupBy("product_id").agg(F.sum("neighbours").alias("neighbour_count"))
+
+
+def _kinds(bulk: DataFrame) -> DataFrame:
+    """Per product its ``kind``, the first product with the same set of bulk baskets, and that kind's ``members``."""
+    # A best seller's baskets are too many to list, so a set is known by two sums of 64-bit hashes.
+    sums = (F.sum(F.xxhash64(F.lit(salt), "basket").cast("decimal(20)")).alias(salt) for salt in "ab")
+    sets = bulk.groupBy("product_id").agg(*sums)
+    kinds = sets.groupBy("a", "b").agg(F.min("product_id").alias("kind"), F.count("*").alias("members"))
+    return lookup_join(sets, kinds, ["a", "b"]).drop("a", "b")
+
+
+def _outside_largest(pairs: DataFrame, largest: DataFrame, bulk: DataFrame) -> DataFrame:
+    """The pairs whose ``product_b`` is not in the largest bulk basket of their ``product_a``."""
+    placed = lookup_join(pairs, largest.selectExpr("product_id AS product_a", "basket"), "product_a", "left")
+    members = bulk.selectExpr("basket", "product_id AS product_b")
+    return lookup_join(placed, members, ["basket", "product_b"], "left_anti").drop("basket")
