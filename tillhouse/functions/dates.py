@@ -37,6 +37,16 @@ def time_literal(moment: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def sold_on(facts: DataFrame, days: Collection[date]) -> DataFrame:
+    """The facts of the given days. Month folders and Parquet row groups of other months are not read."""
+    months = sorted({day.replace(day=1) for day in days})
+    if SALE_MONTH in facts.columns:
+        facts = facts.where(among_dates(SALE_MONTH, months))
+    starts = (f"TIMESTAMP_NTZ '{month.isoformat()}'" for month in months)
+    in_months = " OR ".join(f"sold_at >= {start} AND sold_at < {start} + INTERVAL 1 MONTH" for start in starts)
+    return facts.where(in_months or "false").where(among_dates("CAST(sold_at AS DATE)", days))
+
+
 def snapshot_label(table_name: str, snapshot_date: str = "snapshot_date") -> Column:
     """The name people know a lake snapshot by: ``<table>/<MM-dd-yy>-<table>.csv``."""
     day = F.date_format(snapshot_date, "MM-dd-yy")

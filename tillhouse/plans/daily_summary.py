@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import SALE_MONTH
+from tillhouse.functions.dates import SALE_MONTH, day_of, sold_on
 from tillhouse.functions.money import LINE_AMOUNT, money_total
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import distinct_dates, union_all
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.versions import latest
 from tillhouse.runtime import scratch_space
@@ -45,13 +45,16 @@ class DailySummary:
         """Commit each delivery in ``sales`` that is not applied yet. ``facts`` is the table before any of them.
 
         The affected groups of all deliveries are worked out together, so catching up on many reads the facts no
-        more often than applying one.
+        more often than applying one. Of all history only ids and times are read; prices and quantities come from
+        the affected days.
         """
         applied = date.fromisoformat(self._table.version().note.get("batch_date", date.min.isoformat()))
         with scratch_space(sales.sparkSession) as scratch:
             sales = scratch.keep(latest(sales, "transaction_id", "batch_date"))
-            versions = scratch.keep(_versions(sales, facts))
-            restated = scratch.keep(_restated_groups(versions, facts), partition_by=["batch_date"])
+            days = distinct_dates(_days_of(sales, facts), "sale_date")
+            versions = scratch.keep(_versions(sales, sold_on(facts, days)))
+            days = distinct_dates(versions.where("coalesce(since, until) IS NOT NULL"), "sale_date")
+            restated = scratch.keep(_restated_groups(versions, sold_on(facts, days)), partition_by=["batch_date"])
             months = dict(restated.groupBy("batch_date").agg(F.collect_set(_BY_MONTH.column())).collect())
             for day in sorted(day for day in months if day > applied):
                 self._replace_groups(restated.where(F.col("batch_date") == day), months[day], day)
@@ -82,6 +85,12 @@ def _totals(counted: str = "true") -> list[Column]:
     ]
 
 
+def _days_of(sales: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ``sale_date`` of each stored fact whose id is delivered again."""
+    stored = narrow_to(facts.select("transaction_id", day_of().alias("sale_date")), sales, "transaction_id")
+    return stored.join(sales, "transaction_id", "left_semi")
+
+
 def _versions(sales: DataFrame, facts: DataFrame) -> DataFrame:
     """The differing versions of the delivered ids, each with the deliveries it holds ``since`` and ``until``."""
     stored = narrow_to(facts, sales, "transaction_id")
