@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 from itertools import accumulate
 from pathlib import Path
 from random import Random
@@ -14,9 +15,10 @@ from tests.building import frame, rows_of
 from tests.comparing import assert_matches_sql
 from tillhouse.analytics import affinity
 from tillhouse.errors import TillhouseError
-from tillhouse.functions.dates import DateRange
+from tillhouse.functions.dates import DateRange, sold_on
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join, narrow_to
 from tillhouse.operators.ranking import top_k_per_group, with_running_totals
 from tillhouse.queries import cleaning, reports
@@ -134,6 +136,26 @@ def test_a_basket_of_the_whole_catalog_is_never_expanded(spark):
     assert rows_of(ranks) == [(size - 1, pytest.approx(1))]
 
 
+def test_overlapping_giant_baskets_give_exact_neighbour_counts_without_their_pairs(spark):
+    spans = {"first": (0, 50_000), "second": (30_000, 80_000), "pair": (29_999, 50_001, 20_001), "known": (0, 2)}
+    facts = union_all(spark.range(*span).withColumn("customer_id", F.lit(name)) for name, span in spans.items())
+    facts = facts.selectExpr("*", "string(id) AS product_id", "1 AS quantity", "TIMESTAMP_NTZ '2025-07-01' AS sold_at")
+    ranks = affinity.copurchase_rank(Baskets.of(facts), iterations=1)
+    assert rows_of(ranks.groupBy("neighbour_count").count()) == [(49_999, 59_998), (50_000, 2), (79_999, 20_000)]
+
+
+def test_a_batch_finds_its_months_by_key_and_month_alone(spark, small_data, tmp_path, plan_of):
+    facts = Warehouse(spark, str(tmp_path)).facts.adopt(Tables(spark, small_data))
+    facts.rewrite()
+    plan = plan_of(facts.locate(frame(spark, [("T1",)], "transaction_id string")))
+    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<transaction_id:string>"}
+
+
+def test_the_days_that_a_summary_needs_reach_the_scan(spark, small_data, plan_of):
+    plan = plan_of(sold_on(Tables(spark, small_data).facts(), [date(2025, 1, 15), date(2024, 3, 1)]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sold_at,2024-03-01", plan)
+
+
 def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
     links = [(f"a{n}", f"a{n + 1}") for n in range(1000)] + [("b", f"b{n}") for n in range(1000)] + [("c", "c")]
     found = rows_of(connected_components(frame(spark, links, "node string, neighbour string")))
@@ -162,7 +184,8 @@ def test_bound_times_reach_the_scan(spark, small_data, plan_of):
 
 def test_cleaning_converts_each_field_once_and_without_python(spark, small_data, plan_of):
     plan = plan_of(cleaning.clean_transactions(spark, small_data))
-    assert plan.count("RLIKE") == 3
+    # One pattern each for price and time, and two for quantity: plain digits, or any other number.
+    assert plan.count("RLIKE") == 4
     assert "Python" not in plan
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import DAY_1, DAY_2, fact, file_states, frame, rows_of
 from tillhouse.errors import ConcurrentWriteError, ConstraintError, MissingInputError
-from tillhouse.operators.upsert import conform, stamped, upsert
+from tillhouse.operators.upsert import compare, conform, stamped, upsert
 from tillhouse.operators.versions import latest
 from tillhouse.schemas import CLEAN_PRODUCTS, CLEAN_TRANSACTIONS, DIM_CUSTOMERS, FACT_SALES, Star
 from tillhouse.storage.warehouse import LoadCounts, Warehouse
@@ -80,6 +81,24 @@ def test_only_the_months_that_change_are_rewritten(spark, warehouse, monkeypatch
     assert warehouse.unused_folders(releases_to_keep=2) == []
 
 
+def test_inserts_copy_no_stored_row_and_a_correction_reads_only_its_month(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.load(batch_of(spark, fact("T1", at="2025-01-15"), fact("T2", at="2025-02-15")), DAY_1)
+    stored = set(tmp_path.rglob("data/**/*.parquet"))
+    warehouse.load(batch_of(spark, fact("T3", "C2", at="2025-01-20"), customers=["C1", "C2"]), DAY_2)
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("data/**/*.parquet")) - stored) == 2
+
+    compared = []
+
+    def watching(rows, *others):
+        compared.extend(rows.inputFiles())
+        return compare(rows, *others)
+
+    monkeypatch.setattr("tillhouse.storage.warehouse.compare", watching)
+    warehouse.facts.upsert(batch_of(spark, fact("T3", quantity=5, at="2025-01-20")).facts)
+    assert {path.split("/")[-2] for path in compared} == {"sale_month=2025-01-01"}
+    assert rows_of(warehouse.facts.read(), "transaction_id", "quantity") == [("T1", 1), ("T2", 1), ("T3", 5)]
+
+
 def test_adopted_facts_are_never_changed_and_all_carried_over(spark, tables_of, tmp_path):
     stored = tables_of(fact_sales=[fact("T1", at="2024-01-15")])
     files = file_states(stored.folder)

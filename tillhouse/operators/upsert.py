@@ -22,6 +22,8 @@ from tillhouse.runtime import materialize
 from tillhouse.schemas import TableSpec
 
 LOADED_AT = "loaded_at"
+# An optional column of a batch, true for the rows of which the table already has a later version.
+OUTDATED = "outdated"
 
 
 def stamped(batch: DataFrame, run_time: date | datetime) -> DataFrame:
@@ -65,14 +67,19 @@ def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -
     offered = set(batch.columns)
     supplied = [field.name for field in spec.business_fields[1:] + spec.version_fields if field.name in offered]
     audit = [f"{LOADED_AT} AS {name}" for name in ("created_at", "updated_at") if LOADED_AT in offered]
-    matches = narrow_to(stored, batch, spec.key).select(*spec.schema.names)
-    versions = union_all([matches, batch.selectExpr(spec.key, *supplied, *audit, *steps, "true AS offered")])
-
-    in_order = f"OVER (PARTITION BY {spec.key} ORDER BY {', '.join(['offered NULLS FIRST', *steps, 'created_at'])})"
+    outdated = OUTDATED if OUTDATED in offered else f"false AS {OUTDATED}"
+    # Bare keys change no stored row, so only what the constraints look at is read.
+    needed = spec.schema.names if supplied else [field.name for field in spec.fields if field.required]
+    matches = conform(narrow_to(stored, batch, spec.key).select(*needed), spec)
+    versions = union_all([matches, batch.selectExpr(spec.key, *supplied, *audit, *steps, outdated, "true AS offered")])
+
+    # The stored row comes first, and outdated rows last, where no other row is compared with them.
+    in_order = f"OVER (PARTITION BY {spec.key} ORDER BY {', '.join([f'{OUTDATED} NULLS FIRST', *steps, 'created_at'])})"
     values, step = _struct([spec.key, *supplied]), _struct(["offered", *steps])
     kept = [name for name in spec.schema.names[1:] if name not in supplied]
     resolved = versions.selectExpr(
         "offered",
+        OUTDATED,
         *steps,
         spec.key,
         *supplied,
@@ -81,10 +88,10 @@ def compare(stored: DataFrame, batch: DataFrame, spec: TableSpec, *steps: str) -
         f"{bool(supplied)} AND lag({step}) {in_order} <=> {step} AS repeated",
     )
     change = (
-        "CASE WHEN previous IS NULL THEN 'inserted' "
+        f"CASE WHEN {OUTDATED} THEN 'unchanged' WHEN previous IS NULL THEN 'inserted' "
         f"WHEN {_is_newer(spec)} AND NOT {values} <=> previous THEN 'changed' ELSE 'unchanged' END"
     )
-    return resolved.where("offered").drop("offered").withColumn("change", F.expr(change))
+    return resolved.where("offered").withColumn("change", F.expr(change)).drop("offered", OUTDATED)
 
 
 def kept_rows(stored: DataFrame, changes: DataFrame, spec: TableSpec, *, broadcast: bool = False) -> DataFrame:

@@ -16,9 +16,10 @@ def backfill(raw: Deliveries, outputs: Outputs, first: date = date.min, last: da
     """Load the deliveries dated ``first`` to ``last``, with the result of loading them one by one.
 
     Unloadable rows and transactions without a product go to the quarantine instead of stopping the run.
+    Withdrawn deliveries stay out.
     """
     spark = outputs.warehouse.spark
-    dates = delivery_dates(raw, first, last)
+    dates = sorted(set(delivery_dates(raw, first, last)) - outputs.warehouse.facts.withdrawn_days())
     if not dates:
         return RunReport({}, [])
     raw = delivered_on(raw, dates)
@@ -28,7 +29,7 @@ def backfill(raw: Deliveries, outputs: Outputs, first: date = date.min, last: da
         batch = star_batch(accepted(catalog), accepted(log, despite="unknown_product"), accepted(log))
         loads, _ = in_parallel(
             spark,
-            lambda: outputs.warehouse.load(Star(*scratch.keep_all(*batch)), dates[-1]),
+            lambda: outputs.warehouse.load(Star(*scratch.keep_all(*batch)), *dates),
             lambda: outputs.quarantine.write(dates, **{CATALOG.name: rejected(catalog), LOG.name: rejected(log)}),
         )
     return RunReport(loads, outputs.check_warehouse(dates[-1]))

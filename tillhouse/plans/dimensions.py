@@ -9,21 +9,26 @@ from tillhouse.operators.batches import customers_of, winners
 from tillhouse.operators.cleaning import loadable
 from tillhouse.operators.frames import distinct_dates
 from tillhouse.quality.keys import require_unique_key
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import CATALOG, ID_LENGTH, LOG
 from tillhouse.storage.quarantine import Quarantine
-from tillhouse.storage.warehouse import LoadCounts, WarehouseTable
+from tillhouse.storage.warehouse import LoadCounts, PreparedLoad, WarehouseTable
 
 
 def load_products(raw_catalog: DataFrame, products: WarehouseTable) -> LoadCounts:
     """Overwrite each product with its last loadable catalog row, and add the new ones.
 
-    A repeated product would count its sales twice in every report, so the merged keys are verified before the
-    caller can release them.
+    A repeated product would count its sales twice in every report. The batch has one row per id, so the merged
+    keys are unique if the stored ones are, and that is verified before anything is written.
     """
-    counts = products.upsert(winners(loadable(raw_catalog, CATALOG), "product_id"))
-    require_unique_key(products.read(), products.spec)
-    return counts
+    batch = winners(loadable(raw_catalog, CATALOG), "product_id")
+    with scratch_space(batch.sparkSession) as scratch:
+        load, _ = in_parallel(
+            batch.sparkSession,
+            lambda: PreparedLoad(products, scratch.keep(batch), scratch),
+            lambda: require_unique_key(products.read(), products.spec),
+        )
+        return load.commit()
 
 
 def add_customers(raw_log: DataFrame, customers: WarehouseTable) -> LoadCounts:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
+from tillhouse.functions.dates import among_dates
 from tillhouse.operators.batches import delivered_on, delivery_dates, offered_rows
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import Deliveries, Star
@@ -22,25 +23,25 @@ def resume_loads(
     stop_before: Callable[[date, str], bool] = lambda day, step: False,
     on_release: Callable[[date], object] = lambda day: None,
 ) -> None:
-    """Load, one by one, the deliveries that are newer than what the ledger shows for any table.
+    """Load, one by one, the deliveries that the ledger does not show for every table, late ones included.
 
     A delivery takes two steps, ``DIMENSIONS`` and ``FACTS``. ``stop_before`` is asked before each, which
     lets a run end with its maintenance window. ``on_release`` hears of each delivery that readers can see.
     """
     # The last run may have been lost between its final commit and the release.
     warehouse.release()
-    progress = [table.loaded_through() for table in warehouse.tables]
-    dates = [day for day in delivery_dates(raw) if day > min(progress)]
+    progress = [table.loaded_days() for table in warehouse.tables]
+    dates = sorted(set(delivery_dates(raw)) - set.intersection(*progress))
     if not dates:
         return
     with scratch_space(warehouse.spark) as scratch:
         offered = scratch.keep_all(*offered_rows(delivered_on(raw, dates), "batch_date"))
-        pending = Star(*(rows.where(f"batch_date > DATE '{day}'") for rows, day in zip(offered, progress)))
-        *dimensions, facts = zip(warehouse.prepare(pending, scratch, per_delivery=True), progress)
+        pending = Star(*(rows.where(~among_dates("batch_date", done)) for rows, done in zip(offered, progress)))
+        *dimensions, facts = zip(warehouse.prepare(pending, scratch, dates, per_delivery=True), progress)
         for day in dates:
             for step, loads in ((DIMENSIONS, dimensions), (FACTS, [facts])):
                 if stop_before(day, step):
                     return
-                in_parallel(warehouse.spark, *(partial(load.commit, day) for load, done in loads if done < day))
+                in_parallel(warehouse.spark, *(partial(load.commit, day) for load, done in loads if day not in done))
             warehouse.release()
             on_release(day)

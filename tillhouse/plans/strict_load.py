@@ -47,7 +47,7 @@ def load_strictly(raw: Deliveries, warehouse: Warehouse, dates: Collection[date]
         refusals = _refusals(raw, products, log, dates)
         outcomes = {day: refusals.get(day, LOADED) for day in sorted(dates)}
         sound = [day for day in outcomes if day not in refusals]
-        loads = warehouse.prepare(_batches(products, log, sound), scratch, per_delivery=True) if sound else []
+        loads = warehouse.prepare(_batches(products, log, sound), scratch, sound, per_delivery=True) if sound else []
         journal = _outcome_journal(warehouse)
         for day, outcome in outcomes.items():
             if outcome == LOADED:

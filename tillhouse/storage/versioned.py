@@ -1,7 +1,7 @@
 """Parquet tables that are updated by writing new folders and then pointing to them.
 
 Spark cannot overwrite a table that it is reading, and an overwrite that fails halfway loses data. Here a
-write only ever adds folders, and one journal entry then names the folder that holds each partition. Readers
+write only ever adds folders, and one journal entry then names the folders that hold each partition. Readers
 see the table wholly before or wholly after a write, a failed write changes nothing, and partitions that a
 write does not concern keep their files.
 """
@@ -19,9 +19,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.filesystem import FileSystem, literal_path
 from tillhouse.operators.frames import empty_frame, union_all
-from tillhouse.schemas import DATE, INT
+from tillhouse.schemas import DATE
 from tillhouse.storage.journal import Journal
 
+# By partition value, which is empty for an unpartitioned table, the folders of its writes in their order.
+Folders = Mapping[str, Sequence[str]]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -35,10 +38,6 @@ class Partitioning:
     def by_month(cls, name: str, time_column: str) -> Partitioning:
         return cls(name, DATE, f"trunc(CAST({time_column} AS DATE), 'month')")
 
-    @classmethod
-    def by_hash(cls, key: str, buckets: int) -> Partitioning:
-        return cls("bucket", INT, f"int(pmod(xxhash64({key}), {buckets}))")
-
     def column(self) -> Column:
         return F.expr(self.expression)
 
@@ -53,10 +52,10 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its ``folders`` by partition value, or the outside ``source`` that it adopted."""
+    """One state of a table: its ``folders`` by partition value, and any outside ``source`` that it adopted."""
 
     number: int = 0
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     source: str | None = None
     note: Mapping[str, Any] = field(default_factory=dict)
 
@@ -80,19 +79,18 @@ class VersionedTable:
     def read(self, version: Version | None = None, partitions: Collection[Any] | None = None) -> DataFrame:
         """A version's rows, all or those of some partitions. The frame is unaffected by later writes."""
         version = version or self.version()
-        if version.source:
-            return self._read_source(version.source, partitions)
         wanted = version.folders if partitions is None else {str(value) for value in partitions}
-        paths = [f"{self._data}/{folder}" for value, folder in version.folders.items() if value in wanted]
+        paths = [f"{self._data}/{folder}" for value in sorted(wanted) for folder in version.folders.get(value, ())]
         derived = [StructField(self.partitioning.name, self.partitioning.type)] if self.partitioning else []
         schema = StructType([*self.schema, *derived])
-        if not paths:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*map(literal_path, paths)).drop("write_id")
+        parts = [self._read_source(version.source, partitions)] if version.source else []
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", self._data)
+            parts.append(reader.parquet(*map(literal_path, paths)).drop("write_id"))
+        return union_all(parts) if parts else empty_frame(self.spark, schema)
 
     def adopt(self, source: str, **note: Any) -> None:
-        """Start from existing Parquet data without copying it. It is never changed; the first write moves on."""
+        """Start from existing Parquet data without copying it. It is never changed; the first rewrite moves on."""
         base = self.version()
         self._commit(base, {}, note, self._store.qualified(source))
 
@@ -108,20 +106,19 @@ class VersionedTable:
         """Commit ``base`` with new content for the given partitions, or for the whole table.
 
         The content is ``rows`` and any ``carried`` ones. Those come from ``read`` without a shuffle, so they are
-        still grouped by partition and go straight from file to file.
+        still grouped by partition and go straight from file to file. Rows of other partitions are added to those,
+        so replacing no partition at all appends, and copies nothing.
         """
-        loose, grouped, kept = [rows], [], {}
+        loose, grouped, kept, source = [rows], [], {}, None
         if carried is not None:
             (loose if base.source else grouped).append(carried)
-        if partitions is not None and base.source:
+        if partitions and base.source:
             loose.append(self.read(base).where(~self.partitioning.among(partitions)))
         elif partitions is not None:
-            replaced = {str(value) for value in partitions}
-            kept = {value: folder for value, folder in base.folders.items() if value not in replaced}
-        written = self._write(loose, grouped)
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows fall in partitions that are not being replaced: {strays}")
-        return self._commit(base, kept | written, note)
+            replaced, source = {str(value) for value in partitions}, base.source
+            kept = {value: folders for value, folders in base.folders.items() if value not in replaced}
+        written = {value: [*kept.get(value, ()), folder] for value, folder in self._write(loose, grouped).items()}
+        return self._commit(base, kept | written, note, source)
 
     def annotate(self, base: Version, **note: Any) -> Version:
         """Commit the same data under a new note."""
@@ -130,7 +127,7 @@ class VersionedTable:
     def unused_folders(self, oldest_needed: int) -> list[str]:
         """Folders of failed writes, and those that only versions before ``oldest_needed`` use."""
         kept = map(self.version, range(oldest_needed, self.journal.last_number() + 1))
-        needed = {folder for version in kept for folder in version.folders.values()}
+        needed = {folder for version in kept for folders in version.folders.values() for folder in folders}
         written = self._store.find(self._data, "write_id=*/*=*" if self.partitioning else "write_id=*")
         return [f"{self._data}/{folder}" for folder in written if folder not in needed]
 
@@ -142,7 +139,7 @@ class VersionedTable:
         return rows if partitions is None else rows.where(self.partitioning.among(partitions))
 
     def _write(self, loose: Sequence[DataFrame], grouped: Sequence[DataFrame]) -> dict[str, str]:
-        """Write new folders and return them by partition value, which is empty for an unpartitioned table."""
+        """Write new folders and return them by partition value."""
         write = f"write_id=w{uuid.uuid4().hex}"
         if not self.partitioning:
             union_all([*loose, *grouped]).select(*self.schema.names).write.parquet(f"{self._data}/{write}")
@@ -155,9 +152,7 @@ class VersionedTable:
         content.write.partitionBy(name).parquet(f"{self._data}/{write}")
         return {folder.rpartition("=")[2]: folder for folder in self._store.find(self._data, f"{write}/{name}=*")}
 
-    def _commit(
-        self, base: Version, folders: Mapping[str, str], note: Mapping[str, Any], source: str | None = None
-    ) -> Version:
+    def _commit(self, base: Version, folders: Folders, note: Mapping[str, Any], source: str | None = None) -> Version:
         version = Version(base.number + 1, folders, source, note)
         self.journal.append(asdict(version), after=base.number)
         return version
