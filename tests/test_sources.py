@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -12,8 +13,8 @@ from tillhouse.errors import MissingInputError
 from tillhouse.queries.files import read_catalog_csv
 from tillhouse.schemas import FILE_ARCHIVE
 from tillhouse.session import default_settings
-from tillhouse.sources.archive import unpack
-from tillhouse.sources.catalog_csv import decode_catalog, scan_catalog
+from tillhouse.sources.archive import unpack, with_file_id
+from tillhouse.sources.catalog_csv import scan_catalog
 from tillhouse.sources.files import broken_files, good_records, require_files
 from tillhouse.sources.log_json import decode_log, scan_log, scan_log_lines
 
@@ -24,13 +25,17 @@ def decoded(spark, decode, *texts):
     return decode(frame(spark, enumerate(texts), "file int, file_text string"))
 
 
-@pytest.fixture(params=["whole", "split"])
-def either_way(request, spark, monkeypatch):
-    """Runs a test with files read whole, and again with all but the tiniest cut into blocks like large ones."""
-    settings = {}
-    if request.param == "split":
-        monkeypatch.setattr("tillhouse.sources.files.LARGE_FILE_BYTES", 20)
-        settings["spark.sql.files.maxPartitionBytes"] = "100"
+def scanned_texts(spark, scan, folder, *texts):
+    """The scan of one file per text, with each file's number in place of its path."""
+    for number, text in enumerate(texts):
+        (folder / f"{number}_part [1]").write_bytes(text.encode())
+    return with_file_id(scan(spark, str(folder)))
+
+
+@pytest.fixture(params=["one_block", "many_blocks"])
+def either_way(request, spark):
+    """Runs a test with each file in one block, and again with all but the tiniest cut up like large ones."""
+    settings = {"spark.sql.files.maxPartitionBytes": "150"} if request.param == "many_blocks" else {}
     with default_settings(spark, settings):
         yield
 
@@ -47,18 +52,35 @@ def test_catalog_files_read_as_in_plain_python(spark, request, tables):
     assert_same_rows(read_catalog_csv(spark, data_dir).collect(), expected)
 
 
-def test_catalog_fields_survive_unchanged(spark):
+def test_catalog_fields_survive_unchanged(spark, tmp_path):
     text = '\ufeff"price",category,product_name,product_id\r\n\r\n1,"NA"," a\r\n""b"",\\",007\n2,12" wide\n \n'
-    assert rows_of(good_records(decoded(spark, decode_catalog, text)).drop("file")) == [
+    assert rows_of(good_records(scanned_texts(spark, scan_catalog, tmp_path, text)).drop("file_id")) == [
         (None, None, None, " "),
         (None, None, '12" wide', "2"),
         ("007", ' a\r\n"b",\\', None, "1"),
     ]
 
 
-def test_a_very_long_field_is_read_whole(spark):
+@pytest.mark.usefixtures("either_way")
+def test_stray_quotes_and_quoted_line_breaks_read_alike_in_any_block_layout(spark, tmp_path):
+    draw = Random(0)
+    names = ["plain", '12" wide', '1" by 2"', '"a\nb"', '"\n,""\n\n"",\n"', '"' + "long,\n" * 60 + '"', '","']
+    bodies = [[f"P{n},{names[n in strays]},c,1" for n in range(60)] for strays in ([10], [10, 40])]
+    bodies += [[f"P{n},{draw.choice(names)},c,{draw.choice(names)}" for n in range(25)] for _ in range(3)]
+    texts = ["\n".join([HEADER, *body]) for body in bodies]
+    never_closed = texts[0].replace('12" wide', '"12 wide')
+
+    scanned = scanned_texts(spark, scan_catalog, tmp_path, *texts, never_closed)
+
+    expected = [(number, *record) for number, text in enumerate(texts) for record in brute_force.catalog_records(text)]
+    assert len(expected) == sum(map(len, bodies))
+    assert_same_rows(good_records(scanned).collect(), expected)
+    assert rows_of(scanned.where("problem IS NOT NULL"), "file_id", "problem") == [(len(texts), "unclosed_quote")]
+
+
+def test_a_very_long_field_is_read_whole(spark, tmp_path):
     name = 'a""b,\n' * 200_000
-    records = good_records(decoded(spark, decode_catalog, f'{HEADER}\nP1,"{name}",c,1\n'))
+    records = good_records(scanned_texts(spark, scan_catalog, tmp_path, f'{HEADER}\nP1,"{name}",c,1\n'))
     assert rows_of(records.selectExpr("length(product_name)", "price")) == [(1_000_000, "1")]
 
 
@@ -99,6 +121,31 @@ def test_anything_but_one_whole_array_of_objects_gives_no_records(spark):
     assert rows_of(result, "file", "problem") == [(number, "not_an_array_of_objects") for number in range(len(texts))]
 
 
+def test_a_large_log_is_cut_into_the_same_records_as_a_small_one(spark, tmp_path, monkeypatch):
+    records = [{"transaction_id": text, "till": {"a": [{}, "}"]}, "price": 1.5} for text in ('},{"', "\\", "é]", "")]
+    records += [{}, {"transaction_id": "T1", "quantity": 2}]
+    whole = json.dumps(records, ensure_ascii=False)
+    texts = [whole, json.dumps(records * 3, indent=2) + "\n", " [ ] ", "\ufeff" + whole, whole * 2, whole[1:-1]]
+    texts += [whole + end for end in "}],"] + [f'{{"sales": {whole}}}', "[{}, null]", "[{},]", "[{} {}]", "[{x}]", "}"]
+    draw = Random(0)
+    for at in draw.sample(range(len(whole)), 40):
+        texts.append(whole[:at] + draw.choice(["", *'{}[]",\\']) + whole[at + 1 :])
+    as_small = rows_of(scanned_texts(spark, scan_log, tmp_path, *texts))
+    assert sum(problem is None for _, problem, *_ in as_small) == sum(map(len, map(brute_force.log_records, texts)))
+
+    monkeypatch.setattr("tillhouse.sources.log_json.WHOLE_FILE_BYTES", 0)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        assert rows_of(scanned_texts(spark, scan_log, tmp_path, *texts)) == as_small
+
+
+def test_crafted_text_passes_neither_for_a_whole_array_nor_for_a_number(spark):
+    texts = ['[],[{"transaction_id":"end of payload"}]] junk', '[{"price": "\\"Infinity\\"", "quantity": null}]']
+    assert rows_of(decoded(spark, decode_log, *texts), "file", "problem", "price", "quantity") == [
+        (0, "not_an_array_of_objects", None, None),
+        (1, None, '"Infinity"', None),
+    ]
+
+
 def test_log_members_are_matched_by_exact_name(spark):
     text = '[{"timestamp": "x", "price": 1e999, "customer_id": 12, "Product_ID": "P1", "transaction_id": "\\u00e9"}]'
     assert rows_of(good_records(decoded(spark, decode_log, text))) == [(0, "é", "12", None, None, "Infinity", "x")]

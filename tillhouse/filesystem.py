@@ -9,12 +9,14 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = r"[\\\[\]{}*?]"
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars for a pattern."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 class FileSystem:

@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import TillhouseError
 from tillhouse.filesystem import FileSystem, literal_path
 
+# Writes rows as an intermediate table and returns a frame that reads it: ``materialize`` or ``Scratch.keep``.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder. A session on one machine falls back to a temporary one."""
@@ -43,6 +46,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, root: str | None, name: str) -> str:
+    """``<root>/<name>``, or without a root an unused path in the shared working folder."""
+    return f"{root}/{name}" if root else new_folder(spark, name)
+
+
 def materialize(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a frame that reads it, cutting their lineage."""
     spark = rows.sparkSession

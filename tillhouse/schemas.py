@@ -112,6 +112,14 @@ FACT_SALES = TableSpec(
 
 STAR_SPECS = (DIM_PRODUCTS, DIM_CUSTOMERS, FACT_SALES)
 
+REPLICA_TABLES = {"replica_products": DIM_PRODUCTS, "replica_customers": DIM_CUSTOMERS, "replica_sales": FACT_SALES}
+
+
+def replica_schema(spec: TableSpec) -> T.StructType:
+    """A table as other tools copy it: a row number and the business columns, with 64-bit integers."""
+    columns = {field.name: LONG if field.type == INT else field.type for field in spec.business_fields}
+    return struct(row_id=LONG, **columns)
+
 
 class Star(NamedTuple):
     """Rows for the three warehouse tables, in the order in which they are loaded."""

@@ -63,6 +63,9 @@ class Tables:
     def star(self) -> Star:
         return Star(self.products(), self.customers(), self.facts())
 
+    def replica(self) -> Star:
+        return Star(*(self.read(name, schemas.replica_schema(spec)) for name, spec in schemas.REPLICA_TABLES.items()))
+
     def report_requests(self) -> DataFrame:
         return self.read("report_requests", schemas.REPORT_REQUESTS)
 
