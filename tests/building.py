@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -17,6 +18,7 @@ from tillhouse import schemas
 
 TABLE_SCHEMAS = {
     **{table.name: table.schema for table in (*schemas.FEEDS, *schemas.STAR_SPECS)},
+    **{name: schemas.replica_schema(spec) for name, spec in schemas.REPLICA_TABLES.items()},
     "raw_addresses": schemas.ADDRESS_CHANGES,
     "catalog_files": schemas.FILE_ARCHIVE,
     "transaction_files": schemas.FILE_ARCHIVE,
@@ -68,3 +70,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def file_states(folder: Path | str) -> dict[str, int]:
     """Every file under a folder with its time of modification."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block, any job that opens one of the files fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

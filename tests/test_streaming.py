@@ -2,19 +2,24 @@
 
 import json
 import os
+import uuid
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.building import logged, rows_of
+from tests.building import fact, listing, logged, rows_of, to_table, unreadable
 from tests.comparing import assert_matches_sql
 from tillhouse.operators.batches import loadable_sales
 from tillhouse.quality.keys import orphan_keys
 from tillhouse.queries.plain_sql import plain_sql
-from tillhouse.sources.files import stream_folder
-from tillhouse.sources.tables import Tables
+from tillhouse.schemas import FACT_SALES, LOG
+from tillhouse.sources.log_json import stream_log
+from tillhouse.sources.tables import Tables, stream_table
 from tillhouse.streaming import ingest, live_reports, monitors
 from tillhouse.streaming.replay import record_table, replay
 
@@ -79,7 +84,47 @@ def test_the_continuous_load_keeps_the_newest_version_its_keys_and_its_rejects(s
     assert finished.quarantine.read().count() + loadable_sales(tables.deliveries()).count() == tables.log().count()
 
 
-def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path):
+def deliver(job, tmp_path, rows, schema):
+    """Land the rows as one new file and let the job catch up. Returns how many rows it wrote to its tables."""
+    (tmp_path / "landing").mkdir(exist_ok=True)
+    pq.write_table(to_table(rows, schema), tmp_path / f"landing/{uuid.uuid4()}.parquet")
+    before = set(Path(job.folder).rglob("*.parquet"))
+    job.catch_up(stream_table(job.spark, f"{tmp_path}/landing", schema))
+    return sum(pq.read_metadata(path).num_rows for path in set(Path(job.folder).rglob("*.parquet")) - before)
+
+
+def test_a_small_increment_of_the_load_opens_and_copies_only_the_month_it_corrects(spark, tables_of, tmp_path):
+    history = [fact(at="2025-01-15") for _ in range(2000)] + [fact("T1", at="2025-02-15")]
+    stored = tables_of(fact_sales=history, dim_customers=[(f"C{n}",) for n in range(2000)], raw_products=[listing()])
+    job = ingest.ContinuousLoad(spark, f"{tmp_path}/job", stored.catalog())
+    job.warehouse.adopt(stored).facts.rewrite()
+    deliver(job, tmp_path, [logged("T2")], LOG.schema)
+    with unreadable(tmp_path.rglob("sale_month=2025-01-01/*.parquet")):
+        arrivals = [logged("T1", quantity="7", at="2025-02-16"), logged("T3", "newcomer", at="2025-01-20")]
+        assert deliver(job, tmp_path, arrivals, LOG.schema) == 3
+    assert job.result().agg(F.count("*"), F.sum("quantity")).first() == (2003, 2009)
+
+
+def test_a_small_increment_of_daily_units_opens_only_the_month_it_corrects(spark, tmp_path):
+    job = live_reports.DailyQuantity(spark, f"{tmp_path}/job")
+    deliver(job, tmp_path, [logged(f"H{n}", at="2025-01-15") for n in range(2000)] + [logged("T1")], LOG.schema)
+    with unreadable(tmp_path.rglob("month=2025-01-01/*/*.parquet")):
+        arrivals = [logged("H0", at="2025-01-15"), logged("T2", at="2025-01-15"), logged("T1", at="2025-06-30")]
+        assert deliver(job, tmp_path, arrivals, LOG.schema) < 10
+    assert rows_of(job.result()) == [(date(2025, 1, 15), 2001, 2001), (date(2025, 6, 30), 1, 1)]
+
+
+def test_a_small_increment_of_order_values_writes_only_its_customers(spark, tables_of, tmp_path):
+    customers = tables_of(dim_customers=[(f"C{n}",) for n in range(2000)]).customers()
+    job = live_reports.CustomerOrderValue(spark, f"{tmp_path}/job", customers)
+    deliver(job, tmp_path, [fact(customer=f"C{n}") for n in range(2000)], FACT_SALES.schema)
+    with unreadable(tmp_path.glob("job/**/*.parquet")):
+        assert deliver(job, tmp_path, [fact(None, f"C{n}", price=20.0) for n in range(100)], FACT_SALES.schema) == 100
+    assert rows_of(job.result().groupBy("avg_order_value").count()) == [(10, 1900), (15, 100)]
+
+
+def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.log_json.WHOLE_FILE_BYTES", 500)
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -88,8 +133,8 @@ def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path
         (tmp_path / "upload").rename(landing / name)
 
     text = json.dumps([dict(zip(brute_force.LOG_MEMBERS, logged()[2:]))])
-    job = ingest.LogFileIngest(spark, f"{tmp_path}/job", str(landing))
-    running = job.start(stream_folder(spark, str(landing), files_per_increment=2), every="100 milliseconds")
+    job = ingest.LogFileIngest(spark, f"{tmp_path}/job")
+    running = job.start(stream_log(spark, str(landing), files_per_increment=2), every="100 milliseconds")
     try:
         # The cut and the empty file are made up for the test.
         first = {"a[1].json": text, "b[1].json": text, "cut.json": text[:-1]}
@@ -100,9 +145,9 @@ def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path
     finally:
         running.stop()
     # A file that was written long ago and is only now moved into place.
-    land("c.json", text)
+    land("c.json", text + " " * 500)
     os.utime(landing / "c.json", (0, 0))
-    job.catch_up(stream_folder(spark, str(landing)))
+    job.catch_up(stream_log(spark, str(landing)))
 
     assert [Path(path).name for (path,) in rows_of(job.result(), "file_path")] == ["a[1].json", "b[1].json", "c.json"]
     assert [Path(path).name for path, _ in rows_of(job.quarantine.read())] == ["cut.json", "zero.json"]

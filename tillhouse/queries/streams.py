@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime import new_folder
+from tillhouse.runtime import output_folder
 from tillhouse.sources.archive import with_file_id
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.ingest import ContinuousLoad, LogFileIngest, SalesMatcher, TransactionDeduplicator
@@ -21,68 +21,68 @@ _BY_DELIVERY = "unix_date(batch_date)"
 _BY_LOAD_DAY = "unix_date(CAST(coalesce(created_at, sold_at) AS DATE))"
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The fact table after upserting the log as it arrives."""
     tables = Tables(spark, data_dir)
-    job = ContinuousLoad(spark, new_folder(spark, "continuous-load"), tables.catalog())
+    job = ContinuousLoad(spark, output_folder(spark, output_root, "continuous-load"), tables.catalog())
     job.warehouse.adopt(tables)
     return replay(job, record_table(tables.log(), _BY_DELIVERY))
 
 
-def stream_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_files(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The clean records of the log files, picked up from a landing folder as they arrive."""
     files = record_files(Tables(spark, data_dir).log_archive())
-    return with_file_id(replay(LogFileIngest(spark, new_folder(spark, "log-ingest"), files.landing), files))
+    return with_file_id(replay(LogFileIngest(spark, output_folder(spark, output_root, "log-ingest")), files))
 
 
-def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_transactions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each distinct clean transaction once, across all deliveries."""
-    job = TransactionDeduplicator(spark, new_folder(spark, "distinct-transactions"))
+    job = TransactionDeduplicator(spark, output_folder(spark, output_root, "distinct-transactions"))
     return replay(job, record_table(Tables(spark, data_dir).log(), _BY_DELIVERY))
 
 
-def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_sales(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Transactions matched to catalog rows. Catalogs are replayed newest first, so both sides have to wait."""
-    tables, job = Tables(spark, data_dir), SalesMatcher(spark, new_folder(spark, "matched-sales"))
+    tables, job = Tables(spark, data_dir), SalesMatcher(spark, output_folder(spark, output_root, "matched-sales"))
     catalogs = record_table(tables.catalog(), f"-{_BY_DELIVERY}")
     return replay(job, catalogs, record_table(tables.log(), _BY_DELIVERY))
 
 
-def stream_daily_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_quantity(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Orders and units per day from the raw log, with corrections taken into account."""
-    job = DailyQuantity(spark, new_folder(spark, "daily-quantity"))
+    job = DailyQuantity(spark, output_folder(spark, output_root, "daily-quantity"))
     return replay(job, record_table(Tables(spark, data_dir).log(), _BY_DELIVERY))
 
 
-def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Revenue per category and hour from the stream of facts."""
     tables = Tables(spark, data_dir)
-    job = HourlyCategoryRevenue(spark, new_folder(spark, "hourly-revenue"), tables.products())
+    job = HourlyCategoryRevenue(spark, output_folder(spark, output_root, "hourly-revenue"), tables.products())
     return replay(job, record_table(tables.facts(), _BY_LOAD_DAY))
 
 
-def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_products(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The ten best sellers of every seven-day window from the stream of facts."""
     tables = Tables(spark, data_dir)
-    job = SlidingBestSellers(spark, new_folder(spark, "sliding-best-sellers"), tables.products())
+    job = SlidingBestSellers(spark, output_folder(spark, output_root, "sliding-best-sellers"), tables.products())
     return replay(job, record_table(tables.facts(), _BY_LOAD_DAY))
 
 
-def stream_customer_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_order_value(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Each customer's average order value and latest order from the stream of facts."""
     tables = Tables(spark, data_dir)
-    job = CustomerOrderValue(spark, new_folder(spark, "customer-order-value"), tables.customers())
+    job = CustomerOrderValue(spark, output_folder(spark, output_root, "customer-order-value"), tables.customers())
     return replay(job, record_table(tables.facts(), _BY_LOAD_DAY))
 
 
-def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_changes(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """An event for every change of a list price in the arriving catalogs."""
     tables = Tables(spark, data_dir)
-    job = PriceChangeMonitor(spark, new_folder(spark, "price-changes"), tables.products())
+    job = PriceChangeMonitor(spark, output_folder(spark, output_root, "price-changes"), tables.products())
     return replay(job, record_table(tables.catalog(), _BY_DELIVERY))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Null and value checks of each delivery's log as it arrives."""
-    job = QualityMonitor(spark, new_folder(spark, "quality-monitor"))
+    job = QualityMonitor(spark, output_folder(spark, output_root, "quality-monitor"))
     return replay(job, record_table(Tables(spark, data_dir).log(), _BY_DELIVERY))

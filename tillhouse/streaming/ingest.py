@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import among_dates
+from tillhouse.filesystem import FileSystem, literal_path
+from tillhouse.functions.dates import SALE_MONTH, among_dates, month_of
 from tillhouse.operators.batches import customers_of, winners
 from tillhouse.operators.cleaning import accepted, clean_rows, flag_unknown_products, loadable, rejected, screen
 from tillhouse.operators.frames import distinct_dates, union_all
@@ -17,10 +19,11 @@ from tillhouse.operators.joins import enrich_sales
 from tillhouse.plans.dimensions import load_products
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import CATALOG, CLEAN_TRANSACTIONS, DATE, FACT_SALES, LOG, LONG, STRING, Feed, Field, struct
-from tillhouse.sources.files import broken_files, empty_files, good_records
-from tillhouse.sources.log_json import decode_log
+from tillhouse.sources.files import broken_files, good_records, never_read, path_of
+from tillhouse.sources.log_json import decode_log_files
+from tillhouse.sources.tables import stream_table
 from tillhouse.storage.warehouse import PreparedLoad, Warehouse
-from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.job import STATE_ON_DISK, StreamJob
 from tillhouse.streaming.sinks import AppendTable
 
 # The fact table with the delivery and record that each row came from, so that an older one cannot replace it.
@@ -28,15 +31,12 @@ VERSIONED_FACTS = replace(
     FACT_SALES, version_fields=(Field("source_batch_date", DATE), Field("source_record_no", LONG))
 )
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class LogFileIngest(StreamJob):
-    """Appends the clean records of each JSON log file under ``landing`` once, and lists the broken files."""
+    """Appends the clean records of each file of ``stream_log`` once, and lists the broken files."""
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._landing = landing
         schema = StructType([*struct(file_path=STRING), *CLEAN_TRANSACTIONS])
         self._records = AppendTable(spark, f"{folder}/transactions", schema)
         self.quarantine = AppendTable(spark, f"{folder}/broken_files", struct(file_path=STRING, problem=STRING))
@@ -47,24 +47,32 @@ class LogFileIngest(StreamJob):
         return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return decode_log(files)
+        return files
 
-    def absorb(self, rows: DataFrame, increment: int) -> None:
+    def absorb(self, files: DataFrame, increment: int) -> None:
         with scratch_space(self.spark) as scratch:
-            decoded = scratch.keep(rows)
+            decoded = scratch.keep(decode_log_files(files, scratch.keep))
+            broken = broken_files(decoded).union(never_read(self._listed_for(increment), files))
             in_parallel(
                 self.spark,
                 lambda: self._records.append(clean_rows(screen(good_records(decoded), LOG)), increment),
-                lambda: self._set_aside(broken_files(decoded), increment),
+                lambda: self.quarantine.append(broken, increment),
             )
 
     def result(self) -> DataFrame:
         return self._records.read()
 
-    def _set_aside(self, broken: DataFrame, increment: int) -> None:
-        known = self.quarantine.read_before(increment)
-        newly_empty = empty_files(self.spark, self._landing).join(known, "file_path", "left_anti")
-        self.quarantine.append(broken.unionByName(newly_empty), increment)
+    def _listed_for(self, increment: int) -> DataFrame:
+        """The ``file_path`` of every file of an increment, empty ones too, from the source's log in the checkpoint."""
+        store = FileSystem(self.spark, self.checkpoint)
+
+        def last_entry(number: int) -> int:
+            return json.loads(store.read_text(f"{self.checkpoint}/offsets/{number}").splitlines()[-1])["logOffset"]
+
+        entries = range(last_entry(increment - 1) + 1 if increment else 0, last_entry(increment) + 1)
+        logs = [f"{literal_path(self.checkpoint)}/sources/0/{entry}{{,.compact}}" for entry in entries]
+        listed = self.spark.read.json(logs, "path STRING, batchId BIGINT").where(f"batchId >= {entries.start}")
+        return listed.select(path_of(F.col("path"))).distinct()
 
 
 class TransactionDeduplicator(StreamJob):
@@ -78,10 +86,7 @@ class TransactionDeduplicator(StreamJob):
 
     def preferred_settings(self) -> Mapping[str, str]:
         # The records seen are never forgotten, so they belong on disk rather than on the heap.
-        return {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
+        return STATE_ON_DISK
 
     def prepare(self, log: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregation merges copies before the shuffle. The time is that of the
@@ -142,9 +147,13 @@ class SalesMatcher(StreamJob):
 class ContinuousLoad(StreamJob):
     """Upserts sales into the warehouse under the job's folder as log records arrive, in any order.
 
-    ``catalog`` holds the raw catalogs of the deliveries that the log will bring.
+    ``catalog`` holds the raw catalogs of the deliveries that the log will bring. The state store remembers the
+    months in which each id has been sold, starting with the stored facts, so an increment reads only the months
+    that its known ids may lie in. New sales and customers are appended. No other job may write these facts.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame):
         super().__init__(spark, folder)
         self._catalog = catalog
@@ -152,12 +161,24 @@ class ContinuousLoad(StreamJob):
         self.warehouse = Warehouse(spark, f"{folder}/warehouse", VERSIONED_FACTS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", StructType([*LOG.schema, *struct(reason=STRING)]))
 
+    def preferred_settings(self) -> Mapping[str, str]:
+        return STATE_ON_DISK
+
     def prepare(self, log: DataFrame) -> DataFrame:
-        return screen(log, LOG)
+        """The screened records, and for each of their ids that is not new a row with its ``months``."""
+        screened = screen(log, LOG)
+        # The time is that of the increment, also when it is repeated. Stored facts were seen long before.
+        sightings = accepted(screened).select(LOG.key, month_of().alias(SALE_MONTH), F.now().alias("seen_at"))
+        places = sightings.union(self._stored_places().withColumn("seen_at", F.timestamp_seconds(F.lit(0))))
+        months = F.when(F.expr("min(seen_at) < max(seen_at)"), F.collect_set(SALE_MONTH))
+        known = places.groupBy(LOG.key).agg(months.alias("months"))
+        return union_all([screened, known.select("months").where("months IS NOT NULL")])
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         with scratch_space(self.spark) as scratch:
-            arrived = scratch.keep(rows)
+            rows = scratch.keep(rows)
+            arrived = rows.where("months IS NULL").drop("months")
+            months = distinct_dates(rows.select(F.explode("months").alias(SALE_MONTH)), SALE_MONTH)
             catalogs = self._catalog.where(among_dates("batch_date", distinct_dates(arrived)))
             log = scratch.keep(flag_unknown_products(arrived, loadable(catalogs, CATALOG)))
             sales = winners(accepted(log), "transaction_id").withColumnsRenamed(
@@ -165,7 +186,7 @@ class ContinuousLoad(StreamJob):
             )
             facts, *_ = in_parallel(
                 self.spark,
-                lambda: PreparedLoad(self.warehouse.facts, sales, scratch),
+                lambda: PreparedLoad(self.warehouse.facts, sales, scratch, months=months),
                 self._load_catalog_once,
                 lambda: self.warehouse.customers.upsert(customers_of(accepted(log, despite="unknown_product"))),
                 lambda: self.quarantine.append(rejected(log), increment),
@@ -176,6 +197,15 @@ class ContinuousLoad(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.snapshot().facts.select(*FACT_SALES.business_columns, "source_batch_date")
 
+    def _stored_places(self) -> DataFrame:
+        """A stream that brings, once, the id and month of each fact stored when the checkpoint was begun."""
+        folder, store = f"{self.checkpoint}/stored_places", FileSystem(self.spark, self.checkpoint)
+        if not store.exists(folder):
+            with store.temporary_folder(self.checkpoint) as draft:
+                self.warehouse.facts.files.read().select(LOG.key, SALE_MONTH).write.parquet(f"{draft}/places")
+                store.move(f"{draft}/places", folder)
+        return stream_table(self.spark, folder, struct(**{LOG.key: STRING, SALE_MONTH: DATE}))
+
     def _load_catalog_once(self) -> None:
         if not self._catalog_loaded:
             load_products(self._catalog, self.warehouse.products)

@@ -1,7 +1,8 @@
 """What all stream jobs share.
 
-No record is ever too late, so no watermark can bound a job's state. Jobs whose state would only repeat their
-output therefore keep it in their stored tables, where old months cost nothing until a record touches them.
+No record is ever too late, so no watermark can bound a job's state. State by time is therefore kept in the stored
+tables, where old months cost nothing until a record touches them. State by id is kept in Spark's state store on
+disk, which looks up only the ids that arrive.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import default_settings
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie together under one folder.
@@ -27,6 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ class StreamJob(ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts.
         with default_settings(self.spark, self.preferred_settings()):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -2,68 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import among_dates, day_of
-from tillhouse.functions.money import line_amount, money_sum
+from tillhouse.functions.money import money_mean, money_sum
 from tillhouse.operators.cleaning import loadable
 from tillhouse.operators.frames import distinct_dates, union_all
-from tillhouse.operators.joins import narrow_to, with_product
+from tillhouse.operators.joins import with_product
 from tillhouse.operators.ranking import top_k_per_group
-from tillhouse.operators.versions import latest
 from tillhouse.reports.dashboard import BEST_SELLERS, best_selling_first
-from tillhouse.runtime import scratch_space
+from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INT, LOG, LONG, STRING, TIME, struct
 from tillhouse.storage.versioned import Partitioning
-from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.sinks import AppendTable, RunningTable
+from tillhouse.streaming.job import STATE_ON_DISK, StreamJob
+from tillhouse.streaming.sinks import DatedLog, KeyedTable, RunningTable
+
+_COUNTS = ("order_count", "total_quantity")
 
 
 class DailyQuantity(StreamJob):
-    """Orders and units per day from the raw log. A correction takes back what its sale counted before."""
+    """Orders and units per day from the raw log. A correction takes back what its sale counted before.
+
+    The state store holds each sale's winning version, so new and resent sales read nothing else. Only a corrected
+    one looks up its earlier postings, on the days that its versions name.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        posting = struct(transaction_id=STRING, batch_date=DATE, record_no=LONG, sale_date=DATE, quantity=INT, sign=INT)
-        self._postings = AppendTable(spark, f"{folder}/postings", posting)
         day = struct(sale_date=DATE, order_count=LONG, total_quantity=LONG)
+        posting = StructType([*struct(transaction_id=STRING), *day])
+        self._postings = DatedLog(spark, f"{folder}/postings", posting, "sale_date")
         self._days = RunningTable(spark, f"{folder}/days", day)
 
+    def preferred_settings(self) -> Mapping[str, str]:
+        return STATE_ON_DISK
+
     def prepare(self, log: DataFrame) -> DataFrame:
-        return loadable(log, LOG).select("transaction_id", *ARRIVAL_ORDER, day_of().alias("sale_date"), "quantity")
+        # The time is that of the increment, also when it is repeated.
+        sale = F.struct(day_of().alias("sale_date"), F.col("quantity").cast("long").alias("total_quantity"))
+        versions = loadable(log, LOG).withColumns({"sale": sale, "seen_at": F.current_timestamp()})
+        return versions.groupBy("transaction_id").agg(
+            F.max_by("sale", F.struct(*ARRIVAL_ORDER)).alias("winner"),
+            F.collect_set("sale.sale_date").alias("days"),
+            F.expr("min(seen_at) = max(seen_at) AS is_new"),
+            F.expr("min(sale) != max(sale) AS is_corrected"),
+        )
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        if self._days.has_absorbed(increment):
-            return
         with scratch_space(self.spark) as scratch:
-            arrived = scratch.keep(latest(rows, "transaction_id"))
-            self._postings.append(_postings(arrived, self._postings.read_before(increment)), increment)
-        changes = self._postings.read_numbered().where(f"increment = {increment}").selectExpr(
-            "sale_date", "sign AS order_count", "sign * quantity AS total_quantity"
-        )
-        self._days.fold(increment, changes, order_count=F.sum("order_count"), total_quantity=F.sum("total_quantity"))
+            sales = scratch.keep(rows.where("is_new OR is_corrected"))
+            corrected = sales.where("NOT is_new")
+            days = distinct_dates(corrected.select(F.explode("days").alias("day")), "day")
+            earlier = self._postings.read_before(increment, days).join(corrected, "transaction_id", "left_semi")
+            reversals = earlier.selectExpr("transaction_id", "sale_date", *(f"-{name} AS {name}" for name in _COUNTS))
+            both = union_all([sales.selectExpr("transaction_id", "winner.*", "1L AS order_count"), reversals])
+            net = both.groupBy("transaction_id", "sale_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            postings = scratch.keep(net.where("order_count != 0 OR total_quantity != 0"))
+            in_parallel(
+                self.spark,
+                lambda: self._postings.append(postings, increment),
+                lambda: self._days.fold(increment, postings, **{name: F.sum(name) for name in _COUNTS}),
+            )
 
     def result(self) -> DataFrame:
         return self._days.read().where("order_count > 0")
 
 
-def _postings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Sign 1 for each arrival that is its sale's newest version, and -1 for the version that it replaces."""
-    version = "struct(batch_date, record_no, sale_date, quantity)"
-    counted = latest(narrow_to(earlier.where("sign = 1"), arrived, "transaction_id"), "transaction_id")
-    return (
-        arrived.selectExpr("transaction_id", f"{version} AS new")
-        .join(counted.selectExpr("transaction_id", f"{version} AS old"), "transaction_id", "left")
-        .where("old IS NULL OR new > old")
-        .selectExpr("transaction_id", "stack(2, new, 1, old, -1) AS (version, sign)")
-        .where("version IS NOT NULL")
-        .select("transaction_id", "version.*", "sign")
-    )
-
-
 class HourlyCategoryRevenue(StreamJob):
     """Orders and revenue per category and clock hour from a stream of facts."""
 
@@ -136,42 +147,35 @@ class SlidingBestSellers(StreamJob):
 class CustomerOrderValue(StreamJob):
     """Each known customer's order count, average order value and latest order, from a stream of facts.
 
-    Customers are stored in ``buckets`` folders by hash, and an increment rewrites only those it has customers of.
-    The number must stay the same for the life of the job.
+    The state store holds each customer's running figures, and an increment writes only the customers it changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, buckets: int = 16):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self._customers = customers
-        last_order = struct(sold_at=TIME, transaction_id=STRING)
-        schema = struct(customer_id=STRING, orders=LONG, priced_orders=LONG, spend=DOUBLE, last_order=last_order)
-        self._totals = RunningTable(spark, f"{folder}/customers", schema, Partitioning.by_hash("customer_id", buckets))
+        schema = struct(
+            customer_id=STRING, order_count=LONG, avg_order_value=DOUBLE, last_sold_at=TIME, last_transaction_id=STRING
+        )
+        self._figures = KeyedTable(spark, f"{folder}/customers", schema, "customer_id")
+
+    def preferred_settings(self) -> Mapping[str, str]:
+        return STATE_ON_DISK
 
     def prepare(self, facts: DataFrame) -> DataFrame:
-        return facts.select("customer_id", line_amount().alias("amount"), "sold_at", "transaction_id")
+        last_order = F.max(F.struct("sold_at", "transaction_id"))
+        return facts.where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+            F.count("*").alias("order_count"),
+            money_mean().alias("avg_order_value"),
+            last_order["sold_at"].alias("last_sold_at"),
+            last_order["transaction_id"].alias("last_transaction_id"),
+        )
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        figures = rows.groupBy("customer_id").agg(
-            F.count("*").alias("orders"),
-            F.count("amount").alias("priced_orders"),
-            money_sum("amount").alias("spend"),
-            F.max(F.struct("sold_at", "transaction_id")).alias("last_order"),
-        )
         with scratch_space(self.spark) as scratch:
-            self._totals.fold(
-                increment,
-                scratch.keep(figures.join(self._customers, "customer_id", "left_semi")),
-                orders=F.sum("orders"),
-                priced_orders=F.sum("priced_orders"),
-                spend=money_sum("spend"),
-                last_order=F.max("last_order"),
-            )
+            self._figures.put(scratch.keep(rows), increment)
 
     def result(self) -> DataFrame:
-        return self._totals.read().selectExpr(
-            "customer_id",
-            "orders AS order_count",
-            "try_divide(spend, priced_orders) AS avg_order_value",
-            "last_order.sold_at AS last_sold_at",
-            "last_order.transaction_id AS last_transaction_id",
-        )
+        # Matching on reading spares every increment a scan of the dimension.
+        return self._figures.read().join(self._customers, "customer_id", "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.filesystem import FileSystem
 from tillhouse.runtime import new_folder
 from tillhouse.sources.archive import unpack
-from tillhouse.sources.files import stream_folder
+from tillhouse.sources.log_json import stream_log
 from tillhouse.sources.tables import stream_table
 from tillhouse.streaming.job import StreamJob
 
@@ -48,9 +48,9 @@ def record_files(archive: DataFrame, increments: int = INCREMENTS) -> Recording:
     """Unpack all files of an archive, in increments by their ids."""
     staged, landing = _new_folders(archive)
     subfolder = F.format_string("increment=%d", _increment(archive, "file_id", increments))
-    # Brackets are escaped because they slow Spark's file source down; see ``stream_folder``.
+    # Brackets are escaped because they slow Spark's file source down; see ``stream_log``.
     unpack(archive, staged, subfolder, plain=" ()")
-    return Recording(staged, landing, stream_folder(archive.sparkSession, landing), increments)
+    return Recording(staged, landing, stream_log(archive.sparkSession, landing), increments)
 
 
 def replay(job: StreamJob, *recordings: Recording) -> DataFrame:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.filesystem import FileSystem, literal_path
+from tillhouse.functions.dates import among_dates, month_of
 from tillhouse.operators.frames import empty_frame, union_all
-from tillhouse.schemas import LONG, struct
+from tillhouse.operators.versions import latest
+from tillhouse.schemas import DATE, LONG, struct
 from tillhouse.storage.versioned import Partitioning, VersionedTable
 
 
@@ -43,6 +47,60 @@ class AppendTable:
         return self.spark.read.schema(schema).parquet(literal_path(self.folder))
 
 
+@dataclass(frozen=True)
+class DatedLog:
+    """An append-only table by month of ``dated_by`` and then increment, so that reading a day lists only its month."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    dated_by: str
+
+    def append(self, rows: DataFrame, increment: int) -> None:
+        """Add an increment's rows. A repeated increment replaces its own folders."""
+        placed = rows.select(*self.schema.names, month_of(self.dated_by).alias("month")).hint("rebalance", "month")
+        ordered = placed.withColumn("increment", F.lit(increment)).sortWithinPartitions("month", self.dated_by)
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month", "increment").parquet(self.folder)
+
+    def read_before(self, increment: int, days: Collection[date]) -> DataFrame:
+        """The rows that earlier increments gave the days."""
+        months = {f"{self.folder}/month={day.replace(day=1)}" for day in days}
+        if not (paths := list(map(literal_path, filter(FileSystem(self.spark, self.folder).exists, months)))):
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(StructType([*self.schema, *struct(month=DATE, increment=LONG)]))
+        rows = reader.option("basePath", self.folder).parquet(*paths).where(f"increment < {increment}")
+        return rows.where(among_dates(self.dated_by, days)).select(*self.schema.names)
+
+
+class KeyedTable:
+    """The newest row of each key. An increment writes only its own rows, which hide older ones when read."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
+        self._files = VersionedTable(spark, folder, StructType([*schema, *struct(increment=LONG)]))
+        self._key = key
+
+    def read(self) -> DataFrame:
+        return latest(self._files.read(), self._key, by=["increment"]).drop("increment")
+
+    def put(self, rows: DataFrame, increment: int) -> None:
+        """Store a written table of changed rows, unless the increment is stored already.
+
+        They take along the newest earlier writes that are not much larger, so folders stay logarithmically few.
+        """
+        base = self._files.version()
+        if base.note.get("increment", -1) >= increment:
+            return
+        sizes, size = list(base.note.get("sizes", ())), rows.count()
+        while sizes and sizes[-1] <= 2 * size:
+            size += sizes.pop()
+        folders = base.folders.get("", [])
+        kept, taken = (replace(base, folders={"": part}) for part in (folders[: len(sizes)], folders[len(sizes) :]))
+        versions = union_all([self._files.read(taken), rows.withColumn("increment", F.lit(increment))])
+        merged = latest(versions, self._key, by=["increment"])
+        self._files.replace(kept, merged, partitions=[], increment=increment, sizes=[*sizes, size])
+
+
 class RunningTable:
     """A table that increments update. Each commit notes its increment, so a repeated one is skipped."""
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.schemas import CATALOG, FACT_SALES, LOG, Feed, TableSpec
-from tillhouse.sources.files import stream_folder
+from tillhouse.sources.log_json import stream_log
 from tillhouse.sources.tables import Tables, stream_table
 from tillhouse.streaming import ingest, live_reports, monitors
 from tillhouse.streaming.job import StreamJob
@@ -41,7 +41,7 @@ def _over_tables(
 
 def _log_files(wiring: Wiring) -> Connected:
     spark, folder = wiring.tables.spark, f"{wiring.landing}/transaction_files"
-    return ingest.LogFileIngest(spark, wiring.state, folder), [stream_folder(spark, folder, LOG_FILES_PER_INCREMENT)]
+    return ingest.LogFileIngest(spark, wiring.state), [stream_log(spark, folder, LOG_FILES_PER_INCREMENT)]
 
 
 def _continuous_load(wiring: Wiring) -> Connected:
