@@ -9,38 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import snapshot_label
-from tillhouse.operators.batches import daily_catalogs, delivered_on
-from tillhouse.operators.cleaning import clean, loadable
+from tillhouse.operators.batches import delivered_on
+from tillhouse.operators.cleaning import accepted, clean, clean_rows, screen
+from tillhouse.operators.constraints import over_limit
 from tillhouse.operators.joins import enrich_sales
 from tillhouse.operators.upsert import compare
 from tillhouse.operators.versions import latest
-from tillhouse.runtime import scratch_space
-from tillhouse.schemas import CATALOG, FACT_SALES, LOG, Deliveries
+from tillhouse.runtime import in_parallel, scratch_space
+from tillhouse.schemas import CATALOG, DIM_PRODUCTS, FACT_SALES, LOG, Deliveries
 from tillhouse.storage.dated import write_by_month
 from tillhouse.storage.lake import Lake
+from tillhouse.storage.quarantine import Quarantine
 
 
 def back_up_deliveries(raw: Deliveries, lake: Lake, dates: Collection[date]) -> None:
     """Snapshot the clean products, transactions and sales of each date, whether or not they could be loaded."""
     raw = delivered_on(raw, dates)
     with scratch_space(lake.spark) as scratch:
-        products, transactions = scratch.keep_all(clean(raw.catalog, CATALOG), clean(raw.log, LOG))
+        versions = clean_rows(screen(raw.log, LOG)).groupBy("batch_date", *LOG.columns)
+        products, transactions = scratch.keep_all(
+            clean(raw.catalog, CATALOG), versions.agg(F.max("record_no").alias("record_no"))
+        )
         sales = enrich_sales(transactions, products)
         lake.write_all(dates, products=products, transactions=transactions, sales=sales)
 
 
-def back_up_loaded_sales(raw: Deliveries, lake: Lake, dates: Collection[date]) -> None:
-    """Snapshot each date's sales just as a load takes them: the last loadable version of each."""
-    sales = enrich_sales(loadable(raw.log, LOG), daily_catalogs(raw.catalog))
-    lake.write("sales", latest(sales, "batch_date", "transaction_id"), dates)
+def restore_facts(lake: Lake, as_of: date, folder: str, quarantine: Quarantine) -> DataFrame:
+    """Write the facts that the sales snapshots up to a date add up to, each with its ``snapshot_date``.
 
-
-def restore_facts(lake: Lake, as_of: date, folder: str) -> DataFrame:
-    """Write the facts that the sales snapshots up to a date add up to, each with its ``snapshot_date``."""
-    versions = lake.read("sales", up_to=as_of).select(*FACT_SALES.business_columns, "snapshot_date")
-    # Should one snapshot hold two versions of a sale, their values decide, so that restores agree.
-    facts = latest(versions, FACT_SALES.key, by=["snapshot_date", *FACT_SALES.business_columns[1:]])
-    return write_by_month(facts.withColumn("quantity", F.col("quantity").cast("int")), folder)
+    As in a load, the last loadable version of a sale wins. The other clean rows that the lake holds go to the
+    quarantine's ``lake_sales`` with their reason.
+    """
+    reason = f"""CASE WHEN sold_at IS NULL THEN 'bad_time' WHEN {over_limit(FACT_SALES)} THEN 'over_limit'
+        WHEN quantity < 1 THEN 'low_quantity' WHEN {over_limit(DIM_PRODUCTS)} THEN 'product_over_limit' END"""
+    with scratch_space(lake.spark) as scratch:
+        sales = scratch.keep(lake.read("sales", up_to=as_of).withColumn("reason", F.expr(reason)))
+        winners = latest(accepted(sales), FACT_SALES.key, by=["snapshot_date", "record_no"])
+        rejects = sales.where("reason IS NOT NULL").withColumnRenamed("snapshot_date", "batch_date")
+        restored, _ = in_parallel(
+            lake.spark,
+            lambda: write_by_month(winners.select(*FACT_SALES.business_columns, "snapshot_date"), folder),
+            lambda: quarantine.write([day for day in lake.dates("sales") if day <= as_of], lake_sales=rejects),
+        )
+    return restored
 
 
 def with_stored_state(restored: DataFrame, facts: DataFrame) -> DataFrame:
