@@ -10,7 +10,7 @@ from tillhouse.functions.dates import DateRange
 from tillhouse.reports import charts, dashboard, marts, requests
 from tillhouse.reports.adhoc import CATEGORY_DRILL_DOWN, run_sql
 from tillhouse.reports.export import export_dashboard, read_export
-from tillhouse.runtime import materialize, new_folder
+from tillhouse.runtime import materialize, output_folder
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.csv_files import read_csv, write_csv
 from tillhouse.storage.dated import write_by_month
@@ -48,24 +48,42 @@ def dashboard_refresh(
 
 
 def dashboard_csv_export(
-    spark: SparkSession, data_dir: str, start: str | None = "2025-01-01", end: str | None = "2025-03-31"
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = "2025-01-01",
+    end: str | None = "2025-03-31",
+    output_root: str | None = None,
 ) -> DataFrame:
     """Export the four reports as one sectioned CSV file. Returns its records as read back."""
-    path = f"{new_folder(spark, 'export')}/dashboard.csv"
+    path = f"{output_folder(spark, output_root, 'export')}/dashboard.csv"
     export_dashboard(Tables(spark, data_dir).star(), path, DateRange(start, end))
     return read_export(spark, path)
 
 
-def order_value_box_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_box_plot(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, output_root: str | None = None
+) -> DataFrame:
     """The box plot of customers' average order values. The outlying customers are written out."""
-    plot = charts.box_plot(avg_order_value(spark, data_dir), "avg_order_value")
-    plot.outliers.write.parquet(new_folder(spark, "outlying-customers"))
+    tables = Tables(spark, data_dir)
+    values = dashboard.avg_order_value(DateRange(start, end).restrict(tables.facts()), tables.customers())
+    plot = charts.box_plot(values, "avg_order_value")
+    plot.outliers.write.parquet(output_folder(spark, output_root, "outlying-customers"))
     return plot.summary.withColumnRenamed("value_count", "customer_count")
 
 
-def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of all revenue."""
-    return charts.revenue_share(revenue_by_category(spark, data_dir))
+def category_revenue_share(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Each category's share of the revenue."""
+    tables = Tables(spark, data_dir)
+    facts = DateRange(start, end).restrict(tables.facts())
+    return charts.revenue_share(dashboard.revenue_by_category(facts, tables.products()))
+
+
+def dashboard_chart_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the box plot and the pie chart for every requested date range."""
+    tables = Tables(spark, data_dir)
+    return requests.chart_figures_per_request(tables.report_requests(), tables.star())
 
 
 def date_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,20 +108,22 @@ def warehouse_sql_query(
     return run_sql(Tables(spark, data_dir).star(), CATEGORY_DRILL_DOWN, {"start": start, "end": end})
 
 
-def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Export sales per product as CSV. Returns the rows read back."""
-    tables, folder = Tables(spark, data_dir), new_folder(spark, "product-sales")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_root, "product-sales")
     report = marts.product_sales(tables.facts(), tables.products())
     write_csv(report, folder)
     return read_csv(spark, folder, report.schema)
 
 
-def sales_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_wide_table(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish the facts with their product and customer attributes, one folder per month."""
-    return write_by_month(marts.wide_sales(Tables(spark, data_dir).star()), new_folder(spark, "wide-sales"))
+    sales = marts.wide_sales(Tables(spark, data_dir).star())
+    return write_by_month(sales, output_folder(spark, output_root, "wide-sales"))
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish the dashboard's measures by month and category, with all subtotals."""
     tables = Tables(spark, data_dir)
-    return materialize(marts.sales_cube(tables.facts(), tables.products()), new_folder(spark, "sales-cube"))
+    cube = marts.sales_cube(tables.facts(), tables.products())
+    return materialize(cube, output_folder(spark, output_root, "sales-cube"))

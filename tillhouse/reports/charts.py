@@ -2,49 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
+from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import value_at, value_positions
 from tillhouse.runtime import materialize
 
 # How far the fences lie outside the box, in box heights.
 FENCE_DISTANCE = 1.5
 
+_QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
+
 
 class BoxPlot(NamedTuple):
-    """The one row that draws the box, and the rows that are drawn as points beside it."""
+    """The row that draws each box, and the rows that are drawn as points beside it."""
 
     summary: DataFrame
     outliers: DataFrame
 
 
-def box_plot(rows: DataFrame, column: str) -> BoxPlot:
-    """One row with the quartiles, whiskers and outlier counts of a column, and the outlying rows.
+def chart_figures(reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """By name, the figures that draw the charts of one ``dashboard`` refresh, under its date range."""
+    plot = box_plot(reports["avg_order_value"], "avg_order_value")
+    return {
+        "order_value_box_plot": plot.summary,
+        "outlying_customers": plot.outliers,
+        "category_revenue_share": revenue_share(reports["revenue_by_category"]),
+    }
+
+
+def box_plot(rows: DataFrame, column: str, group: str | None = None) -> BoxPlot:
+    """The quartiles, whiskers and outlier counts of a column, in one row or one per group, and the outlying rows.
 
     Whiskers are the furthest values within the fences. Nulls are left out.
     """
-    value = F.col(column)
+    value, groups = F.col(column), [group] if group else []
     values = materialize(rows.where(value.isNotNull()))
-    quartiles = value_positions(values, column).agg(*(_hazen_quantile(column, p) for p in (0.25, 0.5, 0.75)))
-    q1, median, q3 = (F.lit(quartile).cast("double") for quartile in quartiles.first())
-    reach = (q3 - q1) * FENCE_DISTANCE
-    too_low, too_high = value < q1 - reach, value > q3 + reach
+    positions = value_positions(values, column, groups).groupBy(*groups)
+    quartiles = positions.agg(*(_hazen_quantile(column, p).alias(name) for name, p in _QUARTILES.items()))
+    if group:
+        values = lookup_join(values, materialize(quartiles), group)
+    else:
+        values = values.withColumns({name: F.lit(q).cast("double") for name, q in quartiles.first().asDict().items()})
+    reach = (F.col("q3") - F.col("q1")) * FENCE_DISTANCE
+    too_low, too_high = value < F.col("q1") - reach, value > F.col("q3") + reach
     inside = F.when(~(too_low | too_high), value)
-    summary = values.agg(
+    summary = values.groupBy(*groups).agg(
         F.count("*").alias("value_count"),
-        q1.alias("q1"),
-        median.alias("median_value"),
-        q3.alias("q3"),
+        *(F.first(name).alias(name) for name in _QUARTILES),
         F.min(inside).alias("lower_whisker"),
         F.max(inside).alias("upper_whisker"),
         F.count_if(too_low).alias("low_outliers"),
         F.count_if(too_high).alias("high_outliers"),
     )
-    return BoxPlot(summary, values.where(too_low | too_high))
+    return BoxPlot(summary, values.where(too_low | too_high).drop(*_QUARTILES))
 
 
 def _hazen_quantile(column: str, p: float) -> Column:
@@ -55,7 +71,11 @@ def _hazen_quantile(column: str, p: float) -> Column:
     return F.when(below == above, below).otherwise(below + fraction * (above - below))
 
 
-def revenue_share(revenue: DataFrame) -> DataFrame:
-    """Add each row's fraction of the summed ``total_revenue``, null if that sum is 0."""
-    overall = revenue.agg(money_sum("total_revenue")).scalar()
-    return revenue.withColumn("revenue_share", F.try_divide("total_revenue", overall))
+def revenue_share(revenue: DataFrame, group: str | None = None) -> DataFrame:
+    """Add each row's fraction of the ``total_revenue`` of all rows, or of its group; null if that sum is 0."""
+    overall = money_sum("total_revenue").alias("overall")
+    if group:
+        revenue = lookup_join(revenue, revenue.groupBy(group).agg(overall), group)
+    else:
+        revenue = revenue.withColumn("overall", revenue.agg(overall).scalar())
+    return revenue.withColumn("revenue_share", F.try_divide("total_revenue", "overall")).drop("overall")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import line_amount, money_sum
 from tillhouse.functions.parsing import to_time
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join, with_product
 from tillhouse.operators.ranking import top_k_per_group
+from tillhouse.reports.charts import box_plot, revenue_share
 from tillhouse.reports.dashboard import BEST_SELLERS, best_selling_first
+from tillhouse.schemas import Star
 
 _DAY_AND_MIDNIGHT = ("date(sold_at) AS day", "sold_at = CAST(date(sold_at) AS TIMESTAMP_NTZ) AS midnight")
 # Of the end day, a range covers only the midnight that starts it.
@@ -56,14 +59,44 @@ def top_products_per_request(
 ) -> DataFrame:
     """The best-seller report of each valid request."""
     parsed = parse_requests(requests)
-    covered = _in_spans(facts.selectExpr("product_id", "quantity", *_DAY_AND_MIDNIGHT), parsed).where(_COVERED)
-    per_id = covered.groupBy("span", "product_id").agg(F.sum("quantity").alias("quantity"))
+    per_id = _per_span(facts, parsed, "product_id", F.sum("quantity").alias("units")).agg(F.sum("units").alias("units"))
     per_name = with_product(per_id, products, "product_name").groupBy("span", "product_name")
-    totals = per_name.agg(F.sum("quantity").alias("total_sold"))
+    totals = per_name.agg(F.sum("units").alias("total_sold"))
     best = top_k_per_group(totals, ["span"], best_selling_first(), k, "sales_rank")
     return lookup_join(parsed, best, "span").select("request_id", "sales_rank", "product_name", "total_sold")
 
 
+def chart_figures_per_request(requests: DataFrame, star: Star) -> DataFrame:
+    """``(request_id, figure, item, measure)``: the pie of revenue and the box plot of order values of each request."""
+    parsed, priced = parse_requests(requests), star.facts.where(line_amount().isNotNull())
+    amount = money_sum().alias("amount")
+
+    per_product = _per_span(priced, parsed, "product_id", amount).agg(money_sum("amount").alias("amount"))
+    per_category = with_product(per_product, star.products, "category").groupBy("span", "category")
+    pie = revenue_share(per_category.agg(money_sum("amount").alias("total_revenue")), "span")
+
+    per_customer = _per_span(priced, parsed, "customer_id", amount, F.count("*").alias("orders"))
+    means = per_customer.agg((money_sum("amount") / F.sum("orders")).alias("outlier"))
+    plot = box_plot(lookup_join(means, star.customers, "customer_id", "left_semi"), "outlier", "span")
+    box = plot.summary.withColumnRenamed("value_count", "customer_count")
+
+    def listed(rows: DataFrame, item: str, *figures: str) -> DataFrame:
+        return rows.withColumn("item", F.expr(item)).unpivot(["span", "item"], figures, "figure", "measure")
+
+    parts = (
+        listed(pie, "category", "total_revenue", "revenue_share"),
+        listed(box, "string(NULL)", "customer_count", "q1", "median_value", "q3", "lower_whisker", "upper_whisker"),
+        listed(plot.outliers, "customer_id", "outlier"),
+    )
+    return lookup_join(union_all(parts), parsed, "span").select("request_id", "figure", "item", "measure")
+
+
+def _per_span(facts: DataFrame, parsed: DataFrame, key: str, *measures: Column) -> GroupedData:
+    """The facts that each span covers, grouped by span and ``key``. They meet the spans as daily ``measures``."""
+    daily = facts.groupBy(key, *map(F.expr, _DAY_AND_MIDNIGHT)).agg(*measures)
+    return _in_spans(daily, parsed).where(_COVERED).groupBy("span", key)
+
+
 def _in_spans(rows: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each row once for every distinct span that includes its ``day``.
 
