@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import math
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -58,7 +59,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     ]
     bounds = [None, "", "soon", "2024-12-31", "2025-01-01", "2025-03-31 10:00:00", "1678-01-01", "2261-12-31"]
     ranges = [(start, end) for start in bounds for end in bounds]
-    return {
+    tables = {
         "raw_products": _delivered(draw, catalogs),
         "raw_transactions": _delivered(draw, logs),
         "raw_addresses": _delivered(draw, addresses),
@@ -75,6 +76,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "fact_sales": _facts(draw),
         "report_requests": [(number, *pair) for number, pair in enumerate(ranges + ranges[-20:])],
     }
+    originals = {"products": "dim_products", "customers": "dim_customers", "sales": "fact_sales"}
+    return tables | {f"replica_{name}": _drifted(draw, tables[original]) for name, original in originals.items()}
+
+
+def _drifted(draw: Random, stored: list[tuple]) -> list[tuple]:
+    """A copy without audit columns in which rows are lost and repeated, and values are null, NaN or another row's."""
+    rows = [row[:-3] for row in stored]
+    others = [[None, *column[:2], *[math.nan] * isinstance(column[0], float)] for column in zip(*rows)]
+    copies = [row for row in rows for _ in range(draw.choice([0, 1, 1, 1, 2, 5]))]
+    return [(n, *(_mostly(draw, *choices) for choices in zip(row, others))) for n, row in enumerate(copies)]
 
 
 def _mostly(draw: Random, usual: object, unusual: list) -> object:

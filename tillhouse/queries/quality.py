@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,15 @@ from tillhouse.quality.column_checks import check_star
 from tillhouse.quality.constraints import constraint_report, stored_constraint_report
 from tillhouse.quality.deliveries import corrections, profile_columns, profile_lateness, reconcile
 from tillhouse.quality.keys import conflicting_versions, orphan_keys
-from tillhouse.runtime import materialize, new_folder
+from tillhouse.quality.replicas import reconcile_replica
+from tillhouse.runtime import materialize, output_folder
 from tillhouse.schemas import FEEDS, STAR_SPECS, Feed
 from tillhouse.sources.tables import Tables
 
 
-def warehouse_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_column_checks(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The 14 null and minimum checks over the three warehouse tables."""
-    return materialize(check_star(Tables(spark, data_dir).star()), new_folder(spark, "checks"))
+    return materialize(check_star(Tables(spark, data_dir).star()), output_folder(spark, output_root, "checks"))
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +65,13 @@ def sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections(tables.deliveries(), tables.facts())
 
 
+def replica_reconciliation(
+    spark: SparkSession, data_dir: str, first_day: date | None = date(2025, 4, 1), output_root: str | None = None
+) -> DataFrame:
+    """The lost, extra, altered and repeated rows of the warehouse's replica. A mended replica is written out."""
+    tables = Tables(spark, data_dir)
+    return reconcile_replica(tables.star(), tables.replica(), output_folder(spark, output_root, "replica"), first_day)
+
+
 def _for_both_feeds(tables: Tables, audit: Callable[[DataFrame, Feed], DataFrame]) -> DataFrame:
     return union_all(map(audit, tables.deliveries(), FEEDS))
