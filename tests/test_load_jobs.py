@@ -5,14 +5,15 @@ from datetime import date
 import pytest
 
 from tests.building import DAY_1, DAY_2, DAY_3, fact, file_states, listing, logged, rows_of
-from tillhouse.errors import ConstraintError, QualityError
-from tillhouse.operators.batches import loadable_sales
+from tillhouse.errors import ConstraintError, MissingInputError, QualityError
+from tillhouse.operators.batches import delivered_on, loadable_sales
 from tillhouse.plans.backfill import backfill, install
 from tillhouse.plans.daily_summary import DailySummary
 from tillhouse.plans.dimensions import load_products
 from tillhouse.plans.outputs import Outputs
 from tillhouse.plans.resumable_load import FACTS, resume_loads
 from tillhouse.plans.strict_load import load_day_strictly, load_strictly, recorded_outcomes
+from tillhouse.plans.withdrawal import withdraw_delivery
 from tillhouse.storage.warehouse import Warehouse
 
 DAYS = (DAY_1, DAY_2, DAY_3)
@@ -78,6 +79,54 @@ def test_a_backfill_ends_where_daily_loads_do_and_can_be_repeated(spark, three_d
     assert file_states(outputs.warehouse.root) == files
 
 
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda raw, outputs, days: resume_loads(delivered_on(raw, days), outputs.warehouse),
+        lambda raw, outputs, days: load_strictly(raw, outputs.warehouse, days),
+        lambda raw, outputs, days: backfill(delivered_on(raw, days), outputs),
+    ],
+    ids=["resume", "strict", "catch_up"],
+)
+def test_a_late_delivery_is_loaded_but_overwrites_nothing_newer(spark, tables_of, tmp_path, load):
+    # The third day repeats the first day's price and quantity of T0, and must still outrank the second.
+    quantities = {DAY_1: {"T0": 1, "T1": 1}, DAY_2: {"T0": 2, "T1": 2, "T2": 2, "T3": 2}, DAY_3: {"T0": 1, "T3": 9}}
+    raw = tables_of(
+        raw_products=[listing(price=str(sales["T0"]), day=day) for day, sales in quantities.items()],
+        raw_transactions=[logged(key, quantity=str(n), day=day) for day in DAYS for key, n in quantities[day].items()],
+    ).deliveries()
+    outputs = Outputs.under(spark, str(tmp_path))
+    load(raw, outputs, [DAY_1, DAY_3])
+    load(raw, outputs, [DAY_2])
+
+    products, _, facts = outputs.warehouse.snapshot()
+    assert rows_of(facts, "transaction_id", "quantity") == [("T0", 1), ("T1", 2), ("T2", 2), ("T3", 9)]
+    assert rows_of(products, "price") == [(1.0,)]
+    for table in outputs.warehouse.tables:
+        assert (table.loaded_days(), table.loaded_through()) == (set(DAYS), DAY_3)
+
+
+def test_a_withdrawn_delivery_leaves_no_trace_and_does_not_come_back(spark, three_days, tmp_path):
+    outputs, without = (Outputs.under(spark, f"{tmp_path}/{name}") for name in ("all", "without"))
+    for shop, first in ((outputs, DAY_1), (without, DAY_2)):
+        shop.warehouse.create()
+        backfill(three_days, shop, first)
+    with pytest.raises(MissingInputError, match="lack loaded deliveries"):
+        withdraw_delivery(delivered_on(three_days, [DAY_1]), outputs.warehouse, DAY_1)
+
+    altered = withdraw_delivery(three_days, outputs.warehouse, DAY_1)
+
+    changes = {"C1": "redated", "C2": "removed", "P1": "redated", "T0": "redated", "T2": "removed"}
+    assert dict(rows_of(altered, "key_value", "change_type")) == changes
+    assert contents(outputs.warehouse) == contents(without.warehouse)
+    assert outputs.warehouse.facts.row_count() == 3
+    files = file_states(outputs.warehouse.root)
+    resume_loads(three_days, outputs.warehouse)
+    backfill(three_days, outputs)
+    assert withdraw_delivery(three_days, outputs.warehouse, DAY_1).isEmpty()
+    assert file_states(outputs.warehouse.root) == files
+
+
 def test_a_stop_between_dimensions_and_facts_is_invisible_and_is_made_good(spark, three_days, tmp_path):
     root = f"{tmp_path}/stopped"
     resume_loads(three_days, Warehouse(spark, root).create(), stop_before=lambda *step: step == (DAY_2, FACTS))
@@ -116,8 +165,11 @@ def test_the_gate_names_every_failed_check(spark, tables_of, three_days, tmp_pat
 
 def test_a_stored_product_that_is_repeated_stops_the_catalog_load(spark, tables_of, tmp_path):
     tables = tables_of(dim_products=[("P9", "Pan", "Kitchen", 1.0)] * 2, raw_products=[listing()])
+    products = Warehouse(spark, str(tmp_path)).products.adopt(tables)
+    files = file_states(tmp_path)
     with pytest.raises(ConstraintError, match="repeated keys, such as 'P9'"):
-        load_products(tables.catalog(), Warehouse(spark, str(tmp_path)).products.adopt(tables))
+        load_products(tables.catalog(), products)
+    assert file_states(tmp_path) == files
 
 
 def test_the_summary_takes_back_an_infinite_price_and_applies_a_delivery_once(spark, tables_of, tmp_path):
