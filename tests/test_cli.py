@@ -6,8 +6,10 @@ import shutil
 import pytest
 
 from tests.building import DAY_1, DAY_2, DAY_3, fact, listing, logged, rows_of
+from tests.comparing import assert_matches_sql
 from tillhouse.cli import BAD_DATA, OK, main
 from tillhouse.plans.outputs import Outputs
+from tillhouse.queries.plain_sql import plain_sql
 from tillhouse.storage.relational import RelationalWarehouse
 from tillhouse.streaming.wiring import STREAM_JOBS, Wiring
 
@@ -39,11 +41,23 @@ def test_a_shop_from_a_refused_delivery_to_its_reports(spark, tables, tmp_path):
 
     outputs = Outputs.under(spark, f"{tmp_path}/shop")
     assert [record["total_sold"] for record in csv_records(tmp_path / "reports/top_products")] == ["3"]
+    assert [record["q3"] for record in csv_records(tmp_path / "reports/order_value_box_plot")] == ["10.0"]
     assert rows_of(outputs.warehouse.snapshot().customers, "customer_address") == [("New Lane",)]
     assert rows_of(outputs.quarantine.read("raw_addresses"), "customer_address") == [("Nowhere",)]
     assert outputs.lake.dates("sales") == [DAY_2, DAY_3]
 
 
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_a_backup_restores_to_the_loadable_sales_and_reports_the_rest(spark, request, tmp_path, data):
+    data_dir, root = request.getfixturevalue(data), f"{tmp_path}/shop"
+    assert main(["back-up", "--tables", data_dir, "--root", root]) == OK
+    assert main(["restore", "--root", root, "--date", "2025-07-07", "--to", f"{tmp_path}/facts"]) == OK
+    expected = f"SELECT * EXCLUDE (stored_state) FROM ({plain_sql('restore_from_lake')})"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/facts").drop("sale_month"), data_dir, expected)
+    reasons = set(rows_of(Outputs.under(spark, root).quarantine.read("lake_sales"), "reason"))
+    assert {("bad_time",), ("low_quantity",)} <= reasons
+
+
 def test_publishing_to_a_database_by_its_address(spark, tables):
     url = "jdbc:derby:memory:published;create=true"
     assert main(["publish", "--tables", tables.folder, "--url", url, "--last", str(DAY_2)]) == OK

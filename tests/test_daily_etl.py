@@ -13,6 +13,7 @@ from tillhouse.plans.outputs import Outputs
 from tillhouse.queries.loads import daily_etl_from_files
 from tillhouse.reports.charts import box_plot, revenue_share
 from tillhouse.reports.dashboard import dashboard
+from tillhouse.storage.relational import RelationalWarehouse
 
 # Sample data, not a real delivery: a negative price, a missing name, an unreadable price and repeated sales.
 CATALOG_TEXT = """product_id,product_name,category,price
@@ -144,14 +145,16 @@ def test_an_absent_input_fails_before_anything_is_written(folder, capsys):
     assert file_states(folder) == files
 
 
-def test_the_log_may_come_as_json_lines(spark, folder, outputs, tmp_path):
+def test_the_log_may_come_as_json_lines_and_go_on_to_a_database(spark, folder, outputs, tmp_path):
     (tmp_path / "log").mkdir()
     lines = (json.dumps(dict(zip(brute_force.LOG_MEMBERS, row))) for row in TRANSACTIONS)
     (tmp_path / "log/till.jsonl").write_text("\n".join(lines))
-    inputs = ["--catalog", f"{folder}/catalog", "--log", f"{tmp_path}/log", "--json-lines"]
+    url = "jdbc:derby:memory:daily;create=true"
+    inputs = ["--catalog", f"{folder}/catalog", "--log", f"{tmp_path}/log", "--json-lines", "--database", url]
     assert main(["daily", *inputs, "--root", f"{tmp_path}/shop", "--run-time", "2024-08-03T01:00:00"]) == OK
     loaded = Outputs.under(spark, f"{tmp_path}/shop").warehouse
     assert rows_of(loaded.facts.read()) == rows_of(outputs.warehouse.facts.read())
+    assert rows_of(RelationalWarehouse(spark, url).read().facts) == [sale[:6] for sale in rows_of(loaded.facts.read())]
 
 
 def test_the_lake_alone_restores_the_facts(spark, folder, outputs, tmp_path):

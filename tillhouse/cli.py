@@ -1,7 +1,7 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-The exit status is 0 on success, 1 if the job could not run, and 3 if it ran but a delivery was refused or a
-column check failed.
+The exit status is 0 on success, 1 if the job could not run, and 3 if it ran but a delivery was refused, a
+column check failed or a replica differs.
 """
 
 from __future__ import annotations
@@ -29,10 +29,14 @@ from tillhouse.plans.outputs import Outputs, RunReport
 from tillhouse.plans.publish import publish_deliveries
 from tillhouse.plans.resumable_load import resume_loads
 from tillhouse.plans.strict_load import LOADED, load_day_strictly
+from tillhouse.plans.withdrawal import withdraw_delivery
+from tillhouse.quality.replicas import reconcile_replica
 from tillhouse.queries.directory import all_queries
 from tillhouse.reports.adhoc import run_sql
+from tillhouse.reports.charts import chart_figures
 from tillhouse.reports.dashboard import dashboard
 from tillhouse.reports.export import export_dashboard
+from tillhouse.runtime import new_folder
 from tillhouse.session import build_session
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.csv_files import write_csv
@@ -56,8 +60,8 @@ def init(spark: SparkSession, args: Arguments) -> None:
 
 def daily(spark: SparkSession, args: Arguments) -> int:
     """Take one delivery's files into the lake and the warehouse."""
-    outputs = _outputs(spark, args)
-    return _report(run_daily_etl(args.catalog, args.log, outputs, args.run_time, json_lines=args.json_lines))
+    options = {"json_lines": args.json_lines, "database": args.database and _database(spark, args.database, args)}
+    return _report(run_daily_etl(args.catalog, args.log, _outputs(spark, args), args.run_time, **options))
 
 
 def load_strict(spark: SparkSession, args: Arguments) -> int:
@@ -77,6 +81,12 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     resume_loads(Tables(spark, args.tables).deliveries(), _outputs(spark, args).warehouse)
 
 
+def withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take one date's delivery back out of the warehouse, and list the rows that this alters."""
+    raw = Tables(spark, args.tables).deliveries()
+    _deliver(withdraw_delivery(raw, _outputs(spark, args).warehouse, args.date), args.csv)
+
+
 def addresses(spark: SparkSession, args: Arguments) -> None:
     """Apply address changes to the customers."""
     outputs, changes = _outputs(spark, args), Tables(spark, args.tables).address_changes()
@@ -90,6 +100,20 @@ def check(spark: SparkSession, args: Arguments) -> int:
     return _report(RunReport({}, _outputs(spark, args).check_warehouse(args.date)))
 
 
+def reconcile(spark: SparkSession, args: Arguments) -> int:
+    """Check a replica against the warehouse, and write the findings and a mended replica."""
+    original, replica = _outputs(spark, args).warehouse.snapshot(), Tables(spark, args.replica).replica()
+    return OK if reconcile_replica(original, replica, args.to, args.since).isEmpty() else BAD_DATA
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Write the warehouse's tables anew, merging the small files that loads have appended."""
+    warehouse = _outputs(spark, args).warehouse
+    for table in warehouse.tables:
+        table.rewrite()
+    warehouse.release()
+
+
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the warehouse folders that a retention job may expire. Nothing is removed."""
     for folder in _outputs(spark, args).warehouse.unused_folders(args.keep):
@@ -103,21 +127,21 @@ def back_up(spark: SparkSession, args: Arguments) -> None:
 
 
 def restore(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the facts as of a date from the lake alone."""
-    restore_facts(_outputs(spark, args).lake, args.date, args.to)
+    """Rebuild the facts as of a date from the lake alone. Rows that a load would refuse are quarantined."""
+    outputs = _outputs(spark, args)
+    restore_facts(outputs.lake, args.date, args.to, outputs.quarantine)
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Upsert a range of deliveries into a relational database."""
     raw = Tables(spark, args.tables).deliveries()
-    properties = json.loads(args.properties.read_text("utf-8")) if args.properties else {}
-    database = RelationalWarehouse(spark, args.url, properties)
-    publish_deliveries(raw, database, delivery_dates(raw, args.first, args.last))
+    publish_deliveries(raw, _database(spark, args.url, args), delivery_dates(raw, args.first, args.last))
 
 
 def reports(spark: SparkSession, args: Arguments) -> None:
-    """Answer the four dashboard reports."""
-    for name, report in dashboard(_outputs(spark, args).warehouse.snapshot(), _date_range(args)).items():
+    """Answer the four dashboard reports, with the figures of their box plot and pie chart."""
+    answers = dashboard(_outputs(spark, args).warehouse.snapshot(), _date_range(args))
+    for name, report in (answers | chart_figures(answers)).items():
         print(name)
         _deliver(report, args.csv and f"{args.csv}/{name}")
 
@@ -144,7 +168,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run one of the ready-made queries over a folder of tables."""
-    _deliver(all_queries()[args.name](spark, args.tables), args.csv)
+    run, options = all_queries()[args.name], {}
+    if "output_root" in inspect.signature(run).parameters:
+        options["output_root"] = args.out or new_folder(spark, args.name)
+        print(f"tillhouse: writing to {options['output_root']}", file=sys.stderr)
+    _deliver(run(spark, args.tables, **options), args.csv)
 
 
 _OPTIONS = {
@@ -166,6 +194,10 @@ _OPTIONS = {
     "--to": {"required": True, "help": "path to create"},
     "--csv": {"help": "new folder for the whole result, instead of showing its first rows"},
     "--url": {"required": True, "help": "JDBC address"},
+    "--database": {"help": "JDBC address of a database that receives the delivery too"},
+    "--replica": {"required": True, "help": "folder of the copied tables, each named <table>.parquet"},
+    "--since": {"type": date.fromisoformat, "help": "first day of the sales that the replica keeps"},
+    "--out": {"help": "folder for the tables, files and models that the query writes"},
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},
     "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE"), "help": "value of :NAME"},
     "--landing": {"required": True, "help": "folder where new files appear, in one subfolder per table"},
@@ -179,12 +211,15 @@ _OPTIONS = {
 _RANGE = ("--start", "--end", "--include-end-day")
 _COMMANDS: dict[Command, Sequence[str]] = {
     init: ("--root", "--stored"),
-    daily: ("--catalog", "--log", "--json-lines", "--root", "--lake", "--run-time"),
+    daily: ("--catalog", "--log", "--json-lines", "--root", "--lake", "--run-time", "--database", "--properties"),
     load_strict: ("--tables", "--root", "--date"),
     catch_up: ("--tables", "--root", "--first", "--last"),
     resume: ("--tables", "--root"),
+    withdraw: ("--tables", "--root", "--date", "--csv"),
     addresses: ("--tables", "--root"),
     check: ("--root", "--date"),
+    reconcile: ("--root", "--replica", "--since", "--to"),
+    compact: ("--root",),
     unused: ("--root", "--keep"),
     back_up: ("--tables", "--root", "--lake", "--first", "--last"),
     restore: ("--root", "--lake", "--date", "--to"),
@@ -193,7 +228,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     export: ("--root", *_RANGE, "--to"),
     sql: ("statement", "--root", "--bind", "--csv"),
     stream: ("job", "--landing", "--tables", "--state", "--every", "--csv"),
-    query: ("name", "--tables", "--csv"),
+    query: ("name", "--tables", "--out", "--csv"),
 }
 
 
@@ -227,6 +262,10 @@ def _outputs(spark: SparkSession, args: Arguments) -> Outputs:
     return Outputs.under(spark, args.root, args.lake)
 
 
+def _database(spark: SparkSession, url: str, args: Arguments) -> RelationalWarehouse:
+    return RelationalWarehouse(spark, url, json.loads(args.properties.read_text("utf-8")) if args.properties else {})
+
+
 def _date_range(args: Arguments) -> DateRange:
     return DateRange(args.start, args.end, args.include_end_day)
 

@@ -1,5 +1,6 @@
 """Ready-made runs of the library over a folder of Parquet tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` is only read. Whatever a
-query writes goes to a new folder under ``spark.checkpoint.dir``, so any of them can be tried on real data.
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` is only read. A query
+that writes tables, files or models takes an ``output_root`` and puts each in a folder of fixed name there. Without
+one they go to new folders under ``spark.checkpoint.dir``, so any query can be tried on real data.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import affinity, assortment, catalog, customers, pricing, sketches
 from tillhouse.analytics.idle import idle_rows
 from tillhouse.operators.baskets import Baskets
-from tillhouse.runtime import materialize, new_folder
+from tillhouse.runtime import materialize, output_folder
 from tillhouse.sources.tables import Tables
 
 
@@ -16,11 +16,11 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_changes(Tables(spark, data_dir).catalog())
 
 
-def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish every version of each product with its period of validity."""
     tables = Tables(spark, data_dir)
     history = catalog.product_history(tables.catalog(), tables.products())
-    return materialize(history, new_folder(spark, "product-history"))
+    return materialize(history, output_folder(spark, output_root, "product-history"))
 
 
 def recover_unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,11 +119,11 @@ def approx_order_value_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.order_value_percentiles(tables.facts(), tables.customers())
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store a sketch of buyers per category and day, and estimate each month, year and all time from those."""
     tables = Tables(spark, data_dir)
     daily = sketches.daily_buyer_sketches(tables.facts(), tables.products())
-    return sketches.buyers_per_period(materialize(daily, new_folder(spark, "buyer-sketches")))
+    return sketches.buyers_per_period(materialize(daily, output_folder(spark, output_root, "buyer-sketches")))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

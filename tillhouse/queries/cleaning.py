@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import joins
 from tillhouse.operators.cleaning import clean, repair_times
 from tillhouse.plans.rejects import quarantine_rejects
-from tillhouse.runtime import new_folder
+from tillhouse.runtime import output_folder
 from tillhouse.schemas import CATALOG, LOG
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.quarantine import Quarantine
@@ -28,9 +28,9 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.enrich_sales(clean_transactions(spark, data_dir), clean_products(spark, data_dir))
 
 
-def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_raw_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Every raw row that a load would drop, with the reason."""
-    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
+    quarantine = Quarantine(spark, output_folder(spark, output_root, "quarantine"))
     return quarantine_rejects(Tables(spark, data_dir).deliveries(), quarantine)
 
 

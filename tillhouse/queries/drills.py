@@ -10,16 +10,16 @@ from tillhouse.operators.frames import distinct_dates
 from tillhouse.plans.backup import describe_snapshots
 from tillhouse.plans.live_dashboard import report_while_loading
 from tillhouse.plans.resumable_load import FACTS, resume_loads
-from tillhouse.runtime import new_folder
+from tillhouse.runtime import output_folder
 from tillhouse.schemas import LOG
 from tillhouse.sources.tables import Tables
 from tillhouse.storage.lake import Lake
 from tillhouse.storage.warehouse import Warehouse
 
 
-def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_load_restart(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Stop the daily loads before the second delivery's facts, restart from storage, and return the ledger."""
-    tables, root = Tables(spark, data_dir), new_folder(spark, "warehouse")
+    tables, root = Tables(spark, data_dir), output_folder(spark, output_root, "warehouse")
     raw = tables.deliveries()
     first_days = delivery_dates(raw)[:2]
     stops = {(day, FACTS) for day in first_days[1:]}
@@ -30,9 +30,9 @@ def daily_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.ledger()
 
 
-def snapshot_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_same_day_rerun(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Snapshot the log, rerun the last day with only loadable rows, withdraw the first, and describe the lake."""
-    log, lake = Tables(spark, data_dir).log(), Lake(spark, new_folder(spark, "lake"))
+    log, lake = Tables(spark, data_dir).log(), Lake(spark, output_folder(spark, output_root, "lake"))
     dates = distinct_dates(log)
     lake.write("transactions", clean(log, LOG), dates)
     lake.write("transactions", without_repeats(loadable(log, LOG), LOG), dates[-1:])
@@ -40,8 +40,8 @@ def snapshot_same_day_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_snapshots(lake, "transactions")
 
 
-def dashboard_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_during_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The four reports before the loads and after each delivery, answered while the next one is loading."""
     tables = Tables(spark, data_dir)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse")).adopt(tables)
-    return report_while_loading(tables.deliveries(), warehouse, new_folder(spark, "dashboard"))
+    warehouse = Warehouse(spark, output_folder(spark, output_root, "warehouse")).adopt(tables)
+    return report_while_loading(tables.deliveries(), warehouse, output_folder(spark, output_root, "dashboard"))

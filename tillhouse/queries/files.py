@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.parsing import to_number
-from tillhouse.runtime import materialize, new_folder
+from tillhouse.runtime import materialize, new_folder, output_folder
 from tillhouse.sources.archive import unpack, with_file_id
 from tillhouse.sources.catalog_csv import scan_catalog
 from tillhouse.sources.files import broken_files, good_records
@@ -15,14 +15,14 @@ from tillhouse.sources.log_json import account_for_payloads, scan_log
 from tillhouse.sources.tables import Tables
 
 
-def read_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The records of all catalog files as text, matched by header name, with broken files set aside."""
-    return _read_archived(Tables(spark, data_dir).catalog_archive(), scan_catalog)
+    return _read_archived(Tables(spark, data_dir).catalog_archive(), scan_catalog, output_root)
 
 
-def read_transaction_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_transaction_json(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The records of all log files, with cut and otherwise broken files set aside."""
-    records = _read_archived(Tables(spark, data_dir).log_archive(), scan_log)
+    records = _read_archived(Tables(spark, data_dir).log_archive(), scan_log, output_root)
     return records.withColumns({name: to_number(records[name]) for name in ("quantity", "price")})
 
 
@@ -31,10 +31,12 @@ def decode_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_payloads(Tables(spark, data_dir).log_archive())
 
 
-def _read_archived(archive: DataFrame, scan: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+def _read_archived(
+    archive: DataFrame, scan: Callable[[SparkSession, str], DataFrame], output_root: str | None
+) -> DataFrame:
     spark = archive.sparkSession
     folder = new_folder(spark, "delivery")
     unpack(archive, f"{folder}/files")
     decoded = materialize(scan(spark, f"{folder}/files"), f"{folder}/decoded")
-    broken_files(decoded).write.parquet(f"{folder}/quarantine")
+    broken_files(decoded).write.parquet(output_folder(spark, output_root, "broken-files"))
     return with_file_id(good_records(decoded))
