@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,10 @@ class FileSystem:
         """The path with its scheme, as every machine of the cluster understands it."""
         return self._store.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The path as PyArrow, in a task, understands it."""
+        return quote(re.sub(r"^s3[an]:", "s3:", self.qualified(path)), safe=":/@")
+
     def find(self, folder: str, pattern: str = "*") -> list[str]:
         """The paths below ``folder`` that match a glob, relative to it and sorted."""
         depth = pattern.count("/") + 1
