@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +122,7 @@ class TokenStore:
     def _location(self) -> str:
         """The address of the token files, for tasks that are about to use them."""
         ship_library(self.spark)
-        return quote(FileSystem(self.spark, self.folder).qualified(f"{self.folder}/tokens"), safe="/:@")
+        return FileSystem(self.spark, self.folder).arrow_uri(f"{self.folder}/tokens")
 
 
 def _documents_in(file: TokenFile, file_start: int) -> Iterator[pa.RecordBatch]:
