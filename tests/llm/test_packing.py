@@ -73,5 +73,19 @@ def test_a_large_group_of_copies_is_spread_over_the_shards(spark, vocabulary):
     assert len(firsts) == 3000 and max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 500
 
 
+def test_every_repeat_of_one_row_is_packed_though_they_outgrow_their_shard(spark, vocabulary):
+    pieces = pack_documents(documents(spark, [(7, "again")] * 3000), vocabulary, shard_bytes=50_000).collect()
+    assert sorted(piece.copy for piece in pieces) == list(range(3000))
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == 3000
+    assert len({piece.sequence_id for piece in pieces}) == math.ceil(2 * 3000 / 1024)
+
+
+def test_documents_on_one_rare_topic_meet_however_many_shards_there_are(spark, vocabulary):
+    docs = documents(spark, [(n, prose(n, 20) + f" topic{n % 200}" * 6) for n in range(600)])
+    firsts = pack_documents(docs, vocabulary, shard_bytes=20_000).where("start = 0").collect()
+    homes = {(piece.doc_id % 200, piece.sequence_id >> 32) for piece in firsts}
+    assert len(homes) == 200 and len({shard for _, shard in homes}) > 15
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()

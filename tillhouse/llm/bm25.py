@@ -21,7 +21,7 @@ K1 = 1.2
 B = 0.75
 
 # Document frequencies are kept per hash bucket, so their table has this size whatever the vocabulary.
-TERM_BUCKETS = 1 << 18
+TERM_BUCKETS = 1 << 20
 
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -64,7 +64,7 @@ class CorpusStatistics:
             counts = np.zeros(buckets + 3, np.int64)
             for texts in (texts for batch in batches for texts in text_slices(batch["text"])):
                 found = Postings.of(texts)
-                counts[:buckets] += np.bincount(found.terms % buckets, minlength=buckets)
+                np.add.at(counts, found.terms % buckets, 1)
                 counts[buckets:] += len(texts), found.counts.sum(), len(utf8_of(texts)[0])
             slots = np.flatnonzero(counts)
             yield pa.record_batch({"slot": slots, "n": counts[slots]})

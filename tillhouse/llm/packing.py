@@ -13,15 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import id_strings, offsets_of, text_slices
+from tillhouse.llm.arrays import bounded_ranges, id_strings, offsets_of, text_slices, utf8_of
 from tillhouse.llm.bm25 import TERM_BUCKETS, CorpusStatistics, Postings, ShardIndex
 from tillhouse.llm.tokenizing import Vocabulary
+from tillhouse.operators.joins import lookup_join
+from tillhouse.runtime import materialize
 
 SHARD_BYTES = 4 << 20
 
+# A search costs time per document of its shard, so each counts for this much more than its text.
+_BYTES_PER_ROW = 512
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, copy long, ids binary"
 
 
@@ -45,24 +50,21 @@ def pack_documents(
     if window < 1:
         raise ValueError("the window must hold at least one token")
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    statistics = CorpusStatistics.gather(rows, term_buckets)
-    corpus = rows.sparkSession.sparkContext.broadcast(statistics)
-    # A search also costs time per document of the shard, so each counts for a little more than its text.
-    shards = max(1, math.ceil((statistics.n_bytes + 256 * statistics.n_documents) / shard_bytes))
-    group_size = max(1, statistics.n_documents // (4 * shards))
+    corpus = rows.sparkSession.sparkContext.broadcast(CorpusStatistics.gather(rows, term_buckets))
 
-    @F.arrow_udf("term long, frequency long")
-    def topic_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_topics(part, corpus.value) for part in text_slices(texts)])
-
-    def pack(shard: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return _pack_shard(shard[0].as_py(), members, vocabulary, corpus.value, window)
+    def pack(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = (shard[0].as_py() << 32) * window
+        for batch in batches:
+            # Rows that share id and text cannot be dealt apart, so a shard that they swell is indexed in parts.
+            load = utf8_of(batch["text"])[1] + _BYTES_PER_ROW * np.arange(batch.num_rows + 1)
+            for first, end in bounded_ranges(load, 2 * shard_bytes):
+                pieces = _pack_shard(batch[first:end], vocabulary, corpus.value, window, placed)
+                placed += pieces["length"].sum().as_py()
+                yield pieces
 
-    # A term's frequency bounds how many documents it can attract, so a common one is spread over enough shards.
-    spread = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("topic.frequency") / group_size) + 1)
-    shard = F.pmod(F.xxhash64("topic.term", spread), F.lit(shards))
-    dealt = rows.withColumn("topic", topic_of("text")).select(shard.alias("shard"), "doc_id", "text")
-    return dealt.groupBy("shard").applyInArrow(pack, _PIECES)
+    repeats = Window.partitionBy("shard", "doc_id").orderBy("text")
+    gathered = _with_shard(rows, corpus, shard_bytes).repartition("shard")
+    return gathered.withColumn("copy", F.row_number().over(repeats) - 1).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -75,52 +77,65 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _topics(texts: pa.Array, corpus: CorpusStatistics) -> pa.Array:
-    """Each text's heaviest term among those that it may share. Without one, a text may go to any shard."""
+def _with_shard(rows: DataFrame, corpus: Broadcast[CorpusStatistics], shard_bytes: int) -> DataFrame:
+    """Give the rows of a topic one ``shard``, or as many as leave each a quarter full if the topic is common."""
+
+    @F.arrow_udf("long")
+    def topic_of(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([_topics(part, corpus.value) for part in text_slices(texts)]))
+
+    shards = max(1, math.ceil((corpus.value.n_bytes + _BYTES_PER_ROW * corpus.value.n_documents) / shard_bytes))
+    rows = rows.withColumn("topic", topic_of("text"))
+    ways = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_ROW) * 4 / shard_bytes).alias("ways")
+    common = materialize(rows.groupBy("topic").agg(ways).where("ways > 1"))
+    way = F.pmod(F.xxhash64("doc_id"), F.coalesce("ways", F.lit(1)))
+    shard = F.pmod(F.xxhash64("topic", way), F.lit(shards))
+    return lookup_join(rows, common, "topic", "left").select(shard.alias("shard"), "doc_id", "text")
+
+
+def _topics(texts: pa.Array, corpus: CorpusStatistics) -> np.ndarray:
+    """Each text's heaviest term among those that it may share with another, or -1."""
     postings = Postings.of(texts)
     shared = corpus.frequency(postings.terms) > 1
     weights = corpus.weights(postings) * shared
     heaviest = np.zeros(len(texts))
     np.maximum.at(heaviest, postings.rows, weights)
     best = shared & (weights == heaviest[postings.rows])
-    term = np.full(len(texts), -1)
-    np.maximum.at(term, postings.rows[best], postings.terms[best])
-    frequency = np.where(term < 0, corpus.n_documents, corpus.frequency(term))
-    return pa.StructArray.from_arrays([term, frequency], ["term", "frequency"])
+    topics = np.full(len(texts), -1)
+    np.maximum.at(topics, postings.rows[best], postings.terms[best])
+    return topics
 
 
 def _pack_shard(
-    shard: int, members: pa.Table, vocabulary: Vocabulary, corpus: CorpusStatistics, window: int
-) -> pa.Table:
-    members = members.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    doc_ids, texts = members["doc_id"].combine_chunks(), members["text"].combine_chunks()
-    ids, offsets = vocabulary.encode(texts)
+    members: pa.RecordBatch, vocabulary: Vocabulary, corpus: CorpusStatistics, window: int, placed: int
+) -> pa.RecordBatch:
+    ids, offsets = vocabulary.encode(members["text"])
     sizes = np.diff(offsets)
-    identities = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    identities = members["doc_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
 
-    placements = _fill_windows(ShardIndex(texts, corpus), sizes.tolist(), identities, window)
+    placements = _fill_windows(ShardIndex(members["text"], corpus), sizes.tolist(), identities, window, placed)
     row, start, length, sequence, offset = np.array(list(placements)).T
     packed = np.concatenate([ids[at : at + n] for at, n in zip(offsets[row] + start, length)])
-    return pa.table(
+    return pa.record_batch(
         {
-            "doc_id": doc_ids.take(row),
+            "doc_id": members["doc_id"].take(row),
             "start": start,
             "length": length,
             "doc_tokens": sizes[row],
-            "sequence_id": (shard << 32) + sequence,
+            "sequence_id": sequence,
             "offset": offset,
-            "copy": row - np.searchsorted(identities, identities[row]),
+            "copy": members["copy"].take(row).cast(pa.int64()),
             "ids": id_strings(packed, offsets_of(length)),
         }
     )
 
 
 def _fill_windows(
-    index: ShardIndex, sizes: list[int], identities: np.ndarray, window: int
+    index: ShardIndex, sizes: list[int], identities: np.ndarray, window: int, placed: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
-    """``(row, start, length, sequence, offset)`` for every piece of a shard."""
+    """``(row, start, length, sequence, offset)`` for every piece of a shard, from token number ``placed`` on."""
     unused = np.ones(len(sizes), bool)
-    row, placed, scores = 0, 0, None
+    row, scores = 0, None
     for _ in sizes:
         unused[row] = False
         start = 0
