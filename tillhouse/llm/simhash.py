@@ -24,6 +24,9 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import materialize
 
+# With 32 segments, one pair of unrelated texts in 5 * 10**10 lies within two steps; with 16, one in 3 * 10**6.
+SEGMENTS = 32
+
 _HASHES_PER_STEP = 1 << 15
 
 
@@ -52,7 +55,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     return hashed.mapInArrow(vote, StructType([hashed.schema["doc_id"]]).add("fingerprint", "long"))
 
 
-def close_fingerprints(distinct: DataFrame, max_distance: int = 2, segments: int = 16) -> DataFrame:
+def close_fingerprints(distinct: DataFrame, max_distance: int = 2, segments: int = SEGMENTS) -> DataFrame:
     """``(node, neighbour)`` for the distinct ``fingerprint`` values that differ in at most ``max_distance`` bits.
 
     No pair is missed; one may be listed more than once. More ``segments`` give a finer grid, with fewer
@@ -83,7 +86,7 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2, segments: int
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 16
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = SEGMENTS
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row; the last is the smallest id that links lead to.
 
