@@ -47,6 +47,11 @@ def test_without_markup_short_blocks_take_the_label_of_their_nearest_decided_nei
     assert extracted(spark, page) == [["Headline", FIRST, "Between.", SECOND, "The end."]]
 
 
+def test_an_unmarked_article_of_brief_paragraphs_is_kept(spark):
+    paragraphs = [prose(seed)[:100].strip() for seed in range(4)]
+    assert extracted(spark, f"{LINKS}<div><p>{'<p>'.join(paragraphs)}</div>{LINKS}") == [paragraphs]
+
+
 def test_a_marked_article_keeps_short_and_unusual_blocks_but_not_its_link_lists(spark):
     page = f"""<article><header><h1>A &amp; B</h1><p>By Nobody</p></header><p><b>un</b>broken&nbsp;&#x1F600;<br>
         line<p>See <a href=/x>this</a> for more.<table><tr><td>1<td>2</table><h3>Read next</h3>{LINKS}</article>"""

@@ -52,14 +52,14 @@ def labelled_blocks(pages: DataFrame, rules: BlockRules = BlockRules()) -> Colum
 def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
     """Add ``label``: good, bad, or one of the open labels short and doubtful."""
 
-    def label(block: Column, best_zone: Column) -> Column:
+    def label(block: Column, best_zone: Column, long_chars: Column) -> Column:
         chars, words = F.length(block["text"]), F.split(block["text"], " ")
         marked = best_zone > 0
         link_limit = F.when(marked, rules.max_article_link_density).otherwise(rules.max_link_density)
 
         def by_prose(stop_density: Column) -> Column:
             return (
-                F.when((stop_density >= rules.high_stop_density) & (marked | (chars >= rules.long_chars)), "good")
+                F.when((stop_density >= rules.high_stop_density) & (marked | (chars >= long_chars)), "good")
                 .when((stop_density >= rules.low_stop_density) | marked, "doubtful")
                 .otherwise("bad")
             )
@@ -70,11 +70,14 @@ def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
             .otherwise(bind(count_stop_words(words, rules.stop_words) / F.size(words), by_prose))
         )
 
-    def judged(best_zone: Column) -> Column:
-        return F.transform(blocks, lambda block: block.withField("label", label(block, best_zone)))
+    def judged(page: Column) -> Column:
+        return F.transform(blocks, lambda block: block.withField("label", label(block, page["zone"], page["long"])))
 
     unlinked = F.filter(blocks, lambda block: block["link_density"] <= rules.max_link_density)
-    return bind(F.coalesce(F.array_max(unlinked["zone"]), F.lit(0)), judged)
+    best_zone = F.coalesce(F.array_max(unlinked["zone"]), F.lit(0))
+    # On a page of brief paragraphs the longest counts as long, or the others would have none to inherit from.
+    longest = F.array_max(F.transform(unlinked, lambda block: F.length(block["text"])))
+    return bind(F.struct(best_zone.alias("zone"), F.least(longest, F.lit(rules.long_chars)).alias("long")), judged)
 
 
 def _inherit(blocks: Column) -> Column:
