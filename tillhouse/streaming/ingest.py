@@ -20,7 +20,7 @@ from tillhouse.plans.dimensions import load_products
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import CATALOG, CLEAN_TRANSACTIONS, DATE, FACT_SALES, LOG, LONG, STRING, Feed, Field, struct
 from tillhouse.sources.files import broken_files, good_records, never_read, path_of
-from tillhouse.sources.log_json import decode_log_files
+from tillhouse.sources.log_json import decode_small_files, with_large_files
 from tillhouse.sources.tables import stream_table
 from tillhouse.storage.warehouse import PreparedLoad, Warehouse
 from tillhouse.streaming.job import STATE_ON_DISK, StreamJob
@@ -47,12 +47,15 @@ class LogFileIngest(StreamJob):
         return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return files
+        """The records of the small files, and for every file that was seen a row with its ``length``."""
+        return union_all([decode_small_files(files), files.drop("file_text")])
 
-    def absorb(self, files: DataFrame, increment: int) -> None:
+    def absorb(self, rows: DataFrame, increment: int) -> None:
         with scratch_space(self.spark) as scratch:
-            decoded = scratch.keep(decode_log_files(files, scratch.keep))
-            broken = broken_files(decoded).union(never_read(self._listed_for(increment), files))
+            rows = scratch.keep(rows)
+            seen = rows.where("length IS NOT NULL")
+            decoded = with_large_files(rows.where("length IS NULL").drop("length"), seen, scratch.keep)
+            broken = broken_files(decoded).union(never_read(self._listed_for(increment), seen))
             in_parallel(
                 self.spark,
                 lambda: self._records.append(clean_rows(screen(good_records(decoded), LOG)), increment),
