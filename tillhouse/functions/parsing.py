@@ -36,8 +36,8 @@ def to_number(text: Column) -> Column:
 
 def to_quantity(text: Column) -> Column:
     """A number truncated toward zero, if that fits 64 bits. Plain digits convert exactly, however many."""
-    # The cast alone would clamp exactly 2**63 to the largest long, which no smaller double converts to.
-    truncated = F.nullif(to_number(text).try_cast("long"), F.lit(2**63 - 1))
+    # The cast alone would clamp exactly 2**63 to the largest long.
+    truncated = F.when(text.try_cast("double") < float(2**63), to_number(text).try_cast("long"))
     return F.when(text.rlike(_INTEGER), text.try_cast("long")).otherwise(truncated)
 
 
