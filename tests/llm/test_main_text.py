@@ -77,6 +77,10 @@ def test_tag_soup_never_breaks_the_parser(parts):
     assert all(block["text"] and 0 <= block["link_density"] <= 1 for block in blocks)
 
 
+def test_an_endless_character_number_is_a_replacement_character():
+    assert split_blocks(pa.array([f"a&#{'9' * 5000};b"])).to_pylist()[0][0]["text"] == "a\ufffdb"
+
+
 def test_the_query_returns_each_article_without_a_shuffle(spark, medium_data):
     expected = []
     for page in pq.read_table(f"{medium_data}/pages.parquet").to_pylist():

@@ -74,8 +74,8 @@ class _BlockParser(HTMLParser):
         self._open, self._open_tags = [_Element("")], Counter()
         self._blocks, self._parts, self._link_chars = [], [], 0
         self._meeting_depth = 0
-        # Browsers skip a marked section as they do a comment, where this parser may refuse it.
-        self.feed(html.replace("<![", "<! ["))
+        # This parser may refuse marked sections and endless character numbers, which browsers shrug off.
+        self.feed(re.sub(r"&#[0-9]{100,}", "&#0", html.replace("<![", "<! [")))
         self.close()
         self._end_block()
         return self._blocks
