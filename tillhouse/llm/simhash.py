@@ -114,7 +114,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     boxed = documents.select(identity.alias("doc_id"), "text", F.struct("*").alias("row"))
     groups = near_duplicate_groups(boxed, shingle_words, max_distance)
     firsts = materialize(groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n_rows")))
-    kept = lookup_join(boxed.drop("text"), firsts, "doc_id")
+    kept = lookup_join(boxed.drop("text"), firsts.hint("shuffle_hash"), "doc_id")
     # Only rows that share both id and text need the second shuffle, which picks one of them.
     picked = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     repeated = kept.where("n_rows > 1").groupBy("doc_id").agg(picked)
