@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_TEXTS, documents, prose, tokenizer_path, unpacked
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, tokenizer_path, unpacked
 from tillhouse.llm.bm25 import CorpusStatistics, ShardIndex
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.queries import packing_vocabulary
@@ -37,6 +37,7 @@ def test_every_token_lies_in_one_piece_of_gapless_sequences(spark, vocabulary):
     rows = [*enumerate(texts), (50, texts[50]), (None, "no id")]
     docs = documents(spark, rows)
     packed = pack_documents(docs, vocabulary, window=100, shard_bytes=40_000)
+    assert plan_of(packed).count(" Exchange ") == 1
     pieces = packed.collect()
 
     by_document, by_sequence = defaultdict(list), defaultdict(list)

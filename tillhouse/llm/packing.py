@@ -27,6 +27,7 @@ SHARD_BYTES = 4 << 20
 
 # A search costs time per document of its shard, so each counts for this much more than its text.
 _BYTES_PER_ROW = 512
+_SHARDS_PER_TASK = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, copy long, ids binary"
 
 
@@ -63,7 +64,7 @@ def pack_documents(
                 yield pieces
 
     repeats = Window.partitionBy("shard", "doc_id").orderBy("text")
-    gathered = _with_shard(rows, corpus, shard_bytes).repartition("shard")
+    gathered = _deal_to_shards(rows, corpus, shard_bytes)
     return gathered.withColumn("copy", F.row_number().over(repeats) - 1).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
@@ -77,7 +78,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _with_shard(rows: DataFrame, corpus: Broadcast[CorpusStatistics], shard_bytes: int) -> DataFrame:
+def _deal_to_shards(rows: DataFrame, corpus: Broadcast[CorpusStatistics], shard_bytes: int) -> DataFrame:
     """Give the rows of a topic one ``shard``, or as many as leave each a quarter full if the topic is common."""
 
     @F.arrow_udf("long")
@@ -90,7 +91,9 @@ def _with_shard(rows: DataFrame, corpus: Broadcast[CorpusStatistics], shard_byte
     common = materialize(rows.groupBy("topic").agg(ways).where("ways > 1"))
     way = F.pmod(F.xxhash64("doc_id"), F.coalesce("ways", F.lit(1)))
     shard = F.pmod(F.xxhash64("topic", way), F.lit(shards))
-    return lookup_join(rows, common, "topic", "left").select(shard.alias("shard"), "doc_id", "text")
+    dealt = lookup_join(rows, common, "topic", "left").select(shard.cast("int").alias("shard"), "doc_id", "text")
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
+    return dealt.repartitionById(min(tasks, shards), "shard")
 
 
 def _topics(texts: pa.Array, corpus: CorpusStatistics) -> np.ndarray:
