@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "É 😀 中文 é \x00 end"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "É 😀 中文\u2028e\u0301 \x00 end"]
 
 # Names that the operators use for columns of their own.
 CLASHING = "row key new size copies source_key shard topic ids start score verdict fingerprint part _route".split()

@@ -20,7 +20,7 @@ def reshared(sizes: dict, weights: dict, budget: float, repeats: float) -> dict:
 
 
 def test_sources_come_within_one_document_of_their_reshared_targets(spark):
-    counts = {"": 3, "Z": 200, "a": 900, "é": 150, "￿": 40, "😀": 300, None: 250}
+    counts = {"": 3, "Z": 200, "a": 900, "é": 150, "\uffff": 40, "😀": 300, None: 250}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, "w " * (n * 7 % 40) if n % 50 else None, source) for n, source in enumerate(sources)]
     docs = documents(spark, rows)

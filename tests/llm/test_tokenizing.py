@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD_TEXTS, prose, tokenizer_path
 from tillhouse.llm.tokenizing import Vocabulary
 
-FRAGMENTS = [*"aZ1 .,!'\n\t\r\x00\x1c\x85\xa0 　́İΣßé中😀", "  ", " the", "'s", "'LL", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1 .,!'\n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301İΣßé中😀", "  ", " the", "'s", "'LL", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1)
 
 
