@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.comparing import assert_matches_sql
+from tillhouse.queries.directory import all_queries
+from tillhouse.queries.plain_sql import plain_sql
 from tillhouse.session import build_session
 from tillhouse.sources.tables import Tables
 
@@ -62,3 +66,20 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tables_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Tables]:
     """Builds a folder of tables from rows given by table name. The other tables are empty."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("tables"), **rows))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected comparisons with SQL beside the tests before them, since a small query leaves cores idle."""
+
+    def compare(name: str, spark: SparkSession, data_dir: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, plain_sql(name))
+
+    tests = (test for test in request.session.items if test.originalname == "test_query_matches_its_statement")
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        (name, tables): pool.submit(compare, name, *map(request.getfixturevalue, ("spark", tables)))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)

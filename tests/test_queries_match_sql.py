@@ -1,28 +1,8 @@
 """Every query that SQL can state returns what its statement does, on realistic and on awkward tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.comparing import assert_matches_sql
-from tillhouse.queries.directory import all_queries
-from tillhouse.queries.plain_sql import plain_sql, stated_queries
-
-
-@pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """Starts all selected comparisons a few at a time, since one small query leaves most cores idle."""
-
-    def compare(name, data_dir):
-        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, plain_sql(name))
-
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+from tillhouse.queries.plain_sql import stated_queries
 
 
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
