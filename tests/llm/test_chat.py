@@ -19,7 +19,7 @@ def test_snapshots_collapse_as_by_comparing_every_pair(spark):
     rng = random.Random(5)
     choices = [("user", "a"), ("user", "b"), ("assistant", "a"), ("use", "ra")]
     chats = {n: rng.choices(choices, k=rng.randint(1, 6)) for n in range(300)}
-    # Numbers differ between conversations, so that equal turns fall in different parts.
+    # Numbers differ between conversations, and some snapshots fit one part while their continuations do not.
     rows = [(n, n % 3 + at * (1 + n % 2), *turn) for n, chat in chats.items() for at, turn in enumerate(chat)]
     rendered: dict[int, str] = {}
     for row in sorted(format_chats(turns(spark, rows), PLAIN, turns_per_part=4).collect()):
@@ -42,6 +42,17 @@ def test_odd_turns_have_a_defined_rendering_and_spans_cover_the_answers(spark):
     assert format_chats(turns(spark, [])).isEmpty()
 
 
+def test_parts_are_bounded_and_follow_the_order_of_turns_not_their_numbers(spark):
+    unnumbered = [(1, None, "user", f"line {n}") for n in range(25)]
+    timed = [(2, 1_700_000_000 + 60_000 * n, "user", "tick") for n in range(3)]
+    resent = [(3, n, "user", "again") for n in range(2)] * 20
+    snapshots = [(4, 5, "user", "again"), *[(5, 0, "user", "tick")] * 30]
+    parts = format_chats(turns(spark, unnumbered + timed + resent + snapshots), PLAIN, turns_per_part=10).collect()
+    assert sorted(row[:3] for row in parts) == [(1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 3), (3, 0, 2)]
+    said = "".join(row.text for row in parts if row.conv_id == 1).split(";")[:-1]
+    assert sorted(said) == sorted(f"[user]{text}" for *_, text in unnumbered)
+
+
 def test_the_query_matches_sql_without_python(spark, medium_data):
     result = chat_texts(spark, medium_data)
     assert "Python" not in plan_of(result)

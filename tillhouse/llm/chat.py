@@ -2,22 +2,28 @@
 
 A chat service logs the whole history at every request, so most logged conversations are snapshots of a longer one.
 Every prefix of every conversation gets a rolling hash, an anti-join keeps the conversations whose whole hash is no
-other's proper prefix, and only those are rendered. Texts are shuffled once; all other work is on hashes.
+other's proper prefix, and only those are rendered.
+
+The hash is a running sum of hashes of place, role and text. A conversation that fits one part is summed in one
+window, and its texts are shuffled once. A longer one is numbered and summed in slices, to the same values.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.operators.ranking import with_running_totals_by_slice
+from tillhouse.operators.ranking import with_running_totals, with_running_totals_by_slice
 from tillhouse.runtime import materialize
 
 TURNS_PER_PART = 1024
 
+_ORDER = ["turn", "role", "digest"]
+_LANES = ["a", "b"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -35,48 +41,69 @@ def format_chats(
     """Render the maximal conversations among ``(conv_id, turn, role, text)`` rows.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the ``(start, end)`` in code points
-    of the trained role's texts with their closing marks. A conversation is one row, part 0, unless its turn
-    numbers reach ``turns_per_part``; it then goes on in further parts, so that no row holds all of a huge one.
+    of the trained role's texts with their closing marks. A conversation is one row, part 0, unless it has more
+    than ``turns_per_part`` turns; it then goes on in further parts, so that no row or task holds all of a huge one.
 
     Only the order of turn numbers matters. A null number comes first, and equal numbers are ordered by role and a
     hash of the text. A null role is "unknown", a null text is empty, and a repeated row counts once. Of equal
     conversations the smallest id stays. Rows without ``conv_id`` belong to no conversation and are left out.
     Other columns are ignored; no rows give none.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
     tidy = turns.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id",
-        f"greatest(turn DIV {turns_per_part:d}, 0) AS part",
-        "turn",
-        "coalesce(role, 'unknown') AS role",
-        "unhex(sha2(coalesce(text, ''), 256)) AS digest",
-        "coalesce(text, '') AS text",
+        "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     )
-    counted = materialize(tidy.drop("text").distinct().withColumn("step", F.lit(1)))
-    kept = lookup_join(counted.select("conv_id", "part").distinct(), _maximal(_prefixes(counted)), "conv_id")
-
-    in_order = F.array_sort(F.collect_set(F.struct("turn", "role", "digest", "text")))
-    parts = tidy.groupBy("conv_id", "part").agg(in_order.alias("turns")).join(kept, ["conv_id", "part"], "left_semi")
-    rendered = F.transform("turns", lambda turn: F.concat(_head(turn, template), _body(turn, template)))
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(rendered, "").alias("text"),
-        _trained_spans(F.col("turns"), template).alias("trained_spans"),
+    long_ids = materialize(tidy.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    short = lookup_join(tidy, long_ids, "conv_id", "left_anti")
+    long = materialize(_cut_into_parts(lookup_join(tidy, long_ids, "conv_id", "left_semi"), turns_per_part))
+    kept = materialize(_maximal(materialize(_short_prefixes(short).union(_long_prefixes(long)))))
+
+    gathered = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
+    short_parts = short.groupBy("conv_id").agg(gathered).join(kept, "conv_id", "left_semi")
+    long_parts = lookup_join(long, kept, "conv_id", "left_semi").groupBy("conv_id", "part").agg(gathered)
+    return _render(long_parts.unionByName(short_parts.withColumn("part", F.lit(0))), template)
+
+
+def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The distinct turns, each with its ``digest``, its ``place`` from 0, its ``part`` and ``is_whole`` if last."""
+    distinct = turns.distinct().withColumns({"digest": _digest(F.col("text")), "step": F.lit(1)})
+    return with_running_totals(distinct, _ORDER, ["step"], ["conv_id"]).selectExpr(
+        *turns.columns,
+        "digest",
+        "step_before AS place",
+        f"step_before DIV {turns_per_part:d} AS part",
+        "step_before + 1 = step_total AS is_whole",
     )
 
 
-def _prefixes(counted: DataFrame) -> DataFrame:
-    """``(conv_id, prefix, is_whole)`` per turn: a 128-bit hash of the conversation up to there.
+def _short_prefixes(turns: DataFrame) -> DataFrame:
+    hashed = turns.withColumn("digest", _digest(F.col("text"))).drop("text").repartition("conv_id").distinct()
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place, is_whole = F.count("*").over(so_far) - 1, F.lead("role").over(in_order).isNull()
+    placed = hashed.withColumns({"place": place, "is_whole": is_whole})
+    return _prefixes(placed, [F.sum(_term(lane)).over(so_far) for lane in _LANES])
 
-    The hash is a running sum of hashes of place, role and text, so it can be summed part by part.
-    """
-    numbered = with_running_totals_by_slice(counted, "part", ["turn", "role", "digest"], ["step"], ["conv_id"])
-    lanes = [f"CAST(xxhash64('{lane}', step_before, role, digest) AS decimal(20)) AS {lane}" for lane in ("a", "b")]
-    terms = numbered.selectExpr("conv_id", "part", "step_before", "step_before + 1 = step_total AS is_whole", *lanes)
-    summed = with_running_totals_by_slice(materialize(terms), "part", ["step_before"], ["a", "b"], ["conv_id"])
-    prefix = "struct(xxhash64(a_before + a) AS a, xxhash64(b_before + b) AS b) AS prefix"
-    return materialize(summed.selectExpr("conv_id", prefix, "is_whole"))
+
+def _long_prefixes(placed: DataFrame) -> DataFrame:
+    terms = placed.withColumns({lane: _term(lane) for lane in _LANES})
+    summed = with_running_totals_by_slice(terms, "part", ["place"], _LANES, ["conv_id"])
+    return _prefixes(summed, [F.col(f"{lane}_before") + F.col(lane) for lane in _LANES])
+
+
+def _prefixes(turns: DataFrame, sums: list[Column]) -> DataFrame:
+    """``(conv_id, prefix, is_whole)`` per turn: a 128-bit hash of the conversation up to there."""
+    halves = (F.xxhash64(total.cast("decimal(38)")).alias(lane) for lane, total in zip(_LANES, sums))
+    return turns.select("conv_id", F.struct(*halves).alias("prefix"), "is_whole")
+
+
+def _term(lane: str) -> Column:
+    return F.xxhash64(F.lit(lane), "place", "role", "digest").cast("decimal(20)")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -86,6 +113,21 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return wholes.join(continued, "prefix", "left_anti").select("conv_id")
 
 
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def sortable(turn: Column) -> Column:
+        fields = {"turn": turn["turn"], "role": turn["role"], "digest": _digest(turn["text"]), "text": turn["text"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    rendered = F.transform("turns", lambda turn: F.concat(_head(turn, template), _body(turn, template)))
+    return parts.withColumn("turns", F.sort_array(F.transform("turns", sortable))).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(rendered, "").alias("text"),
+        _trained_spans(F.col("turns"), template).alias("trained_spans"),
+    )
+
+
 def _head(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
 

@@ -45,7 +45,7 @@ covered AS (
     WHERE b.said[:len(a.said)] = a.said AND (len(b.said) > len(a.said) OR b.conv_id < a.conv_id)
 )
 SELECT conv_id,
-       greatest(turn // 1024, 0) AS part,
+       (place - 1) // 1024 AS part,
        count(*) AS n_turns,
        string_agg('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY place) AS text
 FROM placed ANTI JOIN covered USING (conv_id)
