@@ -35,6 +35,25 @@ def test_marked_surroundings_go_however_much_they_read_like_prose(spark):
     assert extracted(spark, *(frame.format(body) for frame in frames)) == [["Title", FIRST, SECOND]] * 3
 
 
+def test_a_form_or_layout_element_around_the_whole_page_hides_nothing(spark):
+    story = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    pages = [
+        f"<form id=page><nav>{LINKS}</nav><div>{story}</div><footer>{OTHER}</footer></form>",
+        f"<div class=content-sidebar-wrap><div>{story}</div><div class=sidebar><p>{OTHER}</div></div>",
+        f"<form><article>{story}<form><p>{OTHER}</p></form></article></form>",
+        f"<article class='post comments-open'>{story}<div class=comment-list><p>{OTHER}</div></article>",
+    ]
+    assert extracted(spark, *pages) == [["Title", FIRST, SECOND]] * len(pages)
+
+
+def test_furniture_with_a_headline_of_its_own_is_no_frame(spark):
+    inside = f"<h1>Site</h1><nav>{LINKS}</nav><p>{OTHER}</p>"
+    empty = [f"<form><h1>Sign in</h1><p>{OTHER}</p><button>Go</button></form>"]
+    empty += [f"<div class={name}>{inside}</div>" for name in ("site-header", "sidebar")]
+    beside = f"<div class=left-sidebar>{inside * 3}</div><article><p>{FIRST}</p></article>"
+    assert extracted(spark, *empty, beside) == [[""]] * len(empty) + [[FIRST]]
+
+
 def test_without_markup_short_blocks_take_the_label_of_their_nearest_decided_neighbours(spark):
     keywords = FIRST.replace(" ", "x ")
     page = f"""<div><p>Welcome!</p>{LINKS}<p>Log in</p></div>

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -46,6 +47,7 @@ _FURNITURE_WORDS = frozenset(
     footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
     share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_MASTHEAD_WORDS = frozenset("banner header masthead".split())
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)|article|story")
 # Class names that describe an element's state or topic rather than say what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
@@ -55,7 +57,25 @@ _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 def split_blocks(pages: pa.Array) -> pa.Array:
     """Each page's blocks in order, without those that the markup itself marks as not being content."""
-    return pa.concat_arrays([pa.array([_BlockParser().read(page.as_py() or "")], BLOCKS) for page in pages])
+    return pa.concat_arrays([pa.array([_read_page(page.as_py() or "")], BLOCKS) for page in pages])
+
+
+def _read_page(html: str) -> list[tuple]:
+    """Read the page again if what looked like furniture, such as a form around everything, is only its frame.
+
+    A frame holds the headline, the article or furniture of its own, and most of the text.
+    """
+    parser = _BlockParser()
+    blocks = parser.read(html)
+    frames = parser.around_headline & parser.around_landmark
+    if not frames or any(tag == "h1" or zone for _, _, tag, zone, *_ in blocks):
+        return blocks
+    unframed = _BlockParser().read(html, frames)
+    return unframed if _n_chars(unframed) > 2 * _n_chars(blocks) else blocks
+
+
+def _n_chars(blocks: list[tuple]) -> int:
+    return sum(len(text) for text, *_ in blocks)
 
 
 class _Element(NamedTuple):
@@ -67,10 +87,14 @@ class _Element(NamedTuple):
     in_link: bool = False
     furniture: bool = False
     article_header: bool = False
+    is_landmark: bool = False
+    # The line and column at which the outermost furniture opens, if it may be a frame around the page.
+    frame: tuple[int, int] | None = None
 
 
 class _BlockParser(HTMLParser):
-    def read(self, html: str) -> list[tuple]:
+    def read(self, html: str, frames: Container[tuple[int, int]] = ()) -> list[tuple]:
+        self._frames, self.around_headline, self.around_landmark = frames, set(), set()
         self._open, self._open_tags = [_Element("")], Counter()
         self._blocks, self._parts, self._link_chars = [], [], 0
         self._meeting_depth = 0
@@ -90,8 +114,7 @@ class _BlockParser(HTMLParser):
         if tag == "a" and self._open[-1].tag == "a":
             self.handle_endtag(tag)
         if tag not in _VOID_TAGS:
-            self._open.append(_child(self._open[-1], tag, dict(attributes), len(self._open)))
-            self._open_tags[tag] += 1
+            self._enter(_child(self._open[-1], tag, dict(attributes), len(self._open), self.getpos()))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -104,6 +127,16 @@ class _BlockParser(HTMLParser):
             self._parts.append(data)
             self._link_chars += len("".join(data.split())) if self._open[-1].in_link else 0
 
+    def _enter(self, element: _Element) -> None:
+        if element.frame in self._frames:
+            element = element._replace(furniture=False, frame=None)
+        if element.frame and element.tag == "h1":
+            self.around_headline.add(element.frame)
+        if element.frame and element.is_landmark:
+            self.around_landmark.add(element.frame)
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
+
     def _close_from(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth:
             self._end_block()
@@ -124,7 +157,7 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int, at: tuple[int, int]) -> _Element:
     role = attributes.get("role")
     given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
     spaced = re.sub("(?<=[a-z])(?=[A-Z])", "-", given).lower() if attributes else ""
@@ -139,6 +172,9 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth:
     # Of an article's own header only the headline is content.
     opens_header = parent.zone == 2 and not parent.furniture and (tag == "header" or words == {"header"})
     released = is_main or parent.article_header and tag in _HEADINGS
+    # A name such as content-sidebar-wrap only hints at furniture.
+    hinted = bool(words) and words.isdisjoint([*names, *_MASTHEAD_WORDS]) and tag not in _FURNITURE_TAGS
+    opens_frame = marked and not (parent.furniture or hidden or role in _FURNITURE_ROLES) and (hinted or tag == "form")
     return _Element(
         tag,
         block_depth=depth if tag in _BLOCK_TAGS else parent.block_depth,
@@ -146,4 +182,6 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth:
         in_link=parent.in_link or tag == "a" and "href" in attributes,
         furniture=marked or parent.furniture and not released,
         article_header=opens_header or parent.article_header and not marked,
+        is_landmark=is_article or marked and not opens_frame and tag in _BLOCK_TAGS and tag != "form",
+        frame=at if opens_frame else parent.frame,
     )
