@@ -74,6 +74,13 @@ def test_a_large_group_of_copies_is_spread_over_the_shards(spark, vocabulary):
     assert len(firsts) == 3000 and max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 500
 
 
+def test_rows_without_an_id_on_one_topic_are_spread_over_the_shards(spark, vocabulary):
+    docs = documents(spark, [(None, f"weather report{n}") for n in range(3000)])
+    firsts = pack_documents(docs, vocabulary, shard_bytes=50_000).where("start = 0").collect()
+    assert len(firsts) == 3000 and max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 500
+    assert {piece.copy for piece in firsts} == {0}
+
+
 def test_every_repeat_of_one_row_is_packed_though_they_outgrow_their_shard(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(7, "again")] * 3000), vocabulary, shard_bytes=50_000).collect()
     assert sorted(piece.copy for piece in pieces) == list(range(3000))

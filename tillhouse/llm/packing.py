@@ -44,9 +44,10 @@ def pack_documents(
     ``sequence_id``, ``offset`` (in the sequence), ``copy`` and ``ids`` (little-endian 32-bit integers). Sequence
     ids are unique but not consecutive. The result does not depend on how the input is partitioned.
 
-    A null or empty text is the end id alone, and a long one spans many sequences. Each of repeated rows is
-    packed, with its own ``copy`` from 0, and is the last choice for a window that holds its id already. A null
-    id is carried along. Equal scores go to the smaller id. Other columns are ignored; no rows give no pieces.
+    A null or empty text is the end id alone, and a long one spans many sequences. Every row is packed; ``copy``
+    numbers, from 0, those that share both id and text. A row is the last choice for a window that holds its id
+    already. A null id is carried along. Equal scores go to the smaller id. Other columns are ignored; no rows
+    give no pieces.
     """
     if window < 1:
         raise ValueError("the window must hold at least one token")
@@ -63,7 +64,7 @@ def pack_documents(
                 placed += pieces["length"].sum().as_py()
                 yield pieces
 
-    repeats = Window.partitionBy("shard", "doc_id").orderBy("text")
+    repeats = Window.partitionBy("shard", "doc_id", "text").orderBy("doc_id")
     gathered = _deal_to_shards(rows, corpus, shard_bytes)
     return gathered.withColumn("copy", F.row_number().over(repeats) - 1).groupBy("shard").applyInArrow(pack, _PIECES)
 
@@ -89,7 +90,7 @@ def _deal_to_shards(rows: DataFrame, corpus: Broadcast[CorpusStatistics], shard_
     rows = rows.withColumn("topic", topic_of("text"))
     ways = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_ROW) * 4 / shard_bytes).alias("ways")
     common = materialize(rows.groupBy("topic").agg(ways).where("ways > 1"))
-    way = F.pmod(F.xxhash64("doc_id"), F.coalesce("ways", F.lit(1)))
+    way = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("ways", F.lit(1)))
     shard = F.pmod(F.xxhash64("topic", way), F.lit(shards))
     dealt = lookup_join(rows, common, "topic", "left").select(shard.cast("int").alias("shard"), "doc_id", "text")
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
