@@ -1,7 +1,7 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
 The exit status is 0 on success, 1 if the job could not run, and 3 if it ran but a delivery was refused, a
-column check failed or a replica differs.
+column check failed, a replica differs or old files may still hold erased customers.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tillhouse.plans.backfill import backfill
 from tillhouse.plans.backup import back_up_deliveries, restore_facts
 from tillhouse.plans.daily_etl import run_daily_etl
 from tillhouse.plans.dimensions import apply_address_changes
+from tillhouse.plans.erasure import erase_deleted_customers, superseded_paths
 from tillhouse.plans.outputs import Outputs, RunReport
 from tillhouse.plans.publish import publish_deliveries
 from tillhouse.plans.resumable_load import resume_loads
@@ -95,6 +96,15 @@ def addresses(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(asdict(counts)))
 
 
+def erase(spark: SparkSession, args: Arguments) -> int:
+    """Erase the customers marked deleted from the warehouse and the lake. Old files are left for a retention job."""
+    outputs = _outputs(spark, args)
+    _deliver(erase_deleted_customers(outputs.warehouse, outputs.lake), args.csv)
+    if left := superseded_paths(outputs.warehouse, outputs.lake):
+        print(f"tillhouse: to finish, expire the {len(left)} paths that `unused --keep 1` lists", file=sys.stderr)
+    return BAD_DATA if left else OK
+
+
 def check(spark: SparkSession, args: Arguments) -> int:
     """Run and record the column checks of the warehouse."""
     return _report(RunReport({}, _outputs(spark, args).check_warehouse(args.date)))
@@ -115,9 +125,10 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
-    """List the warehouse folders that a retention job may expire. Nothing is removed."""
-    for folder in _outputs(spark, args).warehouse.unused_folders(args.keep):
-        print(folder)
+    """List the paths of the warehouse and the lake that a retention job may expire. Nothing is removed."""
+    outputs = _outputs(spark, args)
+    for path in (*outputs.warehouse.unused_folders(args.keep), *outputs.lake.superseded_paths()):
+        print(path)
 
 
 def back_up(spark: SparkSession, args: Arguments) -> None:
@@ -217,10 +228,11 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     resume: ("--tables", "--root"),
     withdraw: ("--tables", "--root", "--date", "--csv"),
     addresses: ("--tables", "--root"),
+    erase: ("--root", "--lake", "--csv"),
     check: ("--root", "--date"),
     reconcile: ("--root", "--replica", "--since", "--to"),
     compact: ("--root",),
-    unused: ("--root", "--keep"),
+    unused: ("--root", "--lake", "--keep"),
     back_up: ("--tables", "--root", "--lake", "--first", "--last"),
     restore: ("--root", "--lake", "--date", "--to"),
     publish: ("--tables", "--url", "--properties", "--first", "--last"),

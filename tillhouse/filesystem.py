@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from urllib.parse import quote
 
@@ -74,12 +74,23 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def own_folder(self, parent: str, label: str) -> tuple[str, Callable[[str], None]]:
+        """Make a folder with a fresh name under ``parent``, with a function that removes paths in it and no others."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+
+        def remove(path: str) -> None:
+            if not f"{self.qualified(path)}/".startswith(f"{self.qualified(folder)}/"):
+                raise ValueError(f"{path} lies outside the folder that this run made")
+            self._store.delete(self._path(path), True)
+
+        return folder, remove
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a fresh name under ``parent``, and remove that folder when the block ends."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder, remove = self.own_folder(parent, "scratch")
         try:
             yield folder
         finally:
-            self._store.delete(self._path(folder), True)
+            remove(folder)

@@ -18,11 +18,13 @@ from tillhouse.operators.versions import latest
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import CATALOG, DIM_PRODUCTS, FACT_SALES, LOG, Deliveries
 from tillhouse.storage.dated import write_by_month
-from tillhouse.storage.lake import Lake
+from tillhouse.storage.lake import SNAPSHOT_SCHEMAS, Lake
 from tillhouse.storage.quarantine import Quarantine
 
 
-def back_up_deliveries(raw: Deliveries, lake: Lake, dates: Collection[date]) -> None:
+def back_up_deliveries(
+    raw: Deliveries, lake: Lake, dates: Collection[date], tables: Collection[str] = tuple(SNAPSHOT_SCHEMAS)
+) -> None:
     """Snapshot the clean products, transactions and sales of each date, whether or not they could be loaded."""
     raw = delivered_on(raw, dates)
     with scratch_space(lake.spark) as scratch:
@@ -30,8 +32,8 @@ def back_up_deliveries(raw: Deliveries, lake: Lake, dates: Collection[date]) ->
         products, transactions = scratch.keep_all(
             clean(raw.catalog, CATALOG), versions.agg(F.max("record_no").alias("record_no"))
         )
-        sales = enrich_sales(transactions, products)
-        lake.write_all(dates, products=products, transactions=transactions, sales=sales)
+        snapshots = {"products": products, "transactions": transactions, "sales": enrich_sales(transactions, products)}
+        lake.write_all(dates, **{table: snapshots[table] for table in tables})
 
 
 def restore_facts(lake: Lake, as_of: date, folder: str, quarantine: Quarantine) -> DataFrame:
