@@ -77,6 +77,43 @@ def test_a_marked_article_keeps_short_and_unusual_blocks_but_not_its_link_lists(
     assert extracted(spark, page) == [["A & B", "unbroken 😀 line", "See this for more.", "1", "2"]]
 
 
+def test_prose_beside_the_element_of_the_headline_goes_though_no_name_marks_it(spark):
+    story, aside = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", OTHER[:160]
+    comments = f"<div class=k4><div class=k5><b>Nobody</b><p>{aside}</p></div></div>"
+    pages = [
+        f"<div class=k1><p>{aside}</p></div><div class=k2><div class=k3>{story}</div>{comments}</div>",
+        f"<h1>Site</h1>{LINKS}<table><tr><td class=k1>{aside}<td class=k2>{story}<td class=k3>{aside}</table>",
+        f"<main><div><div><h1>Title</h1></div><div><p>{FIRST}<p>{SECOND}</div></div>{comments}</main>",
+    ]
+    assert extracted(spark, *pages) == [["Title", FIRST, SECOND]] * len(pages)
+
+
+def test_an_article_that_goes_on_beyond_the_element_of_its_headline_stays_whole(spark):
+    story = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+    pages = [
+        f"<div class=part>{story}</div>{LINKS}<div class=part><p>{OTHER}</p></div>",
+        f"<div class=row><div class=cell>{story}</div></div><div class=row><div class=cell>{OTHER}</div></div>",
+        f"<div class=lead>{story}</div><p>{OTHER}</p>",
+        f"<div class=lead><h1>Title</h1><p>{FIRST}</p></div><div class=rest><p>{SECOND}<p>{OTHER}</div>",
+    ]
+    chapters = f"<div class=one><h1>One</h1><p>{OTHER}</p></div><div class=two>{story}</div>"
+    expected = [["Title", FIRST, SECOND, OTHER]] * len(pages) + [["One", OTHER, "Title", FIRST, SECOND]]
+    assert extracted(spark, *pages, chapters) == expected
+
+
+def test_names_on_headings_and_within_code_are_no_furniture(spark):
+    page = f"""<main><header><h1 class=page-header>Title</h1></header><p>{FIRST}</p><h2 id=related-work>Before</h2>
+        <pre>x = 1 <span class=comment># one</span></pre><h2><span id=Social_life>After</span></h2><p>{SECOND}</p>
+        <h3 class=widget-title>Elsewhere</h3></main>"""
+    assert extracted(spark, page) == [["Title", FIRST, "Before", "x = 1 # one", "After", SECOND]]
+
+
+def test_code_and_brief_sentences_without_stop_words_follow_their_neighbours(spark):
+    sentence, code = " ".join(["Bakelo"] * 14), " ".join(["total += 1;"] * 30)
+    page = f"<p>{sentence}</p>{LINKS}<div><h1>{sentence}</h1><p>{FIRST}<pre>{code}</pre><p>{SECOND}<p>{sentence}</div>"
+    assert extracted(spark, page) == [[sentence, FIRST, code, SECOND, sentence]]
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long_page = f"<article>{'<p>Short.' * 20_000}"
     texts = extracted(spark, None, "", LINKS, "<![if x]><<</", FIRST, "<div>" * 5000 + FIRST, long_page)
@@ -96,6 +133,13 @@ def test_tag_soup_never_breaks_the_parser(parts):
     assert all(block["text"] and 0 <= block["link_density"] <= 1 for block in blocks)
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([FIRST, *"<h1>x </h1> <p> <b> </b> <div> </div> <td>".split()]), min_size=12))
+def test_the_search_around_the_headline_never_empties_a_page(parts):
+    (blocks,) = split_blocks(pa.array([" ".join(parts)])).to_pylist()
+    assert bool(blocks) == (FIRST in parts or "<h1>x" in parts)
+
+
 def test_an_endless_character_number_is_a_replacement_character():
     assert split_blocks(pa.array([f"a&#{'9' * 5000};b"])).to_pylist()[0][0]["text"] == "a\ufffdb"
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Container
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,9 +44,10 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies
-    share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad adbox ads adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies copyright disclaimer footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply respond share sharing sidebar sidenav signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _MASTHEAD_WORDS = frozenset("banner header masthead".split())
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)|article|story")
@@ -54,13 +56,29 @@ _DESCRIPTIVE_NAME = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
 _COMMENTS_HEADING = re.compile(r"(?i)[\d ]*(?:reader )?(?:comments?|kommentare?|commentaires?|comentarios?)[\d ():]*")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Blocks with less unlinked text than this say nothing about where the article lies.
+_PARAGRAPH_CHARS = 70
+
+
+class _Block(NamedTuple):
+    """The fields of ``BLOCKS``, and the kinds of the elements that lead from ``meeting_depth`` down to the block."""
+
+    text: str
+    link_density: float
+    tag: str
+    zone: int
+    depth: int
+    meeting_depth: int
+    entered: list[str]
+
 
 def split_blocks(pages: pa.Array) -> pa.Array:
     """Each page's blocks in order, without those that the markup itself marks as not being content."""
-    return pa.concat_arrays([pa.array([_read_page(page.as_py() or "")], BLOCKS) for page in pages])
+    found = (_around_headline(_read_page(page.as_py() or "")) for page in pages)
+    return pa.concat_arrays([pa.array([[block[:-1] for block in blocks]], BLOCKS) for blocks in found])
 
 
-def _read_page(html: str) -> list[tuple]:
+def _read_page(html: str) -> list[_Block]:
     """Read the page again if what looked like furniture, such as a form around everything, is only its frame.
 
     A frame holds the headline, the article or furniture of its own, and most of the text.
@@ -68,23 +86,62 @@ def _read_page(html: str) -> list[tuple]:
     parser = _BlockParser()
     blocks = parser.read(html)
     frames = parser.around_headline & parser.around_landmark
-    if not frames or any(tag == "h1" or zone for _, _, tag, zone, *_ in blocks):
+    if not frames or any(block.tag == "h1" or block.zone for block in blocks):
         return blocks
     unframed = _BlockParser().read(html, frames)
     return unframed if _n_chars(unframed) > 2 * _n_chars(blocks) else blocks
 
 
-def _n_chars(blocks: list[tuple]) -> int:
-    return sum(len(text) for text, *_ in blocks)
+def _n_chars(blocks: list[_Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _around_headline(blocks: list[_Block]) -> list[_Block]:
+    """Where no article is marked, the smallest element with a headline, two paragraphs and most of the prose.
+
+    The whole page stays if the article may go on after that element, in a paragraph or in another of its kind.
+    """
+    if not blocks or any(block.zone == 2 for block in blocks):
+        return blocks
+    unlinked = (len(block.text) * (1 - block.link_density) for block in blocks)
+    prose = [chars * (chars >= _PARAGRAPH_CHARS and block.tag != "h1") for chars, block in zip(unlinked, blocks)]
+    chars_before, paragraphs_before = [0, *accumulate(prose)], [0, *accumulate(map(bool, prose))]
+    half = chars_before[-1] / 2
+    headlines = [at for at, block in enumerate(blocks) if block.tag == "h1" and chars_before[at] < half]
+    if not headlines or paragraphs_before[-1] < 2:
+        return blocks
+
+    first, end, depth = headlines[-1], headlines[-1] + 1, blocks[headlines[-1]].depth
+    while chars_before[end] - chars_before[first] <= half or paragraphs_before[end] - paragraphs_before[first] < 2:
+        depth -= 1
+        while first and blocks[first].meeting_depth >= depth:
+            first -= 1
+        while end < len(blocks) and blocks[end].meeting_depth >= depth:
+            end += 1
+    # Prose under an earlier headline is a chapter of the same article.
+    if not depth or chars_before[first] > chars_before[headlines[0]]:
+        return blocks
+
+    own_kind, kind = blocks[first].entered[depth - blocks[first].meeting_depth - 1], None
+    for block, chars in zip(blocks[end:], prose[end:]):
+        if block.meeting_depth < depth:
+            kind = block.entered[depth - block.meeting_depth - 1] if block.depth >= depth else None
+        if chars and kind in (own_kind, "p"):
+            return blocks
+    return blocks[first:end]
 
 
 class _Element(NamedTuple):
     """An open element, with what its content inherits."""
 
     tag: str
+    # The tag with its class names.
+    kind: str = ""
     block_depth: int = 0
     zone: int = 0
     in_link: bool = False
+    in_code: bool = False
+    in_heading: bool = False
     furniture: bool = False
     article_header: bool = False
     is_landmark: bool = False
@@ -93,7 +150,7 @@ class _Element(NamedTuple):
 
 
 class _BlockParser(HTMLParser):
-    def read(self, html: str, frames: Container[tuple[int, int]] = ()) -> list[tuple]:
+    def read(self, html: str, frames: Container[tuple[int, int]] = ()) -> list[_Block]:
         self._frames, self.around_headline, self.around_landmark = frames, set(), set()
         self._open, self._open_tags = [_Element("")], Counter()
         self._blocks, self._parts, self._link_chars = [], [], 0
@@ -152,17 +209,25 @@ class _BlockParser(HTMLParser):
                 self._open[depth - 1] = self._open[depth - 1]._replace(furniture=True)
             else:
                 density = self._link_chars / (len(text) - text.count(" "))
-                self._blocks.append((text, density, tag, self._open[-1].zone, depth, self._meeting_depth))
+                zone, meeting = self._open[-1].zone, self._meeting_depth
+                entered = [element.kind for element in self._open[meeting + 1 : depth + 1]]
+                self._blocks.append(_Block(text, density, tag, zone, depth, meeting, entered))
                 self._meeting_depth = depth
         self._parts, self._link_chars = [], 0
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth: int, at: tuple[int, int]) -> _Element:
     role = attributes.get("role")
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
+    in_code = parent.in_code and tag not in _BLOCK_TAGS
+    in_heading = tag in _HEADINGS or parent.in_heading and tag not in _BLOCK_TAGS
+    # The id of a heading repeats its words, and class names within code only colour it.
+    naming = () if in_code else ("class",) if in_heading else ("class", "id", "itemprop")
+    given = " ".join(attributes.get(name) or "" for name in naming)
     spaced = re.sub("(?<=[a-z])(?=[A-Z])", "-", given).lower() if attributes else ""
     names = [name for name in spaced.split() if not _DESCRIPTIVE_NAME.match(name)]
     words = _FURNITURE_WORDS.intersection(word for name in names for word in re.split(r"[^a-z]+", name))
+    if in_heading:
+        words -= {"header"}
 
     is_main = "main" in (tag, role)
     is_article = "article" in (tag, role) or any(map(_ARTICLE_NAME.fullmatch, names))
@@ -170,16 +235,19 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], depth:
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     marked = not (is_page or is_main) and bool(tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words or hidden)
     # Of an article's own header only the headline is content.
-    opens_header = parent.zone == 2 and not parent.furniture and (tag == "header" or words == {"header"})
+    opens_header = parent.zone > 0 and not parent.furniture and (tag == "header" or words == {"header"})
     released = is_main or parent.article_header and tag in _HEADINGS
     # A name such as content-sidebar-wrap only hints at furniture.
     hinted = bool(words) and words.isdisjoint([*names, *_MASTHEAD_WORDS]) and tag not in _FURNITURE_TAGS
     opens_frame = marked and not (parent.furniture or hidden or role in _FURNITURE_ROLES) and (hinted or tag == "form")
     return _Element(
         tag,
+        kind=f"{tag} {attributes.get('class') or ''}".strip(),
         block_depth=depth if tag in _BLOCK_TAGS else parent.block_depth,
         zone=0 if is_page else max(parent.zone, 2 * is_article, is_main * 1),
         in_link=parent.in_link or tag == "a" and "href" in attributes,
+        in_code=tag in ("pre", "code") or in_code,
+        in_heading=in_heading,
         furniture=marked or parent.furniture and not released,
         article_header=opens_header or parent.article_header and not marked,
         is_landmark=is_article or marked and not opens_frame and tag in _BLOCK_TAGS and tag != "form",

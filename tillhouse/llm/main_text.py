@@ -56,11 +56,15 @@ def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
         chars, words = F.length(block["text"]), F.split(block["text"], " ")
         marked = best_zone > 0
         link_limit = F.when(marked, rules.max_article_link_density).otherwise(rules.max_link_density)
+        # Code has no stop words, and a heading or a sentence or two may lack them by chance.
+        brief = block["tag"].rlike("^(p|li|h[1-6])$") & (chars < rules.long_chars)
+        may_lack_stop_words = brief | block["tag"].isin("pre", "blockquote")
 
         def by_prose(stop_density: Column) -> Column:
             return (
                 F.when((stop_density >= rules.high_stop_density) & (marked | (chars >= long_chars)), "good")
                 .when((stop_density >= rules.low_stop_density) | marked, "doubtful")
+                .when(may_lack_stop_words, "short")
                 .otherwise("bad")
             )
 
