@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, tokenizer_path, unpacked
-from tillhouse.llm.bm25 import CorpusStatistics, ShardIndex
+from tillhouse.llm.bm25 import DOCUMENT, ShardIndex, build_index, document_weights, with_keys
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.queries import packing_vocabulary
 
@@ -18,9 +18,14 @@ def vocabulary(spark):
     return packing_vocabulary(spark)
 
 
+def weights_of(docs) -> pa.Array:
+    weighted = with_keys(docs).join(document_weights(build_index(docs)), DOCUMENT)
+    return pa.array([weights for _, weights in sorted(weighted.select("doc_id", "weights").collect())], pa.binary())
+
+
 def test_scores_equal_plain_bm25_with_statistics_of_the_whole_corpus(spark):
     texts = [prose(seed, 20 + seed) for seed in range(90)] + [""]
-    corpus = CorpusStatistics.gather(documents(spark, enumerate(texts)).repartition(3), buckets=10_000_019)
+    weights = weights_of(documents(spark, enumerate(texts)).repartition(3))
     bags = [Counter(text.replace(".", " ").split()) for text in texts]
     holders, mean_length = Counter(term for bag in bags for term in bag), sum(bag.total() for bag in bags) / len(bags)
 
@@ -28,10 +33,16 @@ def test_scores_equal_plain_bm25_with_statistics_of_the_whole_corpus(spark):
         rarity = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
         return rarity * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
-    scores = ShardIndex(pa.array([text.upper() for text in texts[30:]]), corpus).scores(0)
+    scores = ShardIndex(pa.array([text.upper() for text in texts[30:]]), weights[30:]).scores(0)
     assert scores[1:] == pytest.approx([sum(weight(term, bag) for term in bags[30]) for bag in bags[31:]], rel=1e-5)
 
 
+def test_a_rare_term_keeps_its_weight_in_a_large_vocabulary(spark):
+    texts = [" ".join([f"pair{n // 2}", *(f"w{n}x{at}" for at in range(10_000))]) for n in range(40)]
+    index = ShardIndex(pa.array(texts), weights_of(documents(spark, enumerate(texts)).repartition(3)))
+    assert [index.scores(n)[n ^ 1] for n in range(40)] == pytest.approx([math.log(1 + 38.5 / 2.5)] * 40)
+
+
 def test_every_token_lies_in_one_piece_of_gapless_sequences(spark, vocabulary):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed) for seed in range(120))]
     rows = [*enumerate(texts), (50, texts[50]), (None, "no id")]

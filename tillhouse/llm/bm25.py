@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -13,15 +11,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Words, count_hashes, offsets_of, positions_in, text_slices, utf8_of
+from tillhouse.llm.arrays import Words, bounded_ranges, count_hashes, id_strings, offsets_of, positions_in, utf8_of
 from tillhouse.llm.shipping import ship_library
+from tillhouse.operators.joins import lookup_join
+from tillhouse.runtime import Keep, materialize, scratch_space
 
 # The usual BM25 settings: how fast repeats of a term stop counting, and how much a long text is discounted.
 K1 = 1.2
 B = 0.75
 
-# Document frequencies are kept per hash bucket, so their table has this size whatever the vocabulary.
-TERM_BUCKETS = 1 << 18
+# Rows that share id and text are one document to a search. The checksum guards against a clash of keys.
+DOCUMENT = ["key", "checksum"]
+
+# A shard of the index ends at whichever of these it reaches first. No score depends on them.
+_INDEX_BYTES = 4 << 20
+_INDEX_ROWS = 1024
+
+# Weights are whole multiples of this, so that their sums in double precision are the same in any order.
+_WEIGHT_STEP = 2.0**-24
+
+_COUNTED = (
+    "keys array<long>, checksums array<long>, sizes array<long>, terms array<long>, holders array<long>, "
+    "rows binary, counts binary, n_terms long"
+)
+_WEIGHTED = (
+    "keys array<long>, checksums array<long>, sizes array<long>, "
+    "terms binary, holders binary, rows binary, weights binary"
+)
 
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -47,58 +63,108 @@ class Postings(NamedTuple):
         return cls(*count_hashes(words.rows, words.hashes))
 
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """What BM25 needs to know of all documents, so that every shard weighs a term alike."""
-
-    frequencies: np.ndarray
-    n_documents: int
-    n_terms: int
-    n_bytes: int
-
-    @classmethod
-    def gather(cls, documents: DataFrame, buckets: int = TERM_BUCKETS) -> CorpusStatistics:
-        """Count over every ``text``. Each task adds up its own counts before the shuffle."""
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(buckets + 3, np.int64)
-            for texts in (texts for batch in batches for texts in text_slices(batch["text"])):
-                found = Postings.of(texts)
-                np.add.at(counts, found.terms % buckets, 1)
-                counts[buckets:] += len(texts), found.counts.sum(), len(utf8_of(texts)[0])
-            slots = np.flatnonzero(counts)
-            yield pa.record_batch({"slot": slots, "n": counts[slots]})
-
-        ship_library(documents.sparkSession)
-        tallies = documents.select("text").mapInArrow(tally, "slot long, n long")
-        sums = tallies.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-        totals = np.zeros(buckets + 3, np.int64)
-        totals[sums["slot"].to_numpy()] = sums["n"].to_numpy()
-        return cls(totals[:buckets], *totals[buckets:].tolist())
-
-    def frequency(self, terms: np.ndarray) -> np.ndarray:
-        """An upper bound on the number of documents that hold each term."""
-        return np.minimum(self.frequencies[terms % len(self.frequencies)], self.n_documents)
-
-    def weights(self, postings: Postings) -> np.ndarray:
-        """What each posting adds to its document's score when a query holds its term."""
-        relative_length = np.bincount(postings.rows, postings.counts) * self.n_documents / max(self.n_terms, 1)
-        damping = K1 * (1 - B + B * relative_length)
-        rarity = self._rarities[postings.terms % len(self.frequencies)]
-        return rarity * postings.counts * (K1 + 1) / (postings.counts + damping[postings.rows])
-
-    @cached_property
-    def _rarities(self) -> np.ndarray:
-        frequencies = np.minimum(self.frequencies, self.n_documents)
-        return np.log1p((self.n_documents - frequencies + 0.5) / (frequencies + 0.5))
+def with_keys(documents: DataFrame) -> DataFrame:
+    """Add the ``DOCUMENT`` columns to ``(doc_id, text)`` rows."""
+    return documents.withColumns({"key": F.xxhash64("doc_id", "text"), "checksum": F.expr("crc32(coalesce(text, ''))")})
+
+
+def build_index(documents: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The BM25 index of ``(doc_id, text)`` rows, as one row of postings per shard.
+
+    Each shard counts the holders of its own terms. The sums over all shards are joined back to it, so every term
+    has its exact frequency whatever the vocabulary, and only the numbers of documents and words are collected.
+    """
+    ship_library(documents.sparkSession)
+    with scratch_space(documents.sparkSession) as scratch:
+        counted = with_keys(documents).select(*DOCUMENT, "text").mapInArrow(_count_terms, _COUNTED)
+        shards = scratch.keep(counted.withColumn("shard", F.monotonically_increasing_id()))
+        n_documents, n_terms = shards.agg(F.sum(F.size("keys")), F.sum("n_terms")).first()
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (_weigh_terms(shard, n_documents, n_terms) for shard in batch.to_struct_array())
+
+        held = shards.selectExpr("shard", "inline(arrays_zip(terms, holders)) AS (term, holders)")
+        shared = held.groupBy("term").agg(F.sum("holders").alias("frequency")).where("frequency > 1")
+        listed = F.collect_list(F.struct("term", "frequency")).alias("shared")
+        frequencies = lookup_join(held, shared, "term").groupBy("shard").agg(listed)
+        joined = shards.join(frequencies.hint("merge"), "shard", "left")
+        return keep(joined.withColumn("shared", F.expr("coalesce(shared, array())")).mapInArrow(weigh, _WEIGHTED))
+
+
+def document_weights(index: DataFrame) -> DataFrame:
+    """Per ``DOCUMENT``, the ``weights`` of its distinct terms in the order of their hashes, as 32-bit floats."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_struct_array()):
+            keys, rows = shard["keys"].values, _numbers(shard["rows"], "<u2")
+            bits = _numbers(shard["weights"], "<u4")[np.argsort(rows, kind="stable")]
+            weights = id_strings(bits, offsets_of(np.bincount(rows, minlength=len(keys))))
+            yield pa.record_batch({"key": keys, "checksum": shard["checksums"].values, "weights": weights})
+
+    postings = index.select("keys", "checksums", "rows", "weights")
+    return postings.mapInArrow(split, "key long, checksum long, weights binary").dropDuplicates(DOCUMENT)
+
+
+def _numbers(value: pa.BinaryScalar, dtype: str) -> np.ndarray:
+    return np.frombuffer(value.as_py(), dtype)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = np.diff(utf8_of(batch["text"])[1])
+        for first, end in bounded_ranges(offsets_of(np.maximum(sizes, _INDEX_BYTES // _INDEX_ROWS)), _INDEX_BYTES):
+            by_key = first + np.argsort(batch["key"][first:end].to_numpy())
+            members = batch.take(by_key)
+            postings = Postings.of(members["text"])
+            terms, holders = np.unique(postings.terms, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "keys": [members["key"].to_numpy()],
+                    "checksums": [members["checksum"].to_numpy()],
+                    "sizes": [sizes[by_key]],
+                    "terms": [terms],
+                    "holders": [holders],
+                    "rows": [postings.rows.astype("<u2").tobytes()],
+                    "counts": [postings.counts.astype("<u4").tobytes()],
+                    "n_terms": [int(postings.counts.sum())],
+                }
+            )
+
+
+def _weigh_terms(shard: pa.StructScalar, n_documents: int, n_terms: int) -> pa.RecordBatch:
+    """Give each posting what it adds to its document's score, or 0 if no other document can ask for its term."""
+    terms, holders = shard["terms"].values.to_numpy(), shard["holders"].values.to_numpy()
+    rows, counts = _numbers(shard["rows"], "<u2"), _numbers(shard["counts"], "<u4")
+    shared, frequencies = (field.to_numpy() for field in shard["shared"].values.flatten())
+    rarities = np.zeros(len(terms))
+    rarities[np.searchsorted(terms, shared)] = np.log1p((n_documents - frequencies + 0.5) / (frequencies + 0.5))
+    damping = K1 * (1 - B + B * np.bincount(rows, counts) * n_documents / max(n_terms, 1))
+    weights = np.repeat(rarities, holders) * counts * (K1 + 1) / (counts + damping[rows])
+    return pa.record_batch(
+        {
+            **{name: [shard[name].values.to_numpy()] for name in ("keys", "checksums", "sizes")},
+            "terms": [terms.astype("<i8").tobytes()],
+            "holders": [holders.astype("<u2").tobytes()],
+            "rows": [rows.tobytes()],
+            "weights": [(np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype("<f4").tobytes()],
+        }
+    )
+
+
+def _posting_weights(postings: Postings, weights: pa.Array) -> np.ndarray:
+    """The ``document_weights`` of some texts, in the order of their postings."""
+    ordered = np.empty(len(postings.rows))
+    ordered[np.argsort(postings.rows, kind="stable")] = np.frombuffer(b"".join(weights.to_pylist()), "<f4")
+    return ordered
 
 
 class ShardIndex:
     """An inverted index of one shard's texts, searched with one of those texts at a time."""
 
-    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
+    def __init__(self, texts: pa.Array, weights: pa.Array):
         postings = Postings.of(texts)
-        self._rows, self._weights = postings.rows, corpus.weights(postings)
+        self._rows, self._weights = postings.rows, _posting_weights(postings, weights)
         self._starts = np.flatnonzero(np.diff(postings.terms, prepend=-1))
         self._lengths = np.diff(self._starts, append=len(postings.terms))
         terms = np.repeat(np.arange(len(self._starts)), self._lengths)

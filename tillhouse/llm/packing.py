@@ -13,12 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounded_ranges, id_strings, offsets_of, text_slices, utf8_of
-from tillhouse.llm.bm25 import TERM_BUCKETS, CorpusStatistics, Postings, ShardIndex
+from tillhouse.llm.arrays import bounded_ranges, id_strings, offsets_of, utf8_of
+from tillhouse.llm.bm25 import DOCUMENT, Postings, ShardIndex, _posting_weights, build_index, document_weights, with_keys
 from tillhouse.llm.tokenizing import Vocabulary
 from tillhouse.operators.joins import lookup_join
 from tillhouse.runtime import materialize
@@ -32,11 +31,7 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 
 def pack_documents(
-    documents: DataFrame,
-    vocabulary: Vocabulary,
-    window: int = 1024,
-    shard_bytes: int = SHARD_BYTES,
-    term_buckets: int = TERM_BUCKETS,
+    documents: DataFrame, vocabulary: Vocabulary, window: int = 1024, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Place every token of every ``(doc_id, text)`` row in exactly one piece of a sequence of at most ``window``.
 
@@ -52,7 +47,6 @@ def pack_documents(
     if window < 1:
         raise ValueError("the window must hold at least one token")
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    corpus = rows.sparkSession.sparkContext.broadcast(CorpusStatistics.gather(rows, term_buckets))
 
     def pack(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         placed = (shard[0].as_py() << 32) * window
@@ -60,12 +54,12 @@ def pack_documents(
             # Rows that share id and text cannot be dealt apart, so a shard that they swell is indexed in parts.
             load = utf8_of(batch["text"])[1] + _BYTES_PER_ROW * np.arange(batch.num_rows + 1)
             for first, end in bounded_ranges(load, 2 * shard_bytes):
-                pieces = _pack_shard(batch[first:end], vocabulary, corpus.value, window, placed)
+                pieces = _pack_shard(batch[first:end], vocabulary, window, placed)
                 placed += pieces["length"].sum().as_py()
                 yield pieces
 
     repeats = Window.partitionBy("shard", "doc_id", "text").orderBy("doc_id")
-    gathered = _deal_to_shards(rows, corpus, shard_bytes)
+    gathered = _deal_to_shards(rows, shard_bytes)
     return gathered.withColumn("copy", F.row_number().over(repeats) - 1).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
@@ -79,29 +73,33 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _deal_to_shards(rows: DataFrame, corpus: Broadcast[CorpusStatistics], shard_bytes: int) -> DataFrame:
+def _deal_to_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """Give the rows of a topic one ``shard``, or as many as leave each a quarter full if the topic is common."""
 
     @F.arrow_udf("long")
-    def topic_of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_topics(part, corpus.value) for part in text_slices(texts)]))
-
-    shards = max(1, math.ceil((corpus.value.n_bytes + _BYTES_PER_ROW * corpus.value.n_documents) / shard_bytes))
-    rows = rows.withColumn("topic", topic_of("text"))
+    def topic_of(texts: pa.Array, weights: pa.Array) -> pa.Array:
+        parts = bounded_ranges(utf8_of(texts)[1], shard_bytes)
+        return pa.array(np.concatenate([_topics(texts[first:end], weights[first:end]) for first, end in parts]))
+
+    index = build_index(rows)
+    load = index.selectExpr("explode(sizes) AS size").agg(F.sum(F.col("size") + _BYTES_PER_ROW)).first()[0]
+    shards = math.ceil((load or 1) / shard_bytes)
+    weighted = materialize(with_keys(rows).join(document_weights(index), DOCUMENT))
+    rows = weighted.withColumn("topic", topic_of("text", "weights"))
     ways = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_ROW) * 4 / shard_bytes).alias("ways")
     common = materialize(rows.groupBy("topic").agg(ways).where("ways > 1"))
     way = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("ways", F.lit(1)))
     shard = F.pmod(F.xxhash64("topic", way), F.lit(shards))
-    dealt = lookup_join(rows, common, "topic", "left").select(shard.cast("int").alias("shard"), "doc_id", "text")
+    dealt = lookup_join(rows, common, "topic", "left").select(shard.cast("int").alias("shard"), *weighted.columns)
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
     return dealt.repartitionById(min(tasks, shards), "shard")
 
 
-def _topics(texts: pa.Array, corpus: CorpusStatistics) -> np.ndarray:
+def _topics(texts: pa.Array, by_document: pa.Array) -> np.ndarray:
     """Each text's heaviest term among those that it may share with another, or -1."""
     postings = Postings.of(texts)
-    shared = corpus.frequency(postings.terms) > 1
-    weights = corpus.weights(postings) * shared
+    weights = _posting_weights(postings, by_document)
+    shared = weights > 0
     heaviest = np.zeros(len(texts))
     np.maximum.at(heaviest, postings.rows, weights)
     best = shared & (weights == heaviest[postings.rows])
@@ -110,14 +108,13 @@ def _topics(texts: pa.Array, corpus: CorpusStatistics) -> np.ndarray:
     return topics
 
 
-def _pack_shard(
-    members: pa.RecordBatch, vocabulary: Vocabulary, corpus: CorpusStatistics, window: int, placed: int
-) -> pa.RecordBatch:
+def _pack_shard(members: pa.RecordBatch, vocabulary: Vocabulary, window: int, placed: int) -> pa.RecordBatch:
     ids, offsets = vocabulary.encode(members["text"])
     sizes = np.diff(offsets)
     identities = members["doc_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
 
-    placements = _fill_windows(ShardIndex(members["text"], corpus), sizes.tolist(), identities, window, placed)
+    index = ShardIndex(members["text"], members["weights"])
+    placements = _fill_windows(index, sizes.tolist(), identities, window, placed)
     row, start, length, sequence, offset = np.array(list(placements)).T
     packed = np.concatenate([ids[at : at + n] for at, n in zip(offsets[row] + start, length)])
     return pa.record_batch(
