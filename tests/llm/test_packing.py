@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, tokenizer_path, unpacked
-from tillhouse.llm.bm25 import DOCUMENT, ShardIndex, build_index, document_weights, with_keys
+from tillhouse.llm.bm25 import DOCUMENT, ShardIndex, best_neighbours, build_index, document_weights, with_keys
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.queries import packing_vocabulary
 
@@ -106,5 +106,34 @@ def test_documents_on_one_rare_topic_meet_however_many_shards_there_are(spark, v
     assert len(homes) == 200 and len({shard for _, shard in homes}) > 15
 
 
+def test_neighbours_from_many_shards_equal_those_of_scoring_every_pair(spark):
+    texts = [prose(seed, 20 + seed % 50) for seed in range(200)]
+    docs = documents(spark, enumerate(texts)).repartition(8)
+    index, keys = build_index(docs), dict(with_keys(docs).select("doc_id", "key").collect())
+    bags = {keys[n]: Counter(text.replace(".", " ").split()) for n, text in enumerate(texts)}
+    holders = Counter(term for bag in bags.values() for term in bag)
+    mean_length = sum(bag.total() for bag in bags.values()) / len(bags)
+
+    def score(seed: Counter, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+        return sum(math.log(201 / (holders[t] + 0.5)) * bag[t] * 2.2 / (bag[t] + damping) for t in seed if t in bag)
+
+    found = defaultdict(list)
+    for link in best_neighbours(index, 10).orderBy("rank").collect():
+        assert link.score == pytest.approx(score(bags[link.key], bags[link.neighbour]), rel=1e-5)
+        found[link.key].append(link.score)
+    assert index.count() >= 8
+    for key, seed in bags.items():
+        scores = sorted((score(seed, bag) for other, bag in bags.items() if other != key), reverse=True)
+        assert found[key] == pytest.approx(scores[:10], rel=1e-5)
+
+
+def test_best_neighbours_meet_though_their_heaviest_terms_differ(spark, vocabulary):
+    texts = [" ".join([*(f"pair{n // 2}x{at}" for at in range(20)), *[f"loud{n % 100}"] * 6]) for n in range(200)]
+    firsts = pack_documents(documents(spark, enumerate(texts)), vocabulary, shard_bytes=5_000).where("start = 0")
+    homes = {(piece.doc_id // 2, piece.sequence_id >> 32) for piece in firsts.collect()}
+    assert len(homes) == 100 and len({shard for _, shard in homes}) > 15
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()

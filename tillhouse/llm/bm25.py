@@ -1,4 +1,4 @@
-"""BM25 retrieval: statistics of the whole corpus, and an inverted index for each shard of it."""
+"""BM25 retrieval: an inverted index in shards, weighted and searched over the whole corpus."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Words, bounded_ranges, count_hashes, id_strings, offsets_of, positions_in, utf8_of
@@ -35,7 +35,7 @@ _COUNTED = (
     "rows binary, counts binary, n_terms long"
 )
 _WEIGHTED = (
-    "keys array<long>, checksums array<long>, sizes array<long>, "
+    "keys array<long>, checksums array<long>, sizes array<long>, topics array<long>, "
     "terms binary, holders binary, rows binary, weights binary"
 )
 
@@ -46,6 +46,7 @@ _FOLD = bytes.maketrans(
 
 # The posting list of a term that more than this share of a shard holds is stored as a dense row.
 _DENSE_SHARE = 1 / 16
+_HITS_AT_ONCE = 1 << 17
 
 
 class Postings(NamedTuple):
@@ -106,6 +107,100 @@ def document_weights(index: DataFrame) -> DataFrame:
     return postings.mapInArrow(split, "key long, checksum long, weights binary").dropDuplicates(DOCUMENT)
 
 
+def best_neighbours(index: DataFrame, k: int) -> DataFrame:
+    """``(key, neighbour, score, rank)``: the ``k`` best other documents for a query of all terms of each document.
+
+    Every shard is searched with the documents of every shard, so the result is exact and the work grows with the
+    square of the corpus. A neighbour shares at least one term. Equal scores go to the smaller key.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {}
+        for pair in (pair for batch in batches for pair in batch.to_struct_array()):
+            seeds, others = _Shard.of(pair["seeds"]), _Shard.of(pair["others"])
+            name, found = seeds.keys.tobytes(), others.search(seeds, k)
+            best[name] = _merge_best(best[name], found) if name in best else found
+        for name, (neighbours, scores) in best.items():
+            keys = np.repeat(np.frombuffer(name, np.int64), k)
+            yield pa.record_batch({"key": keys, "neighbour": neighbours.ravel(), "score": scores.ravel()})
+
+    shards = index.select(F.struct("keys", "terms", "holders", "rows", "weights"))
+    pairs = shards.toDF("seeds").crossJoin(shards.toDF("others").hint("shuffle_replicate_nl"))
+    found = pairs.mapInArrow(search, "key long, neighbour long, score double").where("score > 0")
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("score"), "neighbour"))
+    return found.withColumn("rank", rank).where(f"rank <= {k}").distinct()
+
+
+class _Best(NamedTuple):
+    """One row per seed, best first. A score of 0 marks a place without a neighbour."""
+
+    neighbours: np.ndarray
+    scores: np.ndarray
+
+
+def _merge_best(first: _Best, second: _Best) -> _Best:
+    neighbours, scores = (np.hstack(both) for both in zip(first, second))
+    known = (second.neighbours[:, :, None] == first.neighbours[:, None]) & (first.scores[:, None] > 0)
+    k = first.scores.shape[1]
+    scores[:, k:][known.any(axis=2)] = 0
+    order = np.lexsort((neighbours, -scores))[:, :k]
+    return _Best(np.take_along_axis(neighbours, order, 1), np.take_along_axis(scores, order, 1))
+
+
+class _Shard(NamedTuple):
+    """A row of ``build_index``: sorted keys and terms, and each term's run of ``holders`` postings."""
+
+    keys: np.ndarray
+    terms: np.ndarray
+    holders: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> _Shard:
+        terms, holders = _numbers(row["terms"], "<i8"), _numbers(row["holders"], "<u2").astype(np.int64)
+        rows, weights = _numbers(row["rows"], "<u2"), _numbers(row["weights"], "<f4")
+        return cls(row["keys"].values.to_numpy(), terms, holders, offsets_of(holders), rows, weights)
+
+    def search(self, seeds: _Shard, k: int) -> _Best:
+        scores = self._scores(seeds)
+        scores[seeds.keys[:, None] == self.keys] = 0
+        scores[:, 1 + np.flatnonzero(self.keys[1:] == self.keys[:-1])] = 0
+        every = np.arange(len(scores))
+        best = _Best(np.empty((len(scores), k), np.int64), np.empty((len(scores), k)))
+        for place in range(k):
+            top = scores.argmax(axis=1)
+            best.neighbours[:, place], best.scores[:, place] = self.keys[top], scores[every, top]
+            scores[every, top] = 0
+        return best
+
+    def _scores(self, seeds: _Shard) -> np.ndarray:
+        """Seeds by documents. Common terms are summed in one matrix product, and the others along their postings."""
+        _, asked, held = np.intersect1d(seeds.terms, self.terms, assume_unique=True, return_indices=True)
+        height, width = len(seeds.keys), len(self.keys)
+        common = seeds.holders[asked] * self.holders[held] > _DENSE_SHARE**2 * height * width
+        scores = np.sign(seeds._dense(asked[common])).T @ self._dense(held[common])
+
+        asked, held = asked[~common], held[~common]
+        rows = seeds.rows[positions_in(seeds.starts[asked], seeds.holders[asked])]
+        queries = np.repeat(held, seeds.holders[asked])[np.argsort(rows, kind="stable")]
+        bounds = offsets_of(np.bincount(rows, minlength=height))
+        hit_bounds = offsets_of(self.holders[queries])[bounds]
+        for first, end in bounded_ranges(hit_bounds, _HITS_AT_ONCE):
+            terms = queries[bounds[first] : bounds[end]]
+            hits = positions_in(self.starts[terms], self.holders[terms])
+            cells = np.repeat(np.arange(end - first) * width, np.diff(hit_bounds[first : end + 1])) + self.rows[hits]
+            scores[first:end] += np.bincount(cells, self.weights[hits], (end - first) * width).reshape(-1, width)
+        return scores
+
+    def _dense(self, terms: np.ndarray) -> np.ndarray:
+        at = positions_in(self.starts[terms], self.holders[terms])
+        dense = np.zeros((len(terms), len(self.keys)))
+        dense[np.repeat(np.arange(len(terms)), self.holders[terms]), self.rows[at]] = self.weights[at]
+        return dense
+
+
 def _numbers(value: pa.BinaryScalar, dtype: str) -> np.ndarray:
     return np.frombuffer(value.as_py(), dtype)
 
@@ -144,6 +239,7 @@ def _weigh_terms(shard: pa.StructScalar, n_documents: int, n_terms: int) -> pa.R
     return pa.record_batch(
         {
             **{name: [shard[name].values.to_numpy()] for name in ("keys", "checksums", "sizes")},
+            "topics": [_topics(rows, np.repeat(terms, holders), weights, len(shard["keys"]))],
             "terms": [terms.astype("<i8").tobytes()],
             "holders": [holders.astype("<u2").tobytes()],
             "rows": [rows.tobytes()],
@@ -152,6 +248,16 @@ def _weigh_terms(shard: pa.StructScalar, n_documents: int, n_terms: int) -> pa.R
     )
 
 
+def _topics(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
+    """Each text's heaviest term among those that it shares with another, or -1."""
+    heaviest = np.zeros(n_rows)
+    np.maximum.at(heaviest, rows, weights)
+    best = (weights > 0) & (weights == heaviest[rows])
+    topics = np.full(n_rows, -1)
+    np.maximum.at(topics, rows[best], terms[best])
+    return topics
+
+
 def _posting_weights(postings: Postings, weights: pa.Array) -> np.ndarray:
     """The ``document_weights`` of some texts, in the order of their postings."""
     ordered = np.empty(len(postings.rows))

@@ -1,14 +1,13 @@
 """Packing related documents into training sequences by lexical retrieval.
 
-After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). The
-corpus is dealt into shards of bounded size by each document's most telling term, and each shard has its own
-inverted index with corpus-wide BM25 weights. A seed opens a window, and its best unused neighbours in the shard
-fill it. The neighbour that overflows is cut and seeds the next window, so only a shard's last window has room left.
+After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023). Each
+document's best BM25 neighbours are retrieved from the whole corpus, and the documents are dealt along those links
+into shards of bounded size. A seed opens a window, and its best unused neighbours in the shard fill it. The
+neighbour that overflows is cut and seeds the next window, so only a shard's last window has room left.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_ranges, id_strings, offsets_of, utf8_of
-from tillhouse.llm.bm25 import DOCUMENT, Postings, ShardIndex, _posting_weights, build_index, document_weights, with_keys
+from tillhouse.llm.bm25 import DOCUMENT, ShardIndex, best_neighbours, build_index, document_weights, with_keys
 from tillhouse.llm.tokenizing import Vocabulary
 from tillhouse.operators.joins import lookup_join
-from tillhouse.runtime import materialize
+from tillhouse.operators.ranking import with_running_totals
+from tillhouse.runtime import Keep, materialize, scratch_space
 
 SHARD_BYTES = 4 << 20
+# So many of a document's best neighbours have a say in where it is placed.
+NEIGHBOURS = 10
 
 # A search costs time per document of its shard, so each counts for this much more than its text.
 _BYTES_PER_ROW = 512
@@ -74,38 +76,68 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 
 def _deal_to_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
-    """Give the rows of a topic one ``shard``, or as many as leave each a quarter full if the topic is common."""
-
-    @F.arrow_udf("long")
-    def topic_of(texts: pa.Array, weights: pa.Array) -> pa.Array:
-        parts = bounded_ranges(utf8_of(texts)[1], shard_bytes)
-        return pa.array(np.concatenate([_topics(texts[first:end], weights[first:end]) for first, end in parts]))
-
-    index = build_index(rows)
-    load = index.selectExpr("explode(sizes) AS size").agg(F.sum(F.col("size") + _BYTES_PER_ROW)).first()[0]
-    shards = math.ceil((load or 1) / shard_bytes)
-    weighted = materialize(with_keys(rows).join(document_weights(index), DOCUMENT))
-    rows = weighted.withColumn("topic", topic_of("text", "weights"))
-    ways = F.ceil(F.sum(F.octet_length("text") + _BYTES_PER_ROW) * 4 / shard_bytes).alias("ways")
-    common = materialize(rows.groupBy("topic").agg(ways).where("ways > 1"))
-    way = F.pmod(F.xxhash64("doc_id", "text"), F.coalesce("ways", F.lit(1)))
-    shard = F.pmod(F.xxhash64("topic", way), F.lit(shards))
-    dealt = lookup_join(rows, common, "topic", "left").select(shard.cast("int").alias("shard"), *weighted.columns)
+    """Give each row its term ``weights`` and a ``shard`` that it shares with its neighbours."""
+    with scratch_space(rows.sparkSession) as scratch:
+        index = build_index(rows, scratch.keep)
+        homes = scratch.keep(_homes(index, shard_bytes, scratch.keep))
+        shards = (homes.agg(F.max("shard")).first()[0] or 0) + 1
+        placed = materialize(document_weights(index).join(homes, "key"))
+    dealt = lookup_join(with_keys(rows), placed, DOCUMENT, "left").select("shard", "doc_id", "text", "weights")
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
     return dealt.repartitionById(min(tasks, shards), "shard")
 
 
-def _topics(texts: pa.Array, by_document: pa.Array) -> np.ndarray:
-    """Each text's heaviest term among those that it may share with another, or -1."""
-    postings = Postings.of(texts)
-    weights = _posting_weights(postings, by_document)
-    shared = weights > 0
-    heaviest = np.zeros(len(texts))
-    np.maximum.at(heaviest, postings.rows, weights)
-    best = shared & (weights == heaviest[postings.rows])
-    topics = np.full(len(texts), -1)
-    np.maximum.at(topics, postings.rows[best], postings.terms[best])
-    return topics
+def _homes(index: DataFrame, shard_bytes: int, keep: Keep) -> DataFrame:
+    """``(key, shard)``, from lining up all documents and cutting the line into shards.
+
+    A document joins the family of its best neighbour, or of the best on its own topic if there is one. A family joins
+    the clan that its members' other neighbours favour. Only a clan or family that outgrows a shard is cut.
+    """
+    links = keep(best_neighbours(index, NEIGHBOURS))
+    listed = index.selectExpr("inline(arrays_zip(keys, sizes, topics)) AS (key, size, topic)")
+    nodes = keep(listed.groupBy("key").agg(F.expr(f"sum(size + {_BYTES_PER_ROW}) AS load"), F.expr("max(topic) topic")))
+    topics = lookup_join(links.join(nodes, "key"), nodes.selectExpr("key AS neighbour", "topic AS other"), "neighbour")
+    parents = topics.groupBy("key").agg(F.expr(f"min_by(neighbour, rank + IF(topic = other, 0, {NEIGHBOURS}))"))
+    members = _lineages(nodes, parents.toDF("key", "neighbour"), keep).withColumn("family", F.col("lineage")[0])
+
+    ends = members.selectExpr("key AS neighbour", "family AS other")
+    across = lookup_join(links.join(members, "key"), ends, "neighbour").where("family != other")
+    ties = across.groupBy("family", "other").agg(F.sum(NEIGHBOURS + 1 - F.col("rank")).alias("votes"))
+    closest = ties.groupBy("family").agg(F.max(F.struct("votes", "other"))["other"]).toDF("key", "neighbour")
+    families = _lineages(members.groupBy("family").agg(F.sum("load")).toDF("key", "load"), closest, keep)
+    families = families.selectExpr("key AS family", "load AS family_load", "lineage AS family_lineage")
+
+    families = with_running_totals(families, ["family_lineage"], ["family_load"])
+    families = keep(families.withColumn("clan", F.col("family_lineage")[0]))
+    clans = families.groupBy("clan").agg(F.sum("family_load"), F.min("family_load_before"))
+    families = lookup_join(families, clans.toDF("clan", "clan_load", "clan_load_before"), "clan")
+    lined_up = lookup_join(with_running_totals(members, ["lineage"], ["load"], ["family"]), families, "family")
+    start = (
+        F.when(F.col("clan_load") <= shard_bytes, F.col("clan_load_before"))
+        .when(F.col("family_load") <= shard_bytes, F.col("family_load_before"))
+        .otherwise(F.col("family_load_before") + F.col("load_before"))
+    )
+    return lined_up.select("key", F.floor(start / shard_bytes).cast("int").alias("shard"))
+
+
+def _lineages(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
+    """Add to each ``key`` its ``lineage``: the keys from its root down to it, if each follows its one ``neighbour``.
+
+    Every path ends in a loop, whose smallest key is the root. Paths double in length until they have closed it.
+    """
+    first_steps = nodes.join(links.select("key", "neighbour"), "key", "left")
+    paths = keep(first_steps.selectExpr(*nodes.columns, "array(key) AS path", "coalesce(neighbour, key) AS next"))
+    while not paths.where("NOT array_contains(path, next)").isEmpty():
+        onward = paths.selectExpr("key AS next", "path AS rest", "next AS beyond")
+        paths = keep(
+            lookup_join(paths, onward, "next").selectExpr(
+                *nodes.columns,
+                "array_union(path, rest) AS path",
+                "coalesce(get(array_intersect(rest, path), 0), beyond) AS next",
+            )
+        )
+    root = "array_min(slice(path, int(array_position(path, next)), size(path)))"
+    return paths.selectExpr(*nodes.columns, f"reverse(slice(path, 1, int(array_position(path, {root})))) AS lineage")
 
 
 def _pack_shard(members: pa.RecordBatch, vocabulary: Vocabulary, window: int, placed: int) -> pa.RecordBatch:
