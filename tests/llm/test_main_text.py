@@ -101,6 +101,17 @@ def test_an_article_that_goes_on_beyond_the_element_of_its_headline_stays_whole(
     assert extracted(spark, *pages, chapters) == expected
 
 
+def test_an_article_goes_on_in_a_sibling_of_another_class(spark):
+    lead = f"<div class=lead><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>"
+    pages = [
+        f"{lead}<div class=rest><p>{OTHER}</p></div>",
+        f"<main>{lead}<section><div class=rest><p>{OTHER}</p></div></section></main>",
+        f"{lead}<div class=rest><h2>Later</h2><p>{OTHER}<p>The end.</div><div><p>© Nobody</p></div>{LINKS}",
+    ]
+    endings = [[OTHER], [OTHER], ["Later", OTHER, "The end."]]
+    assert extracted(spark, *pages) == [["Title", FIRST, SECOND, *ending] for ending in endings]
+
+
 def test_names_on_headings_and_within_code_are_no_furniture(spark):
     page = f"""<main><header><h1 class=page-header>Title</h1></header><p>{FIRST}</p><h2 id=related-work>Before</h2>
         <pre>x = 1 <span class=comment># one</span></pre><h2><span id=Social_life>After</span></h2><p>{SECOND}</p>

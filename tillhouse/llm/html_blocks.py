@@ -22,6 +22,8 @@ BLOCKS = pa.list_(
             # How deep in the page's tree the block lies, and its lowest common ancestor with the block before.
             "depth": pa.int32(),
             "meeting_depth": pa.int32(),
+            # On a page that marks no article: beyond the element that holds the headline and most of the prose.
+            "outside": pa.bool_(),
         }
     )
 )
@@ -69,6 +71,7 @@ class _Block(NamedTuple):
     zone: int
     depth: int
     meeting_depth: int
+    outside: bool
     entered: list[str]
 
 
@@ -97,9 +100,9 @@ def _n_chars(blocks: list[_Block]) -> int:
 
 
 def _around_headline(blocks: list[_Block]) -> list[_Block]:
-    """Where no article is marked, the smallest element with a headline, two paragraphs and most of the prose.
+    """Without article markup, flag what is outside the least element with a headline, two paragraphs and most prose.
 
-    The whole page stays if the article may go on after that element, in a paragraph or in another of its kind.
+    Nothing is flagged if the article may go on after that element, in a paragraph or in another of its kind.
     """
     if not blocks or any(block.zone == 2 for block in blocks):
         return blocks
@@ -128,7 +131,7 @@ def _around_headline(blocks: list[_Block]) -> list[_Block]:
             kind = block.entered[depth - block.meeting_depth - 1] if block.depth >= depth else None
         if chars and kind in (own_kind, "p"):
             return blocks
-    return blocks[first:end]
+    return [block._replace(outside=not first <= at < end) for at, block in enumerate(blocks)]
 
 
 class _Element(NamedTuple):
@@ -211,7 +214,7 @@ class _BlockParser(HTMLParser):
                 density = self._link_chars / (len(text) - text.count(" "))
                 zone, meeting = self._open[-1].zone, self._meeting_depth
                 entered = [element.kind for element in self._open[meeting + 1 : depth + 1]]
-                self._blocks.append(_Block(text, density, tag, zone, depth, meeting, entered))
+                self._blocks.append(_Block(text, density, tag, zone, depth, meeting, False, entered))
                 self._meeting_depth = depth
         self._parts, self._link_chars = [], 0
 

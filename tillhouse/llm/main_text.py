@@ -17,6 +17,9 @@ from tillhouse.llm.html_blocks import BLOCKS, split_blocks
 from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.text import STOP_WORDS, bind, count_stop_words
 
+_TEXT_TAGS = ("p", "li", "blockquote", "pre")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -59,10 +62,11 @@ def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
         # Code has no stop words, and a heading or a sentence or two may lack them by chance.
         brief = block["tag"].rlike("^(p|li|h[1-6])$") & (chars < rules.long_chars)
         may_lack_stop_words = brief | block["tag"].isin("pre", "blockquote")
+        stands_alone = (marked | (chars >= long_chars)) & ~block["outside"]
 
         def by_prose(stop_density: Column) -> Column:
             return (
-                F.when((stop_density >= rules.high_stop_density) & (marked | (chars >= long_chars)), "good")
+                F.when((stop_density >= rules.high_stop_density) & stands_alone, "good")
                 .when((stop_density >= rules.low_stop_density) | marked, "doubtful")
                 .when(may_lack_stop_words, "short")
                 .otherwise("bad")
@@ -77,7 +81,7 @@ def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
     def judged(page: Column) -> Column:
         return F.transform(blocks, lambda block: block.withField("label", label(block, page["zone"], page["long"])))
 
-    unlinked = F.filter(blocks, lambda block: block["link_density"] <= rules.max_link_density)
+    unlinked = F.filter(blocks, lambda block: (block["link_density"] <= rules.max_link_density) & ~block["outside"])
     best_zone = F.coalesce(F.array_max(unlinked["zone"]), F.lit(0))
     # On a page of brief paragraphs the longest counts as long, or the others would have none to inherit from.
     longest = F.array_max(F.transform(unlinked, lambda block: F.length(block["text"])))
@@ -91,18 +95,18 @@ def _inherit(blocks: Column) -> Column:
         block, previous, following = (F.get(blocks, place) for place in (at, before, after))
         # The edge of a marked article vouches for what is inside it; the edge of a page does not.
         good_before, good_after = (
-            (F.coalesce(side["zone"], F.lit(0)) < block["zone"]) | side["label"].eqNullSafe("good")
+            (F.coalesce(side["zone"], F.lit(0)) < block["zone"]) & ~block["outside"] | side["label"].eqNullSafe("good")
             for side in (previous, following)
         )
         # Between a good and a bad end, the good one is the nearer for the blocks inside its parent element.
         with_previous, with_following = good_before & (at < borders["leaves"]), good_after & (at >= borders["enters"])
-        like_content = (block["label"] == "doubtful") | block["tag"].isin("p", "li", "blockquote", "pre")
-        is_subheading = block["tag"].isin("h2", "h3", "h4", "h5", "h6")
+        like_content = (block["label"] == "doubtful") | block["tag"].isin(*_TEXT_TAGS)
+        is_subheading = block["tag"].isin(*_SUBHEADINGS)
         is_good = (
             F.when(good_before & good_after, True)
             .when(block["zone"] == 2, good_after | good_before & ~is_subheading)
-            .when(block["tag"] == "h1", good_after)
-            .when(is_subheading, with_following)
+            .when(block["tag"] == "h1", good_after & ~block["outside"])
+            .when(is_subheading, with_following | good_before & (at < borders["resumes"]))
             .otherwise(like_content & (with_previous | with_following))
         )
         label = F.when(at == after, block["label"]).when(is_good, "good").otherwise("bad")
@@ -113,10 +117,24 @@ def _inherit(blocks: Column) -> Column:
             def outside_parent_of(end: Column) -> Column:
                 return F.filter(places, lambda at: blocks[at]["meeting_depth"] < F.get(blocks, end)["depth"] - 1)
 
-            borders = F.struct(
-                F.coalesce(F.array_min(outside_parent_of(before)), after).alias("leaves"),
-                F.coalesce(F.array_max(outside_parent_of(after)), before).alias("enters"),
-            )
+            def borders_from(resumes: Column) -> Column:
+                beyond = F.filter(outside_parent_of(resumes), lambda at: at > resumes)
+                return F.struct(
+                    resumes.alias("resumes"),
+                    F.coalesce(F.array_min(beyond), after).alias("leaves"),
+                    F.coalesce(F.array_max(outside_parent_of(after)), before).alias("enters"),
+                )
+
+            def interrupts(at: Column) -> Column:
+                return ~blocks[at]["tag"].isin(*_TEXT_TAGS, *_SUBHEADINGS, F.get(blocks, before)["tag"])
+
+            def last_prose_before(end: Column) -> Column:
+                return F.array_max(F.filter(outside, lambda at: (at < end) & (blocks[at]["label"] == "doubtful")))
+
+            # An article goes on outside the element of its headline until something other than running text comes.
+            outside = F.filter(places, lambda at: blocks[at]["outside"])
+            last_prose = bind(F.coalesce(F.array_min(F.filter(outside, interrupts)), after), last_prose_before)
+            borders = bind(F.coalesce(last_prose, before), borders_from)
             return bind(borders, lambda found: F.transform(places, lambda at: settled(at, before, after, found)))
 
         return bind(F.filter(F.sequence(before + 1, after), lambda at: at < F.size(blocks)), settle_all)
