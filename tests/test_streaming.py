@@ -123,6 +123,17 @@ def test_a_small_increment_of_order_values_writes_only_its_customers(spark, tabl
     assert rows_of(job.result().groupBy("avg_order_value").count()) == [(10, 1900), (15, 100)]
 
 
+def test_an_increment_of_order_values_never_reads_or_rewrites_earlier_ones(spark, tables_of, tmp_path):
+    customers = tables_of(dim_customers=[("C1",)]).customers()
+    job = live_reports.CustomerOrderValue(spark, f"{tmp_path}/job", customers)
+    deliver(job, tmp_path, [fact(customer="C1")], FACT_SALES.schema)
+    with unreadable(tmp_path.glob("job/**/*.parquet")):
+        deliver(job, tmp_path, [fact(None, "C1", price=20.0)], FACT_SALES.schema)
+    stored = spark.read.parquet(f"{tmp_path}/job/customers")
+    assert rows_of(stored, "increment", "avg_order_value") == [(0, 10), (1, 15)]
+    assert rows_of(job.result(), "order_count", "avg_order_value") == [(2, 15)]
+
+
 def test_each_log_file_is_taken_once_while_the_job_keeps_running(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.sources.log_json.WHOLE_FILE_BYTES", 500)
     landing = tmp_path / "landing"

@@ -15,12 +15,13 @@ from tillhouse.operators.cleaning import loadable
 from tillhouse.operators.frames import distinct_dates, union_all
 from tillhouse.operators.joins import with_product
 from tillhouse.operators.ranking import top_k_per_group
+from tillhouse.operators.versions import latest
 from tillhouse.reports.dashboard import BEST_SELLERS, best_selling_first
 from tillhouse.runtime import in_parallel, scratch_space
 from tillhouse.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INT, LOG, LONG, STRING, TIME, struct
 from tillhouse.storage.versioned import Partitioning
 from tillhouse.streaming.job import STATE_ON_DISK, StreamJob
-from tillhouse.streaming.sinks import DatedLog, KeyedTable, RunningTable
+from tillhouse.streaming.sinks import AppendTable, DatedLog, RunningTable
 
 _COUNTS = ("order_count", "total_quantity")
 
@@ -158,7 +159,7 @@ class CustomerOrderValue(StreamJob):
         schema = struct(
             customer_id=STRING, order_count=LONG, avg_order_value=DOUBLE, last_sold_at=TIME, last_transaction_id=STRING
         )
-        self._figures = KeyedTable(spark, f"{folder}/customers", schema, "customer_id")
+        self._figures = AppendTable(spark, f"{folder}/customers", schema)
 
     def preferred_settings(self) -> Mapping[str, str]:
         return STATE_ON_DISK
@@ -173,9 +174,9 @@ class CustomerOrderValue(StreamJob):
         )
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
-        with scratch_space(self.spark) as scratch:
-            self._figures.put(scratch.keep(rows), increment)
+        self._figures.append(rows, increment)
 
     def result(self) -> DataFrame:
+        newest = latest(self._figures.read_numbered(), "customer_id", by=["increment"]).drop("increment")
         # Matching on reading spares every increment a scan of the dimension.
-        return self._figures.read().join(self._customers, "customer_id", "left_semi")
+        return newest.join(self._customers, "customer_id", "left_semi")
