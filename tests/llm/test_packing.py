@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,6 +12,7 @@ from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, tokenizer_pa
 from tillhouse.llm.bm25 import DOCUMENT, ShardIndex, best_neighbours, build_index, document_weights, with_keys
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.queries import packing_vocabulary
+from tillhouse.session import default_settings
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +130,14 @@ def test_neighbours_from_many_shards_equal_those_of_scoring_every_pair(spark):
         assert found[key] == pytest.approx(scores[:10], rel=1e-5)
 
 
+def test_the_index_can_be_read_a_few_megabytes_at_a_time(spark):
+    text = "array_join(transform(sequence(1, 500), n -> string(pmod(hash(id, n), 200000))), ' ') AS text"
+    docs = spark.range(0, 10 * 1024, numPartitions=1).selectExpr("id AS doc_id", text)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
+        files = [pq.read_metadata(path) for path in build_index(docs).inputFiles()]
+    assert [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)] == [1] * 10
+
+
 def test_best_neighbours_meet_though_their_heaviest_terms_differ(spark, vocabulary):
     texts = [" ".join([*(f"pair{n // 2}x{at}" for at in range(20)), *[f"loud{n % 100}"] * 6]) for n in range(200)]
     firsts = pack_documents(documents(spark, enumerate(texts)), vocabulary, shard_bytes=5_000).where("start = 0")
