@@ -17,6 +17,7 @@ from tests.comparing import assert_matches_sql
 from tillhouse.operators.batches import loadable_sales
 from tillhouse.quality.keys import orphan_keys
 from tillhouse.queries.plain_sql import plain_sql
+from tillhouse.runtime import materialize
 from tillhouse.schemas import FACT_SALES, LOG
 from tillhouse.sources.log_json import stream_log
 from tillhouse.sources.tables import Tables, stream_table
@@ -105,6 +106,32 @@ def test_a_small_increment_of_the_load_opens_and_copies_only_the_month_it_correc
     assert job.result().agg(F.count("*"), F.sum("quantity")).first() == (2003, 2009)
 
 
+def test_stored_facts_are_found_without_entering_the_state_store(spark, tables_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.ingest._IDS_PER_BUCKET", 50)
+    stored = tables_of(fact_sales=[fact(f"H{n}", at="2025-01-15") for n in range(200)], raw_products=[listing()])
+    job = ingest.ContinuousLoad(spark, f"{tmp_path}/job", stored.catalog())
+    job.warehouse.adopt(stored)
+    deliver(job, tmp_path, [logged("H7", quantity="5", at="2025-03-01"), logged("T1")], LOG.schema)
+    assert spark.read.format("statestore").load(job.checkpoint).count() == 2
+    assert job.result().agg(F.count("*"), F.sum("quantity")).first() == (201, 205)
+
+
+def test_a_repeated_increment_finds_the_sales_that_it_added_or_moved(spark, tables_of, tmp_path):
+    stored = tables_of(fact_sales=[fact("H1", at="2025-01-15")], raw_products=[listing()])
+    job = ingest.ContinuousLoad(spark, f"{tmp_path}/job", stored.catalog())
+    job.warehouse.adopt(stored)
+    absorb = job.absorb
+
+    def absorb_twice(rows, increment):
+        rows = materialize(rows)
+        absorb(rows, increment)
+        absorb(rows, increment)
+
+    job.absorb = absorb_twice
+    deliver(job, tmp_path, [logged("H1", at="2025-03-01"), logged("T1")], LOG.schema)
+    assert rows_of(job.result(), "transaction_id") == [("H1",), ("T1",)]
+
+
 def test_a_small_increment_of_daily_units_opens_only_the_month_it_corrects(spark, tmp_path):
     job = live_reports.DailyQuantity(spark, f"{tmp_path}/job")
     deliver(job, tmp_path, [logged(f"H{n}", at="2025-01-15") for n in range(2000)] + [logged("T1")], LOG.schema)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +16,12 @@ from tillhouse.functions.dates import SALE_MONTH, among_dates, month_of
 from tillhouse.operators.batches import customers_of, winners
 from tillhouse.operators.cleaning import accepted, clean_rows, flag_unknown_products, loadable, rejected, screen
 from tillhouse.operators.frames import distinct_dates, union_all
-from tillhouse.operators.joins import enrich_sales
+from tillhouse.operators.joins import enrich_sales, lookup_join, narrow_to
 from tillhouse.plans.dimensions import load_products
-from tillhouse.runtime import in_parallel, scratch_space
+from tillhouse.runtime import in_parallel, materialize, scratch_space
 from tillhouse.schemas import CATALOG, CLEAN_TRANSACTIONS, DATE, FACT_SALES, LOG, LONG, STRING, Feed, Field, struct
 from tillhouse.sources.files import broken_files, good_records, never_read, path_of
 from tillhouse.sources.log_json import decode_small_files, with_large_files
-from tillhouse.sources.tables import stream_table
 from tillhouse.storage.warehouse import PreparedLoad, Warehouse
 from tillhouse.streaming.job import STATE_ON_DISK, StreamJob
 from tillhouse.streaming.sinks import AppendTable
@@ -31,6 +31,8 @@ VERSIONED_FACTS = replace(
     FACT_SALES, version_fields=(Field("source_batch_date", DATE), Field("source_record_no", LONG))
 )
 
+_IDS_PER_BUCKET = 1_000_000
+
 
 class LogFileIngest(StreamJob):
     """Appends the clean records of each file of ``stream_log`` once, and lists the broken files."""
@@ -151,8 +153,9 @@ class ContinuousLoad(StreamJob):
     """Upserts sales into the warehouse under the job's folder as log records arrive, in any order.
 
     ``catalog`` holds the raw catalogs of the deliveries that the log will bring. The state store remembers the
-    months in which each id has been sold, starting with the stored facts, so an increment reads only the months
-    that its known ids may lie in. New sales and customers are appended. No other job may write these facts.
+    months in which each streamed id has been sold. Those of the facts stored at the start never change, and are
+    looked up in a Parquet index. So an increment reads only the months that its known ids may lie in. New sales and
+    customers are appended. No other job may write these facts.
     """
 
     output_mode = "update"
@@ -161,6 +164,7 @@ class ContinuousLoad(StreamJob):
         super().__init__(spark, folder)
         self._catalog = catalog
         self._catalog_loaded = False
+        self._index = f"{self.checkpoint}/stored_months"
         self.warehouse = Warehouse(spark, f"{folder}/warehouse", VERSIONED_FACTS)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", StructType([*LOG.schema, *struct(reason=STRING)]))
 
@@ -168,20 +172,20 @@ class ContinuousLoad(StreamJob):
         return STATE_ON_DISK
 
     def prepare(self, log: DataFrame) -> DataFrame:
-        """The screened records, and for each of their ids that is not new a row with its ``months``."""
+        """The screened records, and for each of their ids that was streamed before a row with its ``months``."""
+        self._index_stored_facts()
         screened = screen(log, LOG)
-        # The time is that of the increment, also when it is repeated. Stored facts were seen long before.
+        # The time is that of the increment, also when it is repeated.
         sightings = accepted(screened).select(LOG.key, month_of().alias(SALE_MONTH), F.now().alias("seen_at"))
-        places = sightings.union(self._stored_places().withColumn("seen_at", F.timestamp_seconds(F.lit(0))))
         months = F.when(F.expr("min(seen_at) < max(seen_at)"), F.collect_set(SALE_MONTH))
-        known = places.groupBy(LOG.key).agg(months.alias("months"))
+        known = sightings.groupBy(LOG.key).agg(months.alias("months"))
         return union_all([screened, known.select("months").where("months IS NOT NULL")])
 
     def absorb(self, rows: DataFrame, increment: int) -> None:
         with scratch_space(self.spark) as scratch:
             rows = scratch.keep(rows)
             arrived = rows.where("months IS NULL").drop("months")
-            months = distinct_dates(rows.select(F.explode("months").alias(SALE_MONTH)), SALE_MONTH)
+            months = self._months_holding(rows, increment)
             catalogs = self._catalog.where(among_dates("batch_date", distinct_dates(arrived)))
             log = scratch.keep(flag_unknown_products(arrived, loadable(catalogs, CATALOG)))
             sales = winners(accepted(log), "transaction_id").withColumnsRenamed(
@@ -200,16 +204,39 @@ class ContinuousLoad(StreamJob):
     def result(self) -> DataFrame:
         return self.warehouse.snapshot().facts.select(*FACT_SALES.business_columns, "source_batch_date")
 
-    def _stored_places(self) -> DataFrame:
-        """A stream that brings, once, the id and month of each fact stored when the checkpoint was begun."""
-        folder, store = f"{self.checkpoint}/stored_places", FileSystem(self.spark, self.checkpoint)
-        if not store.exists(folder):
-            with store.temporary_folder(self.checkpoint) as draft:
-                self.warehouse.facts.files.read().select(LOG.key, SALE_MONTH).write.parquet(f"{draft}/places")
-                store.move(f"{draft}/places", folder)
-        return stream_table(self.spark, folder, struct(**{LOG.key: STRING, SALE_MONTH: DATE}))
+    def _index_stored_facts(self) -> None:
+        """Once per checkpoint, list the hash of each stored fact's id with its month, in buckets by that hash."""
+        store, facts = FileSystem(self.spark, self.checkpoint), self.warehouse.facts
+        if store.exists(self._index):
+            return
+        buckets = facts.row_count() // _IDS_PER_BUCKET + 1
+        with store.temporary_folder(self.checkpoint) as draft:
+            materialize(facts.files.read().select(*_hashed_ids(buckets), SALE_MONTH), f"{draft}/index", ["bucket"])
+            store.write_text(f"{draft}/index/_buckets", str(buckets))
+            store.move(f"{draft}/index", self._index)
+
+    def _months_holding(self, rows: DataFrame, increment: int) -> list[date] | None:
+        """The months in which the ids of prepared rows may lie, or None if an earlier attempt may have moved them."""
+        store = FileSystem(self.spark, self.folder)
+        # Rejects are written before the facts, so their folder shows that the increment was tried before.
+        if store.exists(f"{self.quarantine.folder}/increment={increment}"):
+            return None
+        buckets = int(store.read_text(f"{self._index}/_buckets"))
+        ids = accepted(rows.where("months IS NULL")).select(*_hashed_ids(buckets))
+        needed = [row.bucket for row in ids.select("bucket").distinct().collect()]
+        reader = self.spark.read.schema(struct(code=LONG, **{SALE_MONTH: DATE}, bucket=LONG))
+        index = reader.parquet(literal_path(self._index)).where(F.col("bucket").isin(needed))
+        stored = lookup_join(narrow_to(index, ids, "code"), ids.select("code").distinct(), "code", "left_semi")
+        streamed = rows.select(F.explode("months").alias(SALE_MONTH))
+        return distinct_dates(stored.select(SALE_MONTH).union(streamed), SALE_MONTH)
 
     def _load_catalog_once(self) -> None:
         if not self._catalog_loaded:
             load_products(self._catalog, self.warehouse.products)
             self._catalog_loaded = True
+
+
+def _hashed_ids(buckets: int) -> list[Column]:
+    """Ids that share a ``code`` only cause a month to be read in vain."""
+    code = F.xxhash64(LOG.key)
+    return [code.alias("code"), F.pmod(code, F.lit(buckets)).alias("bucket")]
