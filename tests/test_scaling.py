@@ -178,6 +178,12 @@ def test_a_date_range_prunes_months_rows_and_columns(spark, small_data, tmp_path
     assert "ReadSchema: struct<quantity:int,sold_at:timestamp_ntz>" in plan
 
 
+def test_the_reports_collect_no_dimension(spark, small_data, plan_of):
+    for report in dashboard(Tables(spark, small_data).star()).values():
+        report.collect()
+        assert not re.search("Broadcast|LeftSemi", plan_of(report))
+
+
 def test_bound_times_reach_the_scan(spark, small_data, plan_of):
     assert "GreaterThanOrEqual(sold_at,2025-01-01" in plan_of(reports.warehouse_sql_query(spark, small_data))
 

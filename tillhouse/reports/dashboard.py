@@ -2,6 +2,9 @@
 
 Each reduces the facts to one row per key before it meets a dimension, so the join is small and no best
 seller or guest account can overload a task. Sums and means skip nulls and are null if nothing remains.
+
+The reduced facts are dealt by that key already. A dimension joins them there, rather than being collected and
+broadcast anew for every report of every refresh.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def best_selling_first() -> list[Column]:
 def top_products(facts: DataFrame, products: DataFrame, k: int = BEST_SELLERS) -> DataFrame:
     """The ``k`` product names with the most units sold. Ids that share a name count as one product."""
     per_id = facts.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
-    per_name = per_id.join(products, "product_id").groupBy("product_name")
+    per_name = per_id.join(products.hint("merge"), "product_id").groupBy("product_name")
     best = top_k(per_name.agg(F.sum("quantity").alias("total_sold")), best_selling_first(), k, "sales_rank")
     return best.select("sales_rank", "product_name", "total_sold")
 
@@ -44,13 +47,15 @@ def top_products(facts: DataFrame, products: DataFrame, k: int = BEST_SELLERS) -
 def avg_order_value(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """The mean amount of each known customer's orders. One fact is one order."""
     per_customer = facts.groupBy("customer_id").agg(money_mean().alias("avg_order_value"))
-    return per_customer.join(customers, "customer_id", "left_semi")
+    # Spark would move a semi-join below the aggregation, and shuffle every fact for it.
+    return per_customer.join(customers.select("customer_id").distinct().hint("merge"), "customer_id")
 
 
 def revenue_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue at the prices paid, by each product's current category."""
     per_id = facts.groupBy("product_id").agg(money_sum().alias("revenue"))
-    return per_id.join(products, "product_id").groupBy("category").agg(money_sum("revenue").alias("total_revenue"))
+    per_category = per_id.join(products.hint("merge"), "product_id").groupBy("category")
+    return per_category.agg(money_sum("revenue").alias("total_revenue"))
 
 
 def daily_sales_quantity(facts: DataFrame) -> DataFrame:
