@@ -99,6 +99,19 @@ def test_inserts_copy_no_stored_row_and_a_correction_reads_only_its_month(spark,
     assert rows_of(warehouse.facts.read(), "transaction_id", "quantity") == [("T1", 1), ("T2", 1), ("T3", 5)]
 
 
+@pytest.mark.parametrize("months, n_files", [(2, 6), (12, 12)])
+def test_adopted_facts_are_packed_tightly_and_only_shuffled_to_avoid_tiny_files(spark, tmp_path, months, n_files):
+    sold_at = f"make_timestamp_ntz(2025, int(id % {months}) + 1, 1, 0, 0, 0) AS sold_at"
+    history = spark.range(0, 60_000, numPartitions=3).selectExpr("md5(string(id)) AS transaction_id", sold_at)
+    conform(history, FACT_SALES).write.parquet(f"{tmp_path}/history")
+    files = Warehouse(spark, f"{tmp_path}/warehouse").facts.files
+    files.adopt(f"{tmp_path}/history")
+    files.replace(files.version(), files.read().limit(0), carried=files.read())
+    sizes = [path.stat().st_size for path in tmp_path.glob("warehouse/**/*.parquet")]
+    assert len(sizes) == n_files and sum(sizes) < 22 * 60_000
+    assert rows_of(files.read(), *history.columns) == rows_of(history)
+
+
 def test_adopted_facts_are_never_changed_and_all_carried_over(spark, tables_of, tmp_path):
     stored = tables_of(fact_sales=[fact("T1", at="2024-01-15")])
     files = file_states(stored.folder)
