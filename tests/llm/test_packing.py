@@ -138,6 +138,15 @@ def test_the_index_can_be_read_a_few_megabytes_at_a_time(spark):
     assert [file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)] == [1] * 10
 
 
+def test_repeated_rows_are_indexed_once_and_still_count_in_the_weights(spark):
+    rows = [(0, "red fox"), (1, "red hen"), (0, "red fox"), (0, "red fox")]
+    index = build_index(documents(spark, rows).coalesce(1))
+    assert sorted(index.first().copies) == [1, 3]
+    red, fox = math.log(5 / 4.5), math.log(5 / 3.5)
+    weights = sorted(sorted(memoryview(row.weights).cast("f")) for row in document_weights(index).collect())
+    assert weights == [pytest.approx([0, red], rel=1e-5), pytest.approx([red, fox], rel=1e-5)]
+
+
 def test_best_neighbours_meet_though_their_heaviest_terms_differ(spark, vocabulary):
     texts = [" ".join([*(f"pair{n // 2}x{at}" for at in range(20)), *[f"loud{n % 100}"] * 6]) for n in range(200)]
     firsts = pack_documents(documents(spark, enumerate(texts)), vocabulary, shard_bytes=5_000).where("start = 0")
