@@ -73,6 +73,22 @@ def test_every_token_lies_in_one_piece_of_gapless_sequences(spark, vocabulary):
     assert set(pack_documents(docs.repartition(7), vocabulary, 100, 40_000).collect()) == set(pieces)
 
 
+def test_texts_are_shuffled_once_by_the_last_job_though_nothing_can_be_broadcast(spark, vocabulary):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n % 50, prose(n % 60)) for n in range(320)]
+    packed = pack_documents(documents(session, rows), vocabulary, shard_bytes=40_000)
+    assert plan_of(packed).count(" Exchange ") == 1
+    assert sorted(piece.doc_id for piece in packed.collect() if piece.start == 0) == sorted(n for n, _ in rows)
+
+
+def test_weights_do_not_depend_on_the_ranges_in_which_frequencies_are_summed(spark, monkeypatch):
+    docs = documents(spark, enumerate([*ODD_TEXTS, *map(prose, range(40))])).repartition(5)
+    in_one_range = weights_of(docs)
+    monkeypatch.setattr("tillhouse.llm.bm25._TERMS_PER_RANGE", 7)
+    assert weights_of(docs) == in_one_range
+
+
 def test_a_window_is_filled_with_documents_on_the_topic_of_its_seed(spark, vocabulary):
     docs = documents(spark, [(n, prose(n, 40, topic="abcdefgh"[n % 8])) for n in range(400)])
     pieces = pack_documents(docs, vocabulary, window=512).collect()
