@@ -146,6 +146,14 @@ def test_neighbours_from_many_shards_equal_those_of_scoring_every_pair(spark):
         assert found[key] == pytest.approx(scores[:10], rel=1e-5)
 
 
+def test_neighbours_do_not_depend_on_the_blocks_in_which_seeds_are_held(spark, monkeypatch):
+    rows = [*enumerate(ODD_TEXTS), *((n % 90, prose(n % 30)) for n in range(120))]
+    index = build_index(documents(spark, rows).repartition(12))
+    in_one_block = sorted(best_neighbours(index, 10).collect())
+    monkeypatch.setattr("tillhouse.llm.bm25._BLOCK_BYTES", 100_000)
+    assert sorted(best_neighbours(index, 10).collect()) == in_one_block and len(in_one_block) == 900
+
+
 def test_the_index_can_be_read_a_few_megabytes_at_a_time(spark):
     text = "array_join(transform(sequence(1, 500), n -> string(pmod(hash(id, n), 200000))), ' ') AS text"
     docs = spark.range(0, 10 * 1024, numPartitions=1).selectExpr("id AS doc_id", text)
