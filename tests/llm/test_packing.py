@@ -154,6 +154,25 @@ def test_neighbours_do_not_depend_on_the_blocks_in_which_seeds_are_held(spark, m
     assert sorted(best_neighbours(index, 10).collect()) == in_one_block and len(in_one_block) == 900
 
 
+def test_seeds_reach_their_task_shard_by_shard_and_every_shard_meets_a_block_once(spark, monkeypatch):
+    index = build_index(documents(spark, enumerate(map(prose, range(120)))).repartition(12))
+    sent, map_in_arrow = [], type(index).mapInArrow
+
+    def recording(rows, *arguments):
+        sent.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(index), "mapInArrow", recording)
+    monkeypatch.setattr("tillhouse.llm.bm25._BLOCK_BYTES", 250_000)
+    best_neighbours(index, 10)
+    pairs = sent[0].selectExpr("block", "seeds.keys AS seeds", "others.keys AS others").collect()
+    shards = sorted(shard.keys for shard in index.collect())
+    assert {str(pair.seeds) for pair in pairs if pair.seeds} == set(map(str, shards))
+    met = sorted((pair.block, pair.others) for pair in pairs if pair.others)
+    blocks = sorted({pair.block for pair in pairs})
+    assert len(blocks) > 1 and met == [(block, shard) for block in blocks for shard in shards]
+
+
 def test_the_index_can_be_read_a_few_megabytes_at_a_time(spark):
     text = "array_join(transform(sequence(1, 500), n -> string(pmod(hash(id, n), 200000))), ' ') AS text"
     docs = spark.range(0, 10 * 1024, numPartitions=1).selectExpr("id AS doc_id", text)
