@@ -116,6 +116,27 @@ def test_stored_facts_are_found_without_entering_the_state_store(spark, tables_o
     assert job.result().agg(F.count("*"), F.sum("quantity")).first() == (201, 205)
 
 
+def test_the_index_is_not_searched_while_the_facts_have_no_months_to_skip(spark, tables_of, tmp_path):
+    stored = tables_of(fact_sales=[fact("H1", at="2025-01-15"), fact("H2", at="2025-02-15")], raw_products=[listing()])
+    job = ingest.ContinuousLoad(spark, f"{tmp_path}/job", stored.catalog())
+    job.warehouse.adopt(stored)
+    job.prepare(stored.log())
+    with unreadable(tmp_path.rglob("stored_months/*/*.parquet")):
+        deliver(job, tmp_path, [logged("H1", quantity="5")], LOG.schema)
+    assert rows_of(job.result(), "transaction_id", "quantity") == [("H1", 5), ("H2", 1)]
+
+
+def test_stored_and_streamed_sales_are_found_among_rejects_and_repeats(spark, tables_of, tmp_path):
+    stored = tables_of(fact_sales=[fact("H1", at="2025-01-15"), fact("H2", at="2025-02-15")], raw_products=[listing()])
+    job = ingest.ContinuousLoad(spark, f"{tmp_path}/job", stored.catalog())
+    job.warehouse.adopt(stored)
+    deliver(job, tmp_path, [logged("H1", at="2025-03-01")], LOG.schema)
+    deliver(job, tmp_path, [logged(None), logged("H2", at=None)], LOG.schema)
+    deliver(job, tmp_path, [logged("H1", quantity="2"), logged("H2", quantity="3"), logged(None)] * 2, LOG.schema)
+    assert rows_of(job.result(), "transaction_id", "quantity") == [("H1", 2), ("H2", 3)]
+    assert job.quarantine.read().count() == 4
+
+
 def test_a_repeated_increment_finds_the_sales_that_it_added_or_moved(spark, tables_of, tmp_path):
     stored = tables_of(fact_sales=[fact("H1", at="2025-01-15")], raw_products=[listing()])
     job = ingest.ContinuousLoad(spark, f"{tmp_path}/job", stored.catalog())

@@ -122,6 +122,33 @@ def test_adopted_facts_are_never_changed_and_all_carried_over(spark, tables_of,
     assert file_states(stored.folder) == files
 
 
+def test_the_first_correction_copies_adopted_facts_in_one_scan(spark, tables_of, tmp_path, monkeypatch):
+    stored = tables_of(fact_sales=[fact("T1", at="2025-01-15"), fact("T2", at="2025-02-15")])
+    facts = Warehouse(spark, str(tmp_path)).facts.adopt(stored)
+    write, scanned = facts.files._write, []
+
+    def watching(loose, grouped):
+        scanned.extend(path for rows in (*loose, *grouped) for path in rows.inputFiles())
+        return write(loose, grouped)
+
+    monkeypatch.setattr(facts.files, "_write", watching)
+    facts.upsert(batch_of(spark, fact("T1", quantity=5, at="2025-01-15")).facts)
+    assert sum(path.endswith("fact_sales.parquet") for path in scanned) == 1
+    assert rows_of(facts.read(), "transaction_id", "quantity") == [("T1", 5), ("T2", 1)]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1])
+def test_odd_adopted_facts_fare_alike_with_any_join(spark, tables_of, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("tillhouse.storage.warehouse.BROADCAST_KEYS", broadcast_keys)
+    repeated = [(*fact("T1", at="2025-02-15"), THEN), *[(*fact("T1", at="2025-01-15"), NOW), fact("T2")] * 2]
+    without_id, without_time = fact(at="2025-01-15")[1:], fact("T3")[:5]
+    stored = tables_of(fact_sales=[*repeated, (None, *without_id), without_time])
+    facts = Warehouse(spark, str(tmp_path)).facts.adopt(stored)
+    facts.upsert(batch_of(spark, fact("T1", quantity=5, at="2025-01-15")).facts)
+    found = rows_of(facts.read().selectExpr("transaction_id", "quantity", "month(sold_at)"))
+    assert found == [(None, 1, 1), ("T1", 1, 2), ("T1", 5, 1), ("T2", 1, 7), ("T2", 1, 7)]
+
+
 @pytest.mark.parametrize(
     "sales, complaint",
     [

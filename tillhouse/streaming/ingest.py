@@ -216,19 +216,23 @@ class ContinuousLoad(StreamJob):
             store.move(f"{draft}/index", self._index)
 
     def _months_holding(self, rows: DataFrame, increment: int) -> list[date] | None:
-        """The months in which the ids of prepared rows may lie, or None if an earlier attempt may have moved them."""
+        """The months in which the ids of prepared rows may lie, or None to leave the search to the fact table."""
+        # Until the facts have month folders, reading any month means reading them all.
+        if not self.warehouse.facts.files.version().folders:
+            return None
         store = FileSystem(self.spark, self.folder)
-        # Rejects are written before the facts, so their folder shows that the increment was tried before.
+        # Rejects are written before the facts, so their folder shows that an earlier attempt may have moved the ids.
         if store.exists(f"{self.quarantine.folder}/increment={increment}"):
             return None
-        buckets = int(store.read_text(f"{self._index}/_buckets"))
-        ids = accepted(rows.where("months IS NULL")).select(*_hashed_ids(buckets))
-        needed = [row.bucket for row in ids.select("bucket").distinct().collect()]
+        code, bucket = _hashed_ids(int(store.read_text(f"{self._index}/_buckets")))
+        sought = F.when(F.expr("months IS NULL AND reason IS NULL"), bucket)
+        places = rows.select(sought.alias("bucket"), F.explode_outer("months").alias(SALE_MONTH))
+        needed, streamed = places.agg(F.collect_set("bucket"), F.collect_set(SALE_MONTH)).first()
         reader = self.spark.read.schema(struct(code=LONG, **{SALE_MONTH: DATE}, bucket=LONG))
         index = reader.parquet(literal_path(self._index)).where(F.col("bucket").isin(needed))
-        stored = lookup_join(narrow_to(index, ids, "code"), ids.select("code").distinct(), "code", "left_semi")
-        streamed = rows.select(F.explode("months").alias(SALE_MONTH))
-        return distinct_dates(stored.select(SALE_MONTH).union(streamed), SALE_MONTH)
+        ids = accepted(rows.where("months IS NULL")).select(code)
+        stored = lookup_join(narrow_to(index, ids, "code"), ids.distinct(), "code", "left_semi")
+        return sorted({*distinct_dates(stored, SALE_MONTH), *streamed})
 
     def _load_catalog_once(self) -> None:
         if not self._catalog_loaded:
