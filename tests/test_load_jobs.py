@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import DAY_1, DAY_2, DAY_3, fact, file_states, listing, logged, rows_of
@@ -146,6 +147,52 @@ def test_a_stop_between_dimensions_and_facts_is_invisible_and_is_made_good(spark
     assert file_states(root) == files
 
 
+@pytest.fixture
+def corrected_daily(tables_of):
+    """Each day corrects a sale of a large January that has odd rows, and the second moves one to February."""
+    odd = [(None, *fact(at="2025-01-15")[1:]), *[fact("twice", at="2025-01-15"), fact("T4", at="2025-01-15")] * 2]
+    return tables_of(
+        fact_sales=[fact(f"T{n}", at="2025-01-15") for n in range(1000)] + odd,
+        raw_products=[listing(day=day) for day in DAYS],
+        raw_transactions=[
+            *(logged(f"T{day.day}", quantity="2", at="2025-01-15", day=day) for day in DAYS),
+            logged("T2", quantity="3", at="2025-02-15", day=DAY_2),
+        ],
+    )
+
+
+@pytest.mark.parametrize("by_month, broadcast_keys", [(False, 10), (True, 0)])
+def test_a_month_that_every_delivery_corrects_is_copied_once(
+    spark, corrected_daily, tmp_path, monkeypatch, by_month, broadcast_keys
+):
+    monkeypatch.setattr("tillhouse.storage.warehouse.BROADCAST_KEYS", broadcast_keys)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse [1]").adopt(corrected_daily)
+    if by_month:
+        warehouse.facts.rewrite()
+    before, snapshots = set(tmp_path.rglob("sale_month=*/*.parquet")), []
+    resume_loads(corrected_daily.deliveries(), warehouse, on_release=lambda _: snapshots.append(warehouse.snapshot()))
+    written = set(tmp_path.rglob("sale_month=*/*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) < 1100
+
+    figures = ("count(*)", "count(transaction_id)", "sum(quantity)", "count_if(month(sale_month) = 2)")
+    released = [snapshot.facts.selectExpr(*figures).first() for snapshot in snapshots]
+    assert released == [(1005, 1004, 1006, 0), (1005, 1004, 1008, 1), (1003, 1002, 1007, 1)]
+
+
+def test_a_write_that_fails_after_a_month_was_copied_changes_nothing(spark, corrected_daily, tmp_path, monkeypatch):
+    failing = Warehouse(spark, str(tmp_path)).adopt(corrected_daily)
+    before = failing.facts.files.version()
+
+    def disk_full(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(failing.facts.files, "_write", disk_full)
+    with pytest.raises(OSError, match="disk full"):
+        resume_loads(corrected_daily.deliveries(), failing)
+    assert failing.facts.files.version() == before
+    assert set(map(str, tmp_path.rglob("sale_month=*"))) <= set(failing.unused_folders())
+
+
 def test_a_run_lost_just_before_its_release_is_released_by_the_next(spark, tables_of, tmp_path, monkeypatch):
     raw = tables_of(raw_products=[listing()], raw_transactions=[logged()]).deliveries()
     lost = Warehouse(spark, str(tmp_path)).create()

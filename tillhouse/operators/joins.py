daily_load_restart: copy a corrected month once per run

Symptom: Loading several deliveries in a row read and rewrote the same months of facts for each of them.
Evidence: Seven commits each copied 1.0M to 1.2M stored facts to change about 6,000. Every commit also read the rows that its delivery merely repeats.
Fix: Let a commit read only rows that can change. Months that several deliveries correct are copied once, with the rows to be corrected in folders of their own, and compared rows are stored by kind of change. Each delivery still has its own atomic commit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1784 -> 1224 s, shuffle 3.53 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.38 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 338 -> 376 MB; at 6 GB of input CPU 6393 -> 4737 s, shuffle 21.63 -> 21.52 GB, spill 0.00 -> 0.00 GB, read 48.71 -> 32.43 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 923 -> 829 MB; with hot keys, at 1 GB of input CPU 1724 -> 1466 s, shuffle 3.09 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 5.15 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 373 -> 382 MB.

@@ -36,12 +36,21 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     This is how a batch finds its few rows in a long history. Unlike the batch's keys, a Bloom filter of them has
     a fixed maximum size and can always be broadcast. It passes about one stranger in ten at 50 million keys.
     """
+    return _join_bloom_filter(rows, wanted, keys, "left_semi")
+
+
+def mark_wanted(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All ``rows``, unshuffled, with ``wanted`` saying whether ``narrow_to`` would pass them."""
+    return _join_bloom_filter(rows, wanted, keys, "left").select(*rows.columns, F.isnotnull("_word").alias("wanted"))
+
+
+def _join_bloom_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     code = F.xxhash64(*keys)
     word = f"shiftrightunsigned(_code, {64 - BLOOM_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(_code, {6 * n}) & 63))" for n in range(BLOOM_BITS_PER_KEY))
     bloom = wanted.withColumn("_code", code).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
     passes = F.expr(f"{word} = _word AND (({bits}) & ~_set) = 0")
-    return rows.withColumn("_code", code).join(F.broadcast(bloom), passes, "left_semi").drop("_code")
+    return rows.withColumn("_code", code).join(F.broadcast(bloom), passes, how).drop("_code")
 
 
 def _catalog_keys(transactions: DataFrame, products: DataFrame) -> list[str]:

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tillhouse.filesystem import FileSystem, literal_path
 from tillhouse.operators.frames import empty_frame, union_all
+from tillhouse.operators.joins import mark_wanted
 from tillhouse.schemas import DATE
 from tillhouse.storage.journal import Journal
 
@@ -64,6 +65,14 @@ class Version:
     source: str | None = None
     note: Mapping[str, Any] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[Any]) -> set[str]:
+        return {folder for value in partitions for folder in self.folders.get(str(value), ())}
+
+    def without(self, unwanted: Collection[str]) -> Version:
+        """This state less some of its folders, to read from or to build the next one on."""
+        left = {value: [name for name in names if name not in unwanted] for value, names in self.folders.items()}
+        return Version(self.number, {value: names for value, names in left.items() if names}, self.source, self.note)
+
 
 class VersionedTable:
     """Data lies in ``<root>/data/write_id=<id>[/<partition>=<value>]``, versions in ``<root>/journal``."""
@@ -126,6 +135,29 @@ class VersionedTable:
         written = {value: [*kept.get(value, ()), folder] for value, folder in self._write(loose, grouped).items()}
         return self._commit(base, kept | written, note, source)
 
+    def set_apart(
+        self, base: Version, partitions: Collection[Any], wanted: DataFrame, key: str
+    ) -> tuple[Version, set[str]]:
+        """Copy partitions so that the rows whose key is in ``wanted``, and perhaps some others, get their own folders.
+
+        Returns ``base`` in that layout, not yet committed, and the new folders that hold none of those keys.
+        Adopted rows are copied whatever their partition.
+        """
+        name, write = self.partitioning.name, f"write_id=w{uuid.uuid4().hex}"
+        stored = self.read(base, None if base.source else partitions).where(f"{name} IS NOT NULL")
+        rows = mark_wanted(stored, wanted, key)
+        if base.source and self._is_scattered(base.source):
+            rows = rows.hint("rebalance", name)
+        rows.write.partitionBy("wanted", name).parquet(f"{self._data}/{write}", compression=_CODEC)
+        # Spark reads folders together only if they lie equally deep, so each side becomes a write of its own.
+        for side in self._store.find(self._data, f"{write}/wanted=*"):
+            self._store.move(f"{self._data}/{side}", f"{self._data}/{write}-{side.rpartition('=')[2]}")
+        folders = {} if base.source else dict(base.without(base.folders_of(partitions)).folders)
+        for folder in self._store.find(self._data, f"{write}-*/{name}=*"):
+            folders.setdefault(folder.rpartition("=")[2], []).append(folder)
+        others = set(self._store.find(self._data, f"{write}-false/{name}=*"))
+        return Version(base.number, folders, note=base.note), others
+
     def annotate(self, base: Version, **note: Any) -> Version:
         """Commit the same data under a new note."""
         return self._commit(base, base.folders, note, base.source)
