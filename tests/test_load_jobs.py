@@ -1,11 +1,12 @@
 """What the load jobs promise beyond their results: refusals, restarts and reruns."""
 
+from contextlib import ExitStack
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import DAY_1, DAY_2, DAY_3, fact, file_states, listing, logged, rows_of
+from tests.building import DAY_1, DAY_2, DAY_3, fact, file_states, listing, logged, rows_of, unreadable
 from tillhouse.errors import ConstraintError, MissingInputError, QualityError
 from tillhouse.operators.batches import delivered_on, loadable_sales
 from tillhouse.plans.backfill import backfill, install
@@ -15,6 +16,7 @@ from tillhouse.plans.outputs import Outputs
 from tillhouse.plans.resumable_load import FACTS, resume_loads
 from tillhouse.plans.strict_load import load_day_strictly, load_strictly, recorded_outcomes
 from tillhouse.plans.withdrawal import withdraw_delivery
+from tillhouse.runtime import Scratch
 from tillhouse.storage.warehouse import Warehouse
 
 DAYS = (DAY_1, DAY_2, DAY_3)
@@ -128,6 +130,34 @@ def test_a_withdrawn_delivery_leaves_no_trace_and_does_not_come_back(spark, thre
     assert file_states(outputs.warehouse.root) == files
 
 
+def test_a_withdrawal_rebuilds_and_reads_back_only_what_the_delivery_touched(spark, tables_of, tmp_path, monkeypatch):
+    withdrawn = [logged("moved", quantity="2", day=DAY_2), logged("new", day=DAY_2), logged(None, day=DAY_2)]
+    tables = tables_of(
+        fact_sales=[fact("old", at="2025-01-15"), *[fact("twice", at="2025-02-15")] * 2],
+        raw_products=[listing(), listing(day=DAY_2)],
+        raw_transactions=[logged("moved", at="2025-03-15"), logged(), logged("twice", day=DAY_2), *withdrawn * 2],
+    )
+    outputs = Outputs.under(spark, str(tmp_path))
+    warehouse = outputs.warehouse.adopt(tables)
+    backfill(tables.deliveries(), outputs)
+    keep, rebuilt = Scratch.keep, set()
+
+    def watching(scratch, rows, *layout):
+        kept = keep(scratch, rows, *layout)
+        rebuilt.update(rows_of(kept, "transaction_id") if "transaction_id" in kept.columns else ())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", watching)
+    with ExitStack() as after_release:
+        january = unreadable(tmp_path.rglob("sale_month=2025-01-01/*.parquet"))
+        monkeypatch.setattr(warehouse, "release", lambda: after_release.enter_context(january))
+        altered = withdraw_delivery(tables.deliveries(), warehouse, DAY_2)
+
+    assert rebuilt == {("moved",), ("new",), ("twice",)}
+    found = rows_of(altered.selectExpr("key_value", "change_type", "month(sold_at)"))
+    assert found == [("moved", "restored", 3), ("new", "removed", None), *[("twice", "restored", 2)] * 4]
+
+
 def test_a_stop_between_dimensions_and_facts_is_invisible_and_is_made_good(spark, three_days, tmp_path):
     root = f"{tmp_path}/stopped"
     resume_loads(three_days, Warehouse(spark, root).create(), stop_before=lambda *step: step == (DAY_2, FACTS))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingInputError
 from tillhouse.functions.dates import among_dates, month_of
-from tillhouse.operators.batches import delivery_dates, offered_rows, winners
+from tillhouse.operators.batches import delivered_on, delivery_dates, offered_rows, winners
 from tillhouse.operators.frames import distinct_dates, union_all
 from tillhouse.operators.joins import narrow_to
 from tillhouse.operators.upsert import LOADED_AT, conform
 from tillhouse.runtime import Scratch, in_parallel, materialize, scratch_space
-from tillhouse.schemas import Deliveries
+from tillhouse.schemas import LOG, Deliveries, Star
 from tillhouse.storage.warehouse import Warehouse, WarehouseTable
 
 _REPORTED = ("customer_id", "product_id", "quantity", "price", "sold_at", "product_name", "category", "created_at")
@@ -36,18 +36,26 @@ def withdraw_delivery(raw: Deliveries, warehouse: Warehouse, day: date) -> DataF
     if lacking := sorted(loaded - set(delivery_dates(raw))):
         raise MissingInputError(f"the raw tables lack loaded deliveries, such as that of {lacking[0]}")
     with scratch_space(warehouse.spark) as scratch:
-        offered = scratch.keep_all(*offered_rows(raw, "batch_date"))
+        offered = scratch.keep_all(*_offers_concerning(raw, day))
         findings = (partial(_alterations, *pair, day, scratch) for pair in zip(warehouse.tables, offered))
         altered = list(zip(warehouse.tables, in_parallel(warehouse.spark, *findings)))
+        rewritten = {}
         if day in loaded:
             # Facts go first, so that none is ever left without its product or customer.
             for table, rows in reversed(altered):
-                _commit(table, rows, day)
+                rewritten[table] = _commit(table, rows, day)
         warehouse.release()
-        report = union_all(_as_written(table, rows) for table, rows in altered)
+        report = union_all(_as_written(table, rows, rewritten.get(table)) for table, rows in altered)
         return materialize(report.select("table_name", "key_value", "change_type", *_REPORTED))
 
 
+def _offers_concerning(raw: Deliveries, day: date) -> Star:
+    """What each delivery offered. Of the sales, only those whose id is in the log of ``day`` are sure to be there."""
+    same_ids = narrow_to(raw.log, delivered_on(raw, [day]).log, LOG.key)
+    sales = offered_rows(raw._replace(log=same_ids), "batch_date").facts
+    return offered_rows(raw, "batch_date")._replace(facts=sales)
+
+
 def _alterations(table: WarehouseTable, offered: DataFrame, day: date, scratch: Scratch) -> DataFrame:
     """The key, ``change_type`` and the row ``before`` and ``after`` of each id that is altered by leaving a day out."""
     spec, key = table.spec, table.spec.key
@@ -77,10 +85,11 @@ def _alterations(table: WarehouseTable, offered: DataFrame, day: date, scratch:
     return scratch.keep(judged.where("change_type IS NOT NULL"))
 
 
-def _commit(table: WarehouseTable, altered: DataFrame, day: date) -> None:
+def _commit(table: WarehouseTable, altered: DataFrame, day: date) -> list[date] | None:
+    """Write the altered rows and record the withdrawal. Returns the months written anew, if there are any."""
     spec, base = table.spec, table.files.version()
     if day in table.withdrawn_days():
-        return
+        return None
     n_altered, n_removed = altered.selectExpr("count(*)", "count_if(change_type = 'removed')").first()
     note = {
         "loaded": sorted(map(str, table.loaded_days() | {day})),
@@ -89,17 +98,20 @@ def _commit(table: WarehouseTable, altered: DataFrame, day: date) -> None:
     }
     if not n_altered:
         table.files.annotate(base, **note)
-        return
+        return None
     remaining = altered.where("change_type != 'removed'").select("after.*")
     months = None
-    if spec.dated_by:
-        either = remaining.union(altered.select("before.*"))
-        months = distinct_dates(either.select(month_of(spec.dated_by).alias("month")), "month")
+    if time := spec.dated_by:
+        afterwards = f"IF(change_type = 'removed', before.{time}, after.{time})"
+        either = altered.selectExpr(f"stack(2, before.{time}, {afterwards}) AS {time}")
+        months = distinct_dates(either.select(month_of(time).alias("month")), "month")
     untouched = conform(table.files.read(base, months).join(altered, spec.key, "left_anti"), spec)
     table.files.replace(base, untouched.union(remaining), months, **note)
+    return months
 
 
-def _as_written(table: WarehouseTable, altered: DataFrame) -> DataFrame:
+def _as_written(table: WarehouseTable, altered: DataFrame, months: list[date] | None) -> DataFrame:
     key = table.spec.key
     ids = altered.select(F.lit(table.spec.name).alias("table_name"), F.col(key).alias("key_value"), "change_type")
-    return ids.join(narrow_to(table.read(), altered, key), F.col("key_value") == F.col(key), "left")
+    written = table.files.read(partitions=months)
+    return ids.join(narrow_to(written, altered, key), F.col("key_value") == F.col(key), "left")
